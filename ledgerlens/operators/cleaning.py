@@ -217,9 +217,9 @@ def clean_transactions(raw: DataFrame, threshold=OUTLIER_THRESHOLD) -> DataFrame
     Exact copies (all 13 texts equal) are dropped first; medians are taken
     over all rows before that.  The result has the 14 transaction columns plus
     ``copies`` (raw rows folded into the row), ``amount_imputed``,
-    ``balance_fixed`` and ``quarantine_reason`` (null for good rows, else the
+    ``balance_fixed``, ``quarantine_reason`` (null for good rows, else the
     first column that failed to parse: transaction_date, amount or
-    balance_after_transaction).
+    balance_after_transaction) and ``rejected_text`` (that column's raw text).
     """
     medians = category_median(raw)
     distinct = raw.groupBy(*EXPORT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
@@ -251,6 +251,9 @@ def clean_transactions(raw: DataFrame, threshold=OUTLIER_THRESHOLD) -> DataFrame
         (amount_blank & F.col("_fill").isNotNull()).alias("amount_imputed"),
         balance_was_fixed(balance).alias("balance_fixed"),
         reason.alias(QUARANTINE_REASON),
+        F.when(date.isNull(), F.col("transaction_date"))
+        .when(~amount_blank & parsed_amount.isNull(), F.col("amount"))
+        .when(balance.isNull(), F.col("balance_after_transaction")).alias("rejected_text"),
     )
 
 
@@ -274,14 +277,15 @@ def clean_stats(raw: DataFrame) -> DataFrame:
     return cleaning_counters(clean_transactions(raw))
 
 
-def clean_transactions_sql(raw: DataFrame, threshold=OUTLIER_THRESHOLD) -> DataFrame:
+def clean_transactions_sql(raw: DataFrame, threshold=OUTLIER_THRESHOLD,
+                           keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean every raw row (repeats kept) by the SQL loader's rules.
 
     Differences from ``clean_transactions``: names keep their case, labels
     fall back to sentence case, fewer aliases, unknown account types are only
     trimmed, and a blank amount takes the lower median of the parsed amounts
     that share the row's raw category text (trimmed, lower-cased, blank as
-    ''), with no overall fallback.
+    ''), with no overall fallback.  Columns named in ``keep`` are passed through.
     """
     raw_key = F.coalesce(L.lookup_key("category"), F.lit(""))
     values = raw.select(raw_key.alias("_key"), parse_amount("amount").alias("_amount"))
@@ -306,4 +310,5 @@ def clean_transactions_sql(raw: DataFrame, threshold=OUTLIER_THRESHOLD) -> DataF
                        fallback="sentence").alias("payment_mode"),
         sentence_case(trim_ws("status")).alias("status"),
         outlier_flag(amount, threshold).alias("is_outlier"),
+        *keep,
     ))

@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import analyses, cleaning, customers, quality, reports, sketches
 from ledgerlens.operators import ledger, synthetic, views, windows
+from ledgerlens.plans import clean_export, publish, reporting, warehouse
+from ledgerlens.session import run_dir
 from ledgerlens.sources.tables import read_table
+from ledgerlens.streaming import jobs
 
 
 def _posted(spark, data_dir):
@@ -340,3 +343,75 @@ def q_corrupt_labels(spark, data_dir):
 
 def q_corrupt_values(spark, data_dir):
     return synthetic.corrupt_values(_posted(spark, data_dir))
+
+
+# ------------------------------------------------------------- writing jobs
+# Jobs write below a fresh folder inside the session's shared checkpoint
+# folder (see ``ledgerlens.session.run_dir``) and return what they wrote.
+
+def q_clean_raw_export(spark, data_dir):
+    return clean_export.clean_raw_export(_raw(spark, data_dir),
+                                         run_dir(spark, "clean_raw_export"))["transactions"]
+
+
+def q_raw_to_monthly_report(spark, data_dir):
+    return clean_export.raw_to_monthly_report(_raw(spark, data_dir))
+
+
+def q_sql_clean_load(spark, data_dir):
+    warehouse_df, _ = warehouse.sql_clean_load(_raw(spark, data_dir), _posted(spark, data_dir),
+                                               run_dir(spark, "sql_clean_load") + "/warehouse")
+    return warehouse_df
+
+
+def q_load_reference_tables(spark, data_dir):
+    cust, br = _dims(spark, data_dir)
+    report, _ = warehouse.load_reference_tables(br, cust, run_dir(spark, "load_reference_tables"))
+    return report
+
+
+def q_profile_raw_export(spark, data_dir):
+    return reporting.profile_raw_export(_raw(spark, data_dir), run_dir(spark, "profile_raw_export"))
+
+
+def q_dashboard_refresh(spark, data_dir):
+    cust, _ = _dims(spark, data_dir)
+    return reporting.dashboard_refresh(_posted(spark, data_dir), cust,
+                                       run_dir(spark, "dashboard_refresh"))
+
+
+def q_export_clean_csv(spark, data_dir):
+    return publish.export_clean_csv(_posted(spark, data_dir),
+                                    run_dir(spark, "export_clean_csv") + "/csv")
+
+
+def q_publish_tables(spark, data_dir):
+    return publish.publish_tables(_posted(spark, data_dir),
+                                  run_dir(spark, "publish_tables") + "/transactions")
+
+
+def q_ingest_raw_files(spark, data_dir):
+    return publish.ingest_raw_files(_raw(spark, data_dir),
+                                    run_dir(spark, "ingest_raw_files") + "/staging")
+
+
+# ------------------------------------------------------------- streaming
+# The raw table's folder stands for the landing folder; only the raw
+# export file is picked up.
+
+RAW_FILE_GLOB = "txn_raw.parquet"
+
+
+def q_stream_raw_landing(spark, data_dir):
+    return jobs.stream_raw_landing(spark, data_dir, run_dir(spark, "stream_raw_landing"),
+                                   RAW_FILE_GLOB)
+
+
+def q_stream_latest_by_id(spark, data_dir):
+    return jobs.stream_latest_by_id(spark, data_dir, run_dir(spark, "stream_latest_by_id"),
+                                    RAW_FILE_GLOB)
+
+
+def q_stream_spend_by_month(spark, data_dir):
+    return jobs.stream_spend_by_month(spark, data_dir, run_dir(spark, "stream_spend_by_month"),
+                                      RAW_FILE_GLOB)

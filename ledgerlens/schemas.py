@@ -60,6 +60,9 @@ RAW_LANDED = T.StructType(RAW_EXPORT.fields + [
 
 TRANSACTION_COLUMNS = [f.name for f in TRANSACTIONS.fields]
 
+#: The published transactions table: the 14 columns plus its 'yyyy-MM' partition column.
+PUBLISHED = T.StructType(TRANSACTIONS.fields + [T.StructField("month", T.StringType())])
+
 SCHEMAS = {
     "branches": BRANCHES,
     "customers": CUSTOMERS,
