@@ -24,6 +24,9 @@ WHITESPACE = (
 WS_CLASS = "[" + "".join(f"\\x{{{ord(c):04x}}}" for c in WHITESPACE) + "]"
 NON_WS_CLASS = "[^" + WS_CLASS[1:]
 
+#: The ASCII control characters that count as white space.
+ASCII_CONTROL_WS = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f"
+
 
 def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -44,21 +47,37 @@ def blank_to_null(c) -> Column:
     return F.when(t != F.lit(""), t)
 
 
+def is_plain_ascii(c) -> Column:
+    """True for text of printable ASCII only, where the only white space is
+    the space character.  Such text takes the cheap code paths below."""
+    x = col_of(c)
+    return (F.length(x) == F.octet_length(x)) & (
+        F.length(F.translate(x, ASCII_CONTROL_WS, "")) == F.length(x))
+
+
 def collapse_ws(c) -> Column:
     """Trim, then replace every inner run of white space by one space."""
-    return F.regexp_replace(trim_ws(c), WS_CLASS + "+", " ")
+    t = trim_ws(c)
+    return F.when(is_plain_ascii(t) & (F.instr(t, "  ") == 0), t).otherwise(
+        F.regexp_replace(t, WS_CLASS + "+", " "))
 
 
 def title_case(c) -> Column:
     """Upper-case the first character of each white-space-separated word and
-    lower-case the rest, keeping the white space between words as it is."""
-    tokens = F.regexp_extract_all(col_of(c), F.lit(f"{WS_CLASS}+|{NON_WS_CLASS}+"), 0)
+    lower-case the rest, keeping the white space between words as it is.
+
+    Plain ASCII text uses Spark's ``initcap``, which gives the same result
+    there; other text is split into word and white-space runs and each word
+    is cased on its own (so a tab or no-break space also separates words).
+    """
+    x = col_of(c)
+    tokens = F.regexp_extract_all(x, F.lit(f"{WS_CLASS}+|{NON_WS_CLASS}+"), 0)
     cased = F.transform(
         tokens,
         lambda w: F.when(w.rlike(f"^{WS_CLASS}"), w).otherwise(
             F.concat(F.upper(F.substring(w, 1, 1)), F.lower(F.substring(w, 2, 1 << 30)))),
     )
-    return F.when(col_of(c).isNotNull(), F.array_join(cased, ""))
+    return F.when(is_plain_ascii(x), F.initcap(x)).when(x.isNotNull(), F.array_join(cased, ""))
 
 
 def sentence_case(c) -> Column:

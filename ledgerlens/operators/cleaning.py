@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import labels as L
 from ledgerlens.functions.parse import (amount_error, parse_amount, parse_date, parse_decimal)
 from ledgerlens.functions.text import collapse_ws, is_blank, sentence_case, title_case, trim_ws
-from ledgerlens.operators.medians import exact_median
+from ledgerlens.operators.medians import exact_median, exact_median_counts
+from ledgerlens.operators.sizing import broadcast_if_small
+from ledgerlens.session import shared_dir
 from ledgerlens.schemas import EXPORT_COLUMNS, MONEY
 
 OUTLIER_THRESHOLD = 1_000_000
@@ -158,23 +160,38 @@ def category_values(raw: DataFrame) -> DataFrame:
 def category_median(raw: DataFrame, side: str = "upper") -> DataFrame:
     """Median amount per canonical category plus one overall row (category null).
 
-    Values are all parsed amounts, repeats and outliers included.
+    Values are all parsed amounts, repeats and outliers included.  The
+    per-category and overall medians come from the same (category, amount)
+    counts in one pass: the overall scope sums the counts over categories.
     """
-    values = category_values(raw)
-    per_category = exact_median(values, ["category"], "amount", side)
-    overall = exact_median(values.select("amount"), [], "amount", side).select(
-        F.lit(None).cast("string").alias("category"), "median", "value_count")
-    return (per_category.unionByName(overall)
-            .select("category", F.col("median").cast(MONEY).alias("median_amount"),
-                    F.col("value_count").cast("bigint").alias("value_count")))
+    counted = (category_values(raw).groupBy("category", "amount")
+               .agg(F.count(F.lit(1)).alias("_c")).withColumn("_overall", F.lit(False)))
+    overall = (counted.groupBy("amount").agg(F.sum("_c").alias("_c"))
+               .select(F.lit(None).cast("string").alias("category"), "amount", "_c",
+                       F.lit(True).alias("_overall")))
+    medians = exact_median_counts(counted.unionByName(overall), ["_overall", "category"],
+                                  "amount", "_c", side)
+    return medians.select("category", F.col("median").cast(MONEY).alias("median_amount"),
+                          F.col("value_count").cast("bigint").alias("value_count"))
+
+
+def materialised_medians(raw: DataFrame) -> DataFrame:
+    """``category_median`` computed once and checkpointed to the shared folder.
+
+    The table has one row per category label, so this is a small write; it
+    lets the imputation join and the overall-median lookup read the same
+    result instead of recomputing it, and it cuts the lineage.
+    """
+    shared_dir(raw.sparkSession)
+    return category_median(raw).checkpoint(eager=True)
 
 
 def _impute(rows: DataFrame, medians: DataFrame, label: Column) -> DataFrame:
     """Join each row to its label's median and to the overall median."""
     overall = medians.where(F.col("category").isNull()).select(
         F.max("median_amount")).scalar()
-    by_label = medians.where(F.col("category").isNotNull()).select(
-        F.col("category").alias("_label"), F.col("median_amount").alias("_median"))
+    by_label = broadcast_if_small(medians.where(F.col("category").isNotNull()).select(
+        F.col("category").alias("_label"), F.col("median_amount").alias("_median")))
     return (rows.withColumn("_label", label)
             .join(by_label, "_label", "left")
             .withColumn("_fill", F.coalesce(F.col("_median"), overall))
@@ -187,13 +204,13 @@ def clean_impute_amount(raw: DataFrame, medians: DataFrame | None = None) -> Dat
     Medians come from all rows, before any deduplication.  Unparseable
     non-blank amounts stay null and are never imputed.
     """
-    medians = category_median(raw) if medians is None else medians
+    medians = materialised_medians(raw) if medians is None else medians
     cols = raw.columns
     blank = is_blank("amount")
     with_fill = _impute(raw, medians, category_label())
     return (with_fill
-            .withColumn("amount", F.when(blank, F.col("_fill")).otherwise(parse_amount("amount")))
-            .withColumn("amount_imputed", blank & F.col("_fill").isNotNull())
+            .withColumns({"amount": F.when(blank, F.col("_fill")).otherwise(parse_amount("amount")),
+                          "amount_imputed": blank & F.col("_fill").isNotNull()})
             .select(*cols, "amount_imputed"))
 
 
@@ -221,7 +238,7 @@ def clean_transactions(raw: DataFrame, threshold=OUTLIER_THRESHOLD) -> DataFrame
     first column that failed to parse: transaction_date, amount or
     balance_after_transaction) and ``rejected_text`` (that column's raw text).
     """
-    medians = category_median(raw)
+    medians = materialised_medians(raw)
     distinct = raw.groupBy(*EXPORT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     with_fill = _impute(distinct, medians, category_label())
     date = parse_date("transaction_date")

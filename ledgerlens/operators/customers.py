@@ -16,21 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.reports import money_sum, spend_rows
-
-#: Largest dimension (in rows) that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``dim`` for broadcast when it has at most ``max_rows`` rows.
-
-    Counting first gives a proven bound; a larger table is returned as is, so
-    the join falls back to a shuffle join.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
+from ledgerlens.operators.sizing import broadcast_if_small
 
 def branch_volume(tx: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
     """Non-outlier rows of every type and status per customer home branch."""

@@ -33,10 +33,18 @@ def exact_median(values: DataFrame, group_cols: list[str], value_col: str,
     ignored and groups without values are absent.  Group keys may be null
     (a null key is its own group).
     """
+    counted = (values.where(F.col(value_col).isNotNull())
+               .groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c")))
+    return exact_median_counts(counted, group_cols, value_col, "_c", side)
+
+
+def exact_median_counts(counted: DataFrame, group_cols: list[str], value_col: str,
+                        count_col: str, side: str = "upper") -> DataFrame:
+    """``exact_median`` from pre-counted rows: one row per (group, value)
+    with the number of times the value occurs in ``count_col``."""
     v = F.col(value_col)
-    counted = (values.where(v.isNotNull())
-               .groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c"))
-               .withColumn("_b", F.floor(v).cast("bigint")))
+    counted = counted.select(*group_cols, value_col, F.col(count_col).alias("_c"),
+                             F.floor(v).cast("bigint").alias("_b"))
     buckets = counted.groupBy(*group_cols, "_b").agg(F.sum("_c").alias("_cb"))
     by_group = Window.partitionBy(*group_cols)
     running = Window.partitionBy(*group_cols).orderBy("_b").rowsBetween(

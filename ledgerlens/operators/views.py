@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.parse import month_key
-from ledgerlens.operators.customers import broadcast_if_small
+from ledgerlens.operators.sizing import broadcast_if_small
 from ledgerlens.operators.reports import money_sum, spend_rows
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.parse import month_key
-from ledgerlens.functions.text import is_blank
 from ledgerlens.operators.cleaning import clean_transactions_sql
 from ledgerlens.schemas import BRANCHES, CUSTOMERS, EXPORT_COLUMNS, PUBLISHED, TRANSACTION_COLUMNS
 
@@ -53,10 +52,11 @@ def insert_ignore(target_path: str, batch: DataFrame, key: str = "transaction_id
 
 def sql_rules_candidates(raw: DataFrame) -> DataFrame:
     """SQL-rules rows of every raw row with a non-blank id, with ``_order`` =
-    (received_at, source_file, the 13 raw texts) for choosing the earliest."""
-    keyed = (raw.where(~is_blank("transaction_id"))
-             .withColumn("_order", F.struct("received_at", "source_file", *EXPORT_COLUMNS)))
-    return clean_transactions_sql(keyed, keep=("_order",))
+    (received_at, source_file, the 13 raw texts) for choosing the earliest.
+    Medians are taken over all raw rows, blank ids included."""
+    ordered = raw.withColumn("_order", F.struct("received_at", "source_file", *EXPORT_COLUMNS))
+    cleaned = clean_transactions_sql(ordered, keep=("_order",))
+    return cleaned.where(F.col("transaction_id").isNotNull() & (F.col("transaction_id") != ""))
 
 
 def load_raw_batch(raw: DataFrame, warehouse_path: str) -> dict[str, int]:
