@@ -69,6 +69,11 @@ def exact_median_counts(counted: DataFrame, group_cols: list[str], value_col: st
             .select(*group_cols, F.col(value_col).alias("median"), F.col("_n").alias("value_count")))
 
 
+#: Quantile that selects the upper middle value (zero-based position n div 2):
+#: the sketch returns the smallest value whose rank reaches q * n.
+UPPER_MIDDLE = 0.5 + 1e-9
+
+
 def approx_median(values: DataFrame, group_cols: list[str], value_col: str,
                   accuracy: int = 10000) -> DataFrame:
     """Median per group from a bounded-memory quantile sketch.
@@ -78,5 +83,5 @@ def approx_median(values: DataFrame, group_cols: list[str], value_col: str,
     """
     v = F.col(value_col)
     return (values.where(v.isNotNull()).groupBy(*group_cols)
-            .agg(F.percentile_approx(v, 0.5, accuracy).alias("median"),
+            .agg(F.percentile_approx(v, UPPER_MIDDLE, accuracy).alias("median"),
                  F.count(F.lit(1)).alias("value_count")))

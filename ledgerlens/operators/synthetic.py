@@ -57,12 +57,13 @@ def inject_outliers(tx: DataFrame, n: int = 20) -> DataFrame:
 def inject_duplicates(raw: DataFrame, first_rate: int = 25, second_rate: int = 100) -> DataFrame:
     """Every raw row plus exact copies: one when u(k,14) < ``first_rate``, a
     second when also u(k,15) < ``second_rate`` (draws are per mille)."""
-    k = key_number("transaction_id")
+    k = F.col("_k")
     first = F.coalesce(draw(k, 14) < first_rate, F.lit(False))
     second = first & F.coalesce(draw(k, 15) < second_rate, F.lit(False))
     copies = F.when(second, 2).when(first, 1).otherwise(0)
-    return (raw.withColumn("_copy", F.explode(F.sequence(F.lit(0), copies)))
-            .drop("_copy"))
+    return (raw.withColumn("_k", key_number("transaction_id"))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(0), copies)))
+            .drop("_copy", "_k"))
 
 
 # ------------------------------------------------------------ corruption
@@ -159,13 +160,14 @@ def _value_columns(k: Column) -> dict[str, Column]:
 
 
 def _as_export(tx: DataFrame, labels: bool, values: bool) -> DataFrame:
-    k = key_number("transaction_id")
+    keyed = tx.withColumn("_k", key_number("transaction_id"))
+    k = F.col("_k")
     cols = {c: F.col(c).cast("string") for c in EXPORT_COLUMNS}
     if values:
         cols.update(_value_columns(k))
     if labels:
         cols.update(_label_columns(k))
-    return tx.select(*[cols[c].alias(c) for c in EXPORT_COLUMNS])
+    return keyed.select(*[cols[c].alias(c) for c in EXPORT_COLUMNS])
 
 
 def corrupt_labels(tx: DataFrame) -> DataFrame:

@@ -29,16 +29,31 @@ CSV_OPTIONS = {
 }
 
 
+#: Read marker for a quoted empty field (""), told apart from an empty field
+#: (null) and turned back into the empty string after reading.
+EMPTY_MARKER = "\u0000empty\u0000"
+
+
+def _restore_empty(df: DataFrame) -> DataFrame:
+    return df.select([
+        F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema.fields])
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV files with a declared schema, bound by position."""
-    return (spark.read.options(**CSV_OPTIONS).option("enforceSchema", "true")
-            .option("mode", "FAILFAST").schema(schema).csv(path))
+    """Read CSV files with a declared schema, bound by position.
+
+    An empty field is null; a quoted empty field ("") is the empty string.
+    """
+    return _restore_empty(spark.read.options(**CSV_OPTIONS).option("enforceSchema", "true")
+                          .option("emptyValue", EMPTY_MARKER)
+                          .option("mode", "FAILFAST").schema(schema).csv(path))
 
 
 def read_csv_staging(spark: SparkSession, path: str) -> DataFrame:
     """Read raw export CSV files as all-text rows plus source_file and received_at."""
-    return (spark.read.options(**CSV_OPTIONS).option("enforceSchema", "true")
-            .schema(RAW_EXPORT).csv(path)
+    return (_restore_empty(spark.read.options(**CSV_OPTIONS).option("enforceSchema", "true")
+                           .option("emptyValue", EMPTY_MARKER).schema(RAW_EXPORT).csv(path))
             .select("*", F.col("_metadata.file_name").alias("source_file"),
                     F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at")))
 
@@ -53,5 +68,6 @@ def write_csv(df: DataFrame, path: str, header_names: dict[str, str] | None = No
     """
     renamed = df.select([F.col(c).alias((header_names or {}).get(c, c)) for c in df.columns])
     options = {k: v for k, v in CSV_OPTIONS.items() if k != "multiLine"}
-    (renamed.write.mode(mode).options(**options).option("dateFormat", "yyyy-MM-dd")
+    (renamed.write.mode(mode).options(**options).option("emptyValue", '""')
+     .option("dateFormat", "yyyy-MM-dd")
      .option("quoteAll", "false").csv(path))
