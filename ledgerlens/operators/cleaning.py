@@ -161,16 +161,15 @@ def category_median(raw: DataFrame, side: str = "upper") -> DataFrame:
     """Median amount per canonical category plus one overall row (category null).
 
     Values are all parsed amounts, repeats and outliers included.  The
-    per-category and overall medians come from the same (category, amount)
-    counts in one pass: the overall scope sums the counts over categories.
+    per-category and overall value counts come from one scan as a rollup
+    over (amount, category); the overall scope is the rollup level without
+    the category.
     """
-    counted = (category_values(raw).groupBy("category", "amount")
-               .agg(F.count(F.lit(1)).alias("_c")).withColumn("_overall", F.lit(False)))
-    overall = (counted.groupBy("amount").agg(F.sum("_c").alias("_c"))
-               .select(F.lit(None).cast("string").alias("category"), "amount", "_c",
-                       F.lit(True).alias("_overall")))
-    medians = exact_median_counts(counted.unionByName(overall), ["_overall", "category"],
-                                  "amount", "_c", side)
+    counted = (category_values(raw).rollup("amount", "category")
+               .agg(F.count(F.lit(1)).alias("_c"), F.grouping_id().alias("_level"))
+               .where(F.col("_level") < 3)
+               .select((F.col("_level") == 1).alias("_overall"), "category", "amount", "_c"))
+    medians = exact_median_counts(counted, ["_overall", "category"], "amount", "_c", side)
     return medians.select("category", F.col("median").cast(MONEY).alias("median_amount"),
                           F.col("value_count").cast("bigint").alias("value_count"))
 

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import analyses, cleaning, customers, quality, reports, sketches
 from ledgerlens.operators import ledger, synthetic, views, windows
+from ledgerlens.schemas import EXPORT_COLUMNS
 from ledgerlens.plans import clean_export, publish, reporting, warehouse
 from ledgerlens.session import run_dir
-from ledgerlens.sources.tables import read_table
+from ledgerlens.sources.tables import read_table, spread
 from ledgerlens.streaming import jobs
 
 
@@ -25,6 +26,12 @@ def _posted(spark, data_dir):
 
 
 def _raw(spark, data_dir):
+    """The raw export, spread over the cluster for per-row parsing."""
+    return spread(read_table(spark, data_dir, "txn_raw"), EXPORT_COLUMNS)
+
+
+def _raw_as_read(spark, data_dir):
+    """The raw export as read, for checks whose per-row work is light."""
     return read_table(spark, data_dir, "txn_raw")
 
 
@@ -91,7 +98,7 @@ def q_flag_outliers(spark, data_dir):
 
 
 def q_split_column(spark, data_dir):
-    return cleaning.split_column(_raw(spark, data_dir))
+    return cleaning.split_column(_raw_as_read(spark, data_dir))
 
 
 def q_clean_transactions_sql(spark, data_dir):
@@ -105,33 +112,33 @@ def q_clean_stats(spark, data_dir):
 # ------------------------------------------------------------- quality
 
 def q_dq_missing_values(spark, data_dir):
-    return quality.dq_missing_values(_raw(spark, data_dir))
+    return quality.dq_missing_values(_raw_as_read(spark, data_dir))
 
 
 def q_dq_duplicate_rows(spark, data_dir):
-    return quality.dq_duplicate_rows(_raw(spark, data_dir))
+    return quality.dq_duplicate_rows(_raw_as_read(spark, data_dir))
 
 
 def q_dq_date_formats(spark, data_dir):
-    return quality.dq_date_formats(_raw(spark, data_dir))
+    return quality.dq_date_formats(_raw_as_read(spark, data_dir))
 
 
 def q_dq_text_amounts(spark, data_dir):
-    return quality.dq_text_amounts(_raw(spark, data_dir))
+    return quality.dq_text_amounts(_raw_as_read(spark, data_dir))
 
 
 def q_dq_outlier_amounts(spark, data_dir):
-    return quality.dq_outlier_amounts(_raw(spark, data_dir))
+    return quality.dq_outlier_amounts(_raw_as_read(spark, data_dir))
 
 
 def q_dq_primary_keys(spark, data_dir):
     cust, br = _dims(spark, data_dir)
-    return quality.dq_primary_keys(br, cust, _posted(spark, data_dir), _raw(spark, data_dir))
+    return quality.dq_primary_keys(br, cust, _posted(spark, data_dir), _raw_as_read(spark, data_dir))
 
 
 def q_dq_foreign_keys(spark, data_dir):
     cust, br = _dims(spark, data_dir)
-    return quality.dq_foreign_keys(br, cust, _posted(spark, data_dir), _raw(spark, data_dir))
+    return quality.dq_foreign_keys(br, cust, _posted(spark, data_dir), _raw_as_read(spark, data_dir))
 
 
 def q_dq_column_constraints(spark, data_dir):
@@ -246,7 +253,7 @@ def q_customers_without_transactions(spark, data_dir):
 
 def q_lookup_customer(spark, data_dir):
     cust, _ = _dims(spark, data_dir)
-    return customers.lookup_customer(_raw(spark, data_dir), cust)
+    return customers.lookup_customer(_raw_as_read(spark, data_dir), cust)
 
 
 #: Dashboard slicers used by the sliced transaction listing.
@@ -334,7 +341,7 @@ def q_inject_outliers(spark, data_dir):
 
 
 def q_inject_duplicates(spark, data_dir):
-    return synthetic.inject_duplicates(_raw(spark, data_dir))
+    return synthetic.inject_duplicates(_raw_as_read(spark, data_dir))
 
 
 def q_corrupt_labels(spark, data_dir):
@@ -391,7 +398,7 @@ def q_publish_tables(spark, data_dir):
 
 
 def q_ingest_raw_files(spark, data_dir):
-    return publish.ingest_raw_files(_raw(spark, data_dir),
+    return publish.ingest_raw_files(_raw_as_read(spark, data_dir),
                                     run_dir(spark, "ingest_raw_files") + "/staging")
 
 
