@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.parse import month_key
 from ledgerlens.operators.cleaning import clean_transactions_sql
+from ledgerlens.session import shared_dir
 from ledgerlens.schemas import BRANCHES, CUSTOMERS, EXPORT_COLUMNS, PUBLISHED, TRANSACTION_COLUMNS
 
 
@@ -64,9 +65,12 @@ def load_raw_batch(raw: DataFrame, warehouse_path: str) -> dict[str, int]:
 
     Rows whose date does not parse are rejected.  Each remaining id takes the
     row of its earliest-received raw row; ids already in the warehouse are
-    ignored.  Returns the counts inserted, ignored and rejected (raw rows).
+    ignored.  The cleaned rows are checkpointed once and then counted, reduced
+    and appended from the checkpoint.  Returns the counts inserted, ignored
+    and rejected (raw rows).
     """
-    cleaned = sql_rules_candidates(raw)
+    shared_dir(raw.sparkSession)
+    cleaned = sql_rules_candidates(raw).checkpoint(eager=True)
     counts = cleaned.agg(F.count_if(F.col("transaction_date").isNull()).alias("rejected"),
                          F.count_if(F.col("transaction_date").isNotNull()).alias("valid")).first()
     candidates = cleaned.where(F.col("transaction_date").isNotNull())
