@@ -7,15 +7,15 @@ Output layout below ``out_dir``:
   column that failed and its raw text;
 * ``clean_stats/`` - the four cleaning counters.
 
-The cleaned rows are computed once and persisted (memory and disk; lost blocks
-are recomputed from lineage), then written three ways.  Every write replaces
+The cleaned rows are computed once and checkpointed to the shared folder (so
+a lost executor does not force recomputation and the lineage is cut), then
+written three ways.  Every write replaces
 its folder, so a rerun after a stop replaces the output instead of adding to
 it.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,23 +23,22 @@ from ledgerlens.functions.parse import month_key
 from ledgerlens.operators.cleaning import QUARANTINE_REASON, clean_transactions, cleaning_counters
 from ledgerlens.operators.reports import monthly_spend_by_category
 from ledgerlens.schemas import PUBLISHED, TRANSACTION_COLUMNS
+from ledgerlens.session import shared_dir
 
 
 def clean_raw_export(raw: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Run the cleaning job and return the written tables, read back."""
     spark = raw.sparkSession
-    flagged = clean_transactions(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good = flagged.where(F.col(QUARANTINE_REASON).isNull())
-        (good.select(*TRANSACTION_COLUMNS, month_key("transaction_date").alias("month"))
-         .sortWithinPartitions("month", "customer_id")
-         .write.mode("overwrite").partitionBy("month").parquet(f"{out_dir}/transactions"))
-        (flagged.where(F.col(QUARANTINE_REASON).isNotNull())
-         .select(*TRANSACTION_COLUMNS, QUARANTINE_REASON, "rejected_text")
-         .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
-        cleaning_counters(flagged).write.mode("overwrite").parquet(f"{out_dir}/clean_stats")
-    finally:
-        flagged.unpersist()
+    shared_dir(spark)
+    flagged = clean_transactions(raw).checkpoint(eager=True)
+    good = flagged.where(F.col(QUARANTINE_REASON).isNull())
+    (good.select(*TRANSACTION_COLUMNS, month_key("transaction_date").alias("month"))
+     .sortWithinPartitions("month", "customer_id")
+     .write.mode("overwrite").partitionBy("month").parquet(f"{out_dir}/transactions"))
+    (flagged.where(F.col(QUARANTINE_REASON).isNotNull())
+     .select(*TRANSACTION_COLUMNS, QUARANTINE_REASON, "rejected_text")
+     .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
+    cleaning_counters(flagged).write.mode("overwrite").parquet(f"{out_dir}/clean_stats")
     transactions = spark.read.schema(PUBLISHED).parquet(f"{out_dir}/transactions")
     return {
         "transactions": transactions.select(*TRANSACTION_COLUMNS),
