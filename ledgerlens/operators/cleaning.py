@@ -140,10 +140,21 @@ def clean_dedup_exact(raw: DataFrame) -> DataFrame:
 
 
 def split_column(raw: DataFrame, column: str = "transaction_date", separators: str = "/-",
-                 parts: int = 3) -> DataFrame:
-    """Text-to-columns: split trimmed text at any of ``separators``."""
+                 parts: int = 3, widths: list[int] | None = None) -> DataFrame:
+    """Text-to-columns: split trimmed text at any of ``separators``, or into
+    fixed-width pieces when ``widths`` is given.
+
+    Returns transaction_id, the column's raw text and ``part_1``..``part_n``;
+    a missing piece is null and pieces beyond ``parts`` are dropped.
+    """
+    text = trim_ws(column)
+    if widths:
+        starts = [sum(widths[:i]) + 1 for i in range(len(widths))]
+        cols = [F.when(F.char_length(text) >= start, F.substring(text, start, width))
+                .alias(f"part_{i}") for i, (start, width) in enumerate(zip(starts, widths), 1)]
+        return raw.select("transaction_id", column, *cols)
     pattern = "[" + "".join("\\" + s for s in separators) + "]"
-    pieces = F.split(trim_ws(column), pattern)
+    pieces = F.split(text, pattern)
     return raw.select("transaction_id", column,
                       *[F.try_element_at(pieces, F.lit(i)).alias(f"part_{i}")
                         for i in range(1, parts + 1)])

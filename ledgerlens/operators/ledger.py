@@ -74,12 +74,15 @@ def replay_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def ledger_replay(tx: DataFrame, customers: DataFrame, floors: dict[str, int] | None = None,
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, direction: str | None = None) -> DataFrame:
     """Replay each account's non-outlier rows from its opening balance.
 
     Rows are ordered by date, time (null first) and id.  Returns
     transaction_id, customer_id, status after replay and balance after the row.
-    Rows of customers missing from ``customers`` are left out.
+    Rows of customers missing from ``customers`` are left out.  The sign of a
+    row is +1 for Credit and Deposit and -1 otherwise, unless ``direction``
+    names a column of ``tx`` holding the sign (+1 money in, -1 money out),
+    for example to replay transfers that carry a direction.
     """
     floors = ACCOUNT_FLOORS if floors is None else floors
     accounts = customers.select(
@@ -87,6 +90,8 @@ def ledger_replay(tx: DataFrame, customers: DataFrame, floors: dict[str, int] |
         (F.col("opening_balance") * 100).cast("long").alias("opening"),
         _floor_cents(F.col("account_type"), floors, DEFAULT_FLOOR).alias("floor"))
     sign = F.when(F.col("transaction_type").isin(INFLOW_TYPES), 1).otherwise(-1)
+    if direction:
+        sign = F.coalesce(F.signum(F.col(direction)).cast("int"), sign)
     rows = (tx.where(F.col("is_outlier") == 0)
             .select("transaction_id", "customer_id", "transaction_date", "transaction_time",
                     "status", ((F.col("amount") * 100).cast("long") * sign).alias("delta"))

@@ -26,11 +26,27 @@ from ledgerlens.schemas import PUBLISHED, TRANSACTION_COLUMNS
 from ledgerlens.session import shared_dir
 
 
-def clean_raw_export(raw: DataFrame, out_dir: str) -> dict[str, DataFrame]:
-    """Run the cleaning job and return the written tables, read back."""
+class UnparseableRows(ValueError):
+    """Raised by ``clean_raw_export(on_error="raise")`` when rows do not parse."""
+
+
+def clean_raw_export(raw: DataFrame, out_dir: str, on_error: str = "quarantine"
+                     ) -> dict[str, DataFrame]:
+    """Run the cleaning job and return the written tables, read back.
+
+    ``on_error="quarantine"`` (the default) sets rows whose date, amount or
+    balance does not parse aside in the quarantine table;
+    ``on_error="raise"`` stops before writing anything when such rows exist.
+    """
+    if on_error not in ("quarantine", "raise"):
+        raise ValueError("on_error must be 'quarantine' or 'raise'")
     spark = raw.sparkSession
     shared_dir(spark)
     flagged = clean_transactions(raw).checkpoint(eager=True)
+    if on_error == "raise":
+        bad = flagged.where(F.col(QUARANTINE_REASON).isNotNull()).count()
+        if bad:
+            raise UnparseableRows(f"{bad} rows have an unparseable date, amount or balance")
     good = flagged.where(F.col(QUARANTINE_REASON).isNull())
     (good.select(*TRANSACTION_COLUMNS, month_key("transaction_date").alias("month"))
      .sortWithinPartitions("month", "customer_id")

@@ -7,5 +7,6 @@ partitioned by batch id.  Writing a batch replaces that batch's partition, so
 a batch replayed after a restart from the checkpoint is written once; the
 current table is the newest logged row per key.  Jobs run with an
 ``availableNow`` trigger (process what has landed, then stop) or can be
-started as long-running queries with ``start_*`` and a processing-time trigger.
+started as long-running queries with ``jobs.start_stream`` and a
+processing-time trigger.
 """

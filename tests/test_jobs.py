@@ -166,3 +166,30 @@ def test_dashboard_headline(spark, posted):
     assert head["failed_rate"] == pytest.approx(failed / len(rows))
     for name in ["spend_by_category", "monthly_trend", "spend_by_city", "top_customers"]:
         assert spark.read.parquet(f"{out}/{name}").count() > 0
+
+
+def test_csv_staging_round_trip(spark, raw):
+    from ledgerlens.sources.csv_io import read_csv_staging, write_csv
+    from ledgerlens.schemas import EXPORT_COLUMNS
+    path = tempfile.mkdtemp(prefix="export-") + "/files"
+    texts = raw.select(*EXPORT_COLUMNS)
+    write_csv(texts, path)
+    staged = read_csv_staging(spark, path)
+    assert staged.columns == EXPORT_COLUMNS + ["source_file", "received_at"]
+    assert rows_of(staged.select(*EXPORT_COLUMNS)) == rows_of(texts)
+    names = {r[0] for r in staged.select("source_file").distinct().collect()}
+    assert all(n.endswith(".csv") for n in names)
+
+
+def test_clean_job_can_refuse_bad_rows(spark, raw):
+    with pytest.raises(clean_export.UnparseableRows):
+        clean_export.clean_raw_export(raw, tempfile.mkdtemp(prefix="clean-"), on_error="raise")
+
+
+def test_split_fixed_widths(spark):
+    from ledgerlens.operators.cleaning import split_column
+    # Made-up rows for the test.
+    df = spark.createDataFrame([("T1", " 20240105 "), ("T2", "2024"), ("T3", None)],
+                               "transaction_id string, transaction_date string")
+    got = {r[0]: tuple(r[2:]) for r in split_column(df, widths=[4, 2, 2]).collect()}
+    assert got == {"T1": ("2024", "01", "05"), "T2": ("2024", None, None), "T3": (None, None, None)}

@@ -161,3 +161,17 @@ def test_forecast_matches_least_squares(spark):
         xi = last + i
         assert r["month"] == f"{xi // 12:04d}-{xi % 12 + 1:02d}"
         assert float(r["trend_spend"]) == pytest.approx(a + b * xi, rel=1e-6)
+
+
+def test_ledger_direction_column(spark):
+    # Made-up account: Current, opening 0, floor -10000; one incoming transfer.
+    cust = spark.createDataFrame([("U1", "Asha Rao", 30, "F", "Kelmora", "BR001", "Current",
+                                   Decimal("0.00"))], CUST_SCHEMA)
+    rows = [tx_row("T1", "U1", 1, "09:00:00", "Transfer", "700.00", "Success"),
+            tx_row("T2", "U1", 2, "09:00:00", "Transfer", "200.00", "Success")]
+    tx = spark.createDataFrame(rows, TX_SCHEMA).withColumn(
+        "dir", F.when(F.col("transaction_id") == "T1", 1).otherwise(-1))
+    got = {r[0]: r[3] for r in ledger.ledger_replay(tx, cust, direction="dir").collect()}
+    assert got == {"T1": Decimal("700.00"), "T2": Decimal("500.00")}
+    signed = {r[0]: r[3] for r in ledger.ledger_replay(tx, cust).collect()}
+    assert signed == {"T1": Decimal("-700.00"), "T2": Decimal("-900.00")}
