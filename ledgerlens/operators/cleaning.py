@@ -312,12 +312,17 @@ def clean_transactions_sql(raw: DataFrame, threshold=OUTLIER_THRESHOLD,
     fall back to sentence case, fewer aliases, unknown account types are only
     trimmed, and a blank amount takes the lower median of the parsed amounts
     that share the row's raw category text (trimmed, lower-cased, blank as
-    ''), with no overall fallback.  Columns named in ``keep`` are passed through.
+    ''), with no overall fallback.  The median table (one row per raw label)
+    is checkpointed and broadcast when small, so a label holding a large
+    share of the rows never concentrates them in one join partition.
+    Columns named in ``keep`` are passed through.
     """
     raw_key = F.coalesce(L.lookup_key("category"), F.lit(""))
     values = raw.select(raw_key.alias("_key"), parse_amount("amount").alias("_amount"))
-    medians = exact_median(values, ["_key"], "_amount", side="lower").select(
-        "_key", F.col("median").cast(MONEY).alias("_median"))
+    shared_dir(raw.sparkSession)
+    medians = broadcast_if_small(
+        exact_median(values, ["_key"], "_amount", side="lower")
+        .select("_key", F.col("median").cast(MONEY).alias("_median")).checkpoint(eager=True))
     amount = F.coalesce(parse_amount("amount"), F.col("_median"))
     balance = parse_decimal("balance_after_transaction")
     return (raw.withColumn("_key", raw_key).join(medians, "_key", "left").select(
