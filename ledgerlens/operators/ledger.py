@@ -4,7 +4,8 @@ Replaying a ledger is inherently sequential per account: whether a debit
 fails depends on every earlier posting of that account.  The job therefore
 hash-partitions rows by account, sorts each partition by (account, date,
 time, id) with Spark's external sort, and streams the sorted Arrow batches
-through a small Python state machine with ``mapInPandas``.  The state carried
+through ``mapInPandas``, where each account's rows are posted with NumPy
+cumulative sums that restart only after a rejected row.  The state carried
 between batches is one account's balance, so memory stays bounded by the
 batch size even for an account that holds a large share of all rows.
 Amounts are handled as integer minor units (cents) so balances are exact.
@@ -37,12 +38,72 @@ def _floor_cents(account_type, floors: dict[str, int], default: int):
     return expr.cast("long")
 
 
+#: Smallest and largest number of rows posted per vectorised step.  The step
+#: doubles after each chunk without a rejection and shrinks after one, so long
+#: runs are posted at NumPy speed and a rejection wastes little work.  Where
+#: rejections keep coming at the smallest step, the next ``SCALAR_RUN`` rows
+#: are posted one by one, which is cheaper than restarting sums.
+MIN_CHUNK = 16
+MAX_CHUNK = 8192
+SCALAR_RUN = 256
+
+
+def _post_one_by_one(balance: int, delta: np.ndarray, postable: np.ndarray, floor: int,
+                     status: np.ndarray, out_balance: np.ndarray, start: int, stop: int) -> int:
+    for k in range(start, stop):
+        if postable[k]:
+            candidate = balance + int(delta[k])
+            if candidate < floor:
+                status[k] = "Failed"
+            else:
+                balance = candidate
+        out_balance[k] = balance
+    return balance
+
+
+def replay_segment(balance: int, delta: np.ndarray, postable: np.ndarray, floor: int,
+                   status: np.ndarray, out_balance: np.ndarray) -> int:
+    """Replay one account's consecutive rows in place and return the end balance.
+
+    ``delta`` holds signed cents (0 where a row does not post), ``postable``
+    marks Success rows with an amount.  Chunks are posted with a cumulative
+    sum; at the first row that would end below ``floor`` the row is marked
+    Failed, keeps the balance, and the sum restarts after it.
+    """
+    n = len(delta)
+    i = 0
+    size = MIN_CHUNK
+    while i < n:
+        stop = min(n, i + size)
+        running = balance + np.cumsum(delta[i:stop])
+        broken = np.flatnonzero(postable[i:stop] & (running < floor))
+        if len(broken) == 0:
+            out_balance[i:stop] = running
+            balance = int(running[-1])
+            i = stop
+            size = min(size * 2, MAX_CHUNK)
+            continue
+        j = int(broken[0])
+        out_balance[i:i + j] = running[:j]
+        if j:
+            balance = int(running[j - 1])
+        status[i + j] = "Failed"
+        out_balance[i + j] = balance
+        i += j + 1
+        if size == MIN_CHUNK:
+            stop = min(n, i + SCALAR_RUN)
+            balance = _post_one_by_one(balance, delta, postable, floor, status, out_balance, i, stop)
+            i = stop
+        size = max(MIN_CHUNK, size // 4)
+    return balance
+
+
 def replay_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replay sorted rows; state (account and balance) is carried across batches.
+    """Replay rows sorted by account and time; the current account and its
+    balance are carried across Arrow batches.
 
     Input columns: transaction_id, customer_id, status, delta (signed cents or
-    null), opening (cents), floor (cents).  A Success row whose balance would
-    end strictly below the floor becomes Failed and leaves the balance.
+    null), opening (cents), floor (cents).
     """
     current = None
     balance = 0
@@ -51,26 +112,26 @@ def replay_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if n == 0:
             continue
         customers = pdf["customer_id"].to_numpy(dtype=object)
-        status = pdf["status"].to_numpy(dtype=object)
-        delta = pdf["delta"].to_numpy(dtype="float64")
+        status = pdf["status"].to_numpy(dtype=object).copy()
+        raw_delta = pdf["delta"].to_numpy(dtype="float64")
+        postable = (status == "Success") & ~np.isnan(raw_delta)
+        delta = np.where(postable, np.nan_to_num(raw_delta), 0).astype("int64")
         opening = pdf["opening"].to_numpy(dtype="int64")
         floors = pdf["floor"].to_numpy(dtype="int64")
-        out_status = status.copy()
         out_balance = np.empty(n, dtype="int64")
-        for i in range(n):
-            if customers[i] != current:
-                current = customers[i]
-                balance = int(opening[i])
-            d = delta[i]
-            if status[i] == "Success" and d == d:
-                candidate = balance + int(d)
-                if candidate < floors[i]:
-                    out_status[i] = "Failed"
-                else:
-                    balance = candidate
-            out_balance[i] = balance
+        starts = np.flatnonzero(np.r_[True, customers[1:] != customers[:-1]])
+        ends = np.r_[starts[1:], n]
+        for a, b in zip(starts, ends):
+            if customers[a] != current:
+                current = customers[a]
+                balance = int(opening[a])
+            seg_status = status[a:b]
+            seg_balance = out_balance[a:b]
+            balance = replay_segment(balance, delta[a:b], postable[a:b], int(floors[a]),
+                                     seg_status, seg_balance)
+            status[a:b] = seg_status
         yield pd.DataFrame({"transaction_id": pdf["transaction_id"], "customer_id": customers,
-                            "status": out_status, "balance_cents": out_balance})
+                            "status": status, "balance_cents": out_balance})
 
 
 def ledger_replay(tx: DataFrame, customers: DataFrame, floors: dict[str, int] | None = None,
