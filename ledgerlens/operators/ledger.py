@@ -216,3 +216,48 @@ walk AS (
   FROM walk w JOIN s ON s.customer_id = w.customer_id AND s.pos = w.pos + 1)
 SELECT transaction_id, customer_id, status, balance FROM walk
 """
+
+
+def ledger_balance_drift(tx: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per account: how far the balances the source system reported drift from
+    a replay of the account's own transactions.
+
+    Returns customer_id, replayed_rows, differing_rows (rows whose reported
+    balance differs from the replayed one), last_reported_balance and
+    last_replayed_balance (at the account's last row in replay order) and
+    drift (last replayed minus last reported).  The replay is joined back to
+    the transactions by id and reduced per account with partial aggregation,
+    so a large account costs no more than its rows.
+    """
+    replayed = ledger_replay(tx, customers).select(
+        "transaction_id", F.col("balance").alias("_replayed"))
+    facts = tx.select("transaction_id", "customer_id", "transaction_date", "transaction_time",
+                      F.col("balance_after_transaction").alias("_reported"))
+    joined = facts.join(replayed, "transaction_id")
+    order = F.struct("transaction_date", "transaction_time", "transaction_id")
+    last = F.max_by(F.struct("_reported", "_replayed"), order)
+    differs = ~F.col("_reported").eqNullSafe(F.col("_replayed"))
+    return (joined.groupBy("customer_id")
+            .agg(F.count(F.lit(1)).alias("replayed_rows"),
+                 F.count_if(differs).cast("bigint").alias("differing_rows"),
+                 last.alias("_last"))
+            .select("customer_id", "replayed_rows", "differing_rows",
+                    F.col("_last._reported").cast(MONEY_SUM).alias("last_reported_balance"),
+                    F.col("_last._replayed").alias("last_replayed_balance"),
+                    (F.col("_last._replayed") - F.col("_last._reported")).cast(MONEY_SUM).alias("drift")))
+
+
+LEDGER_BALANCE_DRIFT_SQL = """
+WITH replay AS (""" + LEDGER_REPLAY_SQL + """),
+j AS (SELECT t.customer_id, t.transaction_id, t.transaction_date, t.transaction_time,
+             t.balance_after_transaction AS reported, r.balance AS replayed
+      FROM txn_posted t JOIN replay r ON r.transaction_id = t.transaction_id),
+o AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY transaction_date DESC,
+        transaction_time DESC NULLS LAST, transaction_id DESC) AS k FROM j)
+SELECT customer_id, count(*) AS replayed_rows,
+  count_if(reported IS DISTINCT FROM replayed) AS differing_rows,
+  max(CASE WHEN k = 1 THEN reported END) AS last_reported_balance,
+  max(CASE WHEN k = 1 THEN replayed END) AS last_replayed_balance,
+  max(CASE WHEN k = 1 THEN replayed - reported END) AS drift
+FROM o GROUP BY customer_id
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import labels as L
-from ledgerlens.functions.parse import parse_decimal, strip_amount_text
+from ledgerlens.functions.parse import amount_error, parse_date, parse_decimal, strip_amount_text
 from ledgerlens.functions.text import is_blank, trim_ws
 from ledgerlens.schemas import COLUMN_RULES, MONEY, RANGE_RULES
 
@@ -286,3 +286,26 @@ def profile_counts(raw: DataFrame, threshold=OUTLIER_THRESHOLD) -> DataFrame:
     names.insert(4, "duplicate_groups")
     stack = ", ".join(f"'{n}', {n}" for n in names)
     return with_dups.selectExpr(f"stack({len(names)}, {stack}) AS (check, rows)")
+
+
+def quarantine_reason(date_col="transaction_date", amount_col="amount",
+                      balance_col="balance_after_transaction") -> Column:
+    """The first raw column that the cleaner cannot parse, or null: the date,
+    a non-blank amount, then the balance."""
+    return (F.when(parse_date(date_col).isNull(), F.lit("transaction_date"))
+            .when(amount_error(amount_col), F.lit("amount"))
+            .when(parse_decimal(balance_col).isNull(), F.lit("balance_after_transaction")))
+
+
+def quarantine_report(raw: DataFrame) -> DataFrame:
+    """Raw rows the cleaner would quarantine, per landing file and failing
+    column, with one example of the rejected text, so bad files can be sent
+    back to their producer.  Copies are counted as delivered."""
+    reason = quarantine_reason()
+    rejected = (F.when(reason == "transaction_date", F.col("transaction_date"))
+                .when(reason == "amount", F.col("amount"))
+                .otherwise(F.col("balance_after_transaction")))
+    return (raw.select("source_file", reason.alias("quarantine_reason"), rejected.alias("_text"))
+            .where(F.col("quarantine_reason").isNotNull())
+            .groupBy("source_file", "quarantine_reason")
+            .agg(F.count(F.lit(1)).alias("rows"), F.min("_text").alias("example_text")))

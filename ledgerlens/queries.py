@@ -332,6 +332,15 @@ def q_ledger_replay(spark, data_dir):
     return ledger.ledger_replay(_posted(spark, data_dir), cust)
 
 
+def q_ledger_balance_drift(spark, data_dir):
+    cust, _ = _dims(spark, data_dir)
+    return ledger.ledger_balance_drift(_posted(spark, data_dir), cust)
+
+
+def q_quarantine_report(spark, data_dir):
+    return quality.quarantine_report(_raw(spark, data_dir))
+
+
 def q_assign_transaction_ids(spark, data_dir):
     return ledger.assign_transaction_ids(_posted(spark, data_dir))
 

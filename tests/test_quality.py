@@ -36,3 +36,26 @@ def test_checks_on_empty_input_give_zeros(spark):
     assert tuple(quality.dq_missing_values(raw).first()) == (0, 0, 0, 0)
     assert tuple(quality.dq_date_formats(raw).first()) == (0, 0, 0, 0, 0)
     assert quality.dq_duplicate_rows(raw).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quarantine_report(spark, scale):
+    rows = B.read_rows(os.path.join(scale_dir(scale), "txn_raw.parquet"))
+    groups: dict = {}
+    for r in rows:
+        _, amount_bad = B.parse_amount(r["amount"])
+        if B.parse_date(r["transaction_date"]) is None:
+            reason, text = "transaction_date", r["transaction_date"]
+        elif amount_bad:
+            reason, text = "amount", r["amount"]
+        elif B.parse_decimal(r["balance_after_transaction"]) is None:
+            reason, text = "balance_after_transaction", r["balance_after_transaction"]
+        else:
+            continue
+        g = groups.setdefault((r["source_file"], reason), [0, None])
+        g[0] += 1
+        if text is not None and (g[1] is None or text < g[1]):
+            g[1] = text
+    expected = [k + (v[0], v[1]) for k, v in groups.items()]
+    got = Q.q_quarantine_report(spark, scale_dir(scale))
+    assert normalise([tuple(r) for r in got.collect()]) == normalise(expected)
