@@ -13,10 +13,12 @@ Amounts are handled as integer minor units (cents) so balances are exact.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,10 @@ from ledgerlens.operators.ordering import sequence_number
 from ledgerlens.operators.reports import INFLOW_TYPES
 from ledgerlens.schemas import MONEY_SUM
 
+# The replay functions run in Python workers.  They are shipped with each task
+# by value, so executors need only NumPy and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 #: Lowest balance each account type may reach after a posting; other types use 0.
 ACCOUNT_FLOORS = {"Savings": 500, "Current": -10000, "Credit Card": 0}
 DEFAULT_FLOOR = 0
