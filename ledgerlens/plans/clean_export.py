@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.parse import month_key
 from ledgerlens.operators.cleaning import QUARANTINE_REASON, clean_transactions, cleaning_counters
 from ledgerlens.operators.reports import monthly_spend_by_category
+from ledgerlens.plans.layout import write_by_month
 from ledgerlens.schemas import PUBLISHED, TRANSACTION_COLUMNS
 from ledgerlens.session import shared_dir
 
@@ -48,9 +49,8 @@ def clean_raw_export(raw: DataFrame, out_dir: str, on_error: str = "quarantine"
         if bad:
             raise UnparseableRows(f"{bad} rows have an unparseable date, amount or balance")
     good = flagged.where(F.col(QUARANTINE_REASON).isNull())
-    (good.select(*TRANSACTION_COLUMNS, month_key("transaction_date").alias("month"))
-     .sortWithinPartitions("month", "customer_id")
-     .write.mode("overwrite").partitionBy("month").parquet(f"{out_dir}/transactions"))
+    write_by_month(good.select(*TRANSACTION_COLUMNS, month_key("transaction_date").alias("month")),
+                   f"{out_dir}/transactions")
     (flagged.where(F.col(QUARANTINE_REASON).isNotNull())
      .select(*TRANSACTION_COLUMNS, QUARANTINE_REASON, "rejected_text")
      .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))

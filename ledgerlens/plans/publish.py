@@ -1,8 +1,9 @@
 """Publishing, exporting and staging jobs.
 
-* ``publish_tables`` stores transactions partitioned by month, sorted by
-  customer inside each file, so month filters read only their folders and
-  customer filters skip row groups.  Rewriting one month replaces only that
+* ``publish_tables`` stores transactions partitioned by month, laid out by
+  ``layout.write_by_month`` (range-partitioned, sorted by customer inside each
+  file), so month filters read only their folders and customer filters skip
+  row groups.  Rewriting one month replaces only that
   month (dynamic partition overwrite).
 * ``export_clean_csv`` writes the typed table as CSV and reads it back with
   the declared schema.
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.parse import month_key
 from ledgerlens.functions.text import is_blank, trim_ws
+from ledgerlens.plans.layout import write_by_month
 from ledgerlens.schemas import PUBLISHED, RAW_LANDED, TRANSACTIONS, TRANSACTION_COLUMNS
 from ledgerlens.sources.csv_io import read_csv_typed, write_csv
 
@@ -34,12 +36,9 @@ def publish_tables(tx: DataFrame, path: str, months: list[str] | None = None) ->
     A null is_outlier is stored as 0.
     """
     rows = _monthly(tx)
-    mode = "overwrite"
     if months is not None:
         rows = rows.where(F.col("month").isin(months))
-    (rows.sortWithinPartitions("month", "customer_id", "transaction_date")
-     .write.mode(mode).option("partitionOverwriteMode", "dynamic" if months is not None else "static")
-     .partitionBy("month").parquet(path))
+    write_by_month(rows, path, only_given_months=months is not None)
     return read_published(tx.sparkSession, path)
 
 
@@ -60,9 +59,13 @@ def stage_raw_files(raw: DataFrame, path: str) -> DataFrame:
     """Stage raw export rows as text partitioned by source_file.
 
     Partitions of files present in ``raw`` are replaced, so a file loaded twice
-    is staged once.
+    is staged once.  Rows are range-partitioned on (source_file, received_at)
+    first, so each task writes few files and a very large landing file is
+    still split over several tasks.
     """
+    n = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (raw.select([F.col(f.name) for f in RAW_LANDED.fields])
+     .repartitionByRange(n, "source_file", "received_at")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("source_file").parquet(path))
     return raw.sparkSession.read.schema(RAW_LANDED).parquet(path)

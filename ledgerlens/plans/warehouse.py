@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.parse import month_key
 from ledgerlens.operators.cleaning import clean_transactions_sql
+from ledgerlens.plans.layout import write_by_month
 from ledgerlens.session import shared_dir
 from ledgerlens.schemas import BRANCHES, CUSTOMERS, EXPORT_COLUMNS, PUBLISHED, TRANSACTION_COLUMNS
 
@@ -30,9 +31,8 @@ def first_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
 
 def write_warehouse(tx: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write transactions to the month-partitioned warehouse table at ``path``."""
-    (tx.select(*TRANSACTION_COLUMNS, month_key("transaction_date").alias("month"))
-     .sortWithinPartitions("month", "customer_id")
-     .write.mode(mode).partitionBy("month").parquet(path))
+    write_by_month(tx.select(*TRANSACTION_COLUMNS, month_key("transaction_date").alias("month")),
+                   path, mode)
 
 
 def read_warehouse(spark, path: str) -> DataFrame:
