@@ -80,12 +80,22 @@ def load_raw_batch(raw: DataFrame, warehouse_path: str) -> dict[str, int]:
             "rejected": counts["rejected"]}
 
 
-def sql_clean_load(raw: DataFrame, posted: DataFrame, warehouse_path: str) -> tuple[DataFrame, dict]:
+def sql_clean_load(raw: DataFrame, posted: DataFrame, warehouse_path: str,
+                   report_path: str | None = None) -> tuple[DataFrame, dict]:
     """Seed a warehouse with ``posted``, load the raw export into it by the SQL
-    rules and return the warehouse read back with the load counts."""
+    rules and return the warehouse read back with the load counts.
+
+    With ``report_path`` the counts are also written there as a one-row table
+    (inserted, ignored, rejected).
+    """
+    spark = raw.sparkSession
     write_warehouse(posted, warehouse_path)
     report = load_raw_batch(raw, warehouse_path)
-    return read_warehouse(raw.sparkSession, warehouse_path), report
+    if report_path:
+        spark.createDataFrame([(report["inserted"], report["ignored"], report["rejected"])],
+                              "inserted bigint, ignored bigint, rejected bigint") \
+            .write.mode("overwrite").parquet(report_path)
+    return read_warehouse(spark, warehouse_path), report
 
 
 # ------------------------------------------------------------ reference tables

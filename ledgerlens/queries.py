@@ -375,8 +375,9 @@ def q_raw_to_monthly_report(spark, data_dir):
 
 
 def q_sql_clean_load(spark, data_dir):
+    out = run_dir(spark, "sql_clean_load")
     warehouse_df, _ = warehouse.sql_clean_load(_raw(spark, data_dir), _posted(spark, data_dir),
-                                               run_dir(spark, "sql_clean_load") + "/warehouse")
+                                               f"{out}/warehouse", f"{out}/load_report")
     return warehouse_df
 
 

@@ -102,8 +102,11 @@ def test_clean_job_outputs_and_rerun(spark, raw):
 
 
 def test_sql_load_is_idempotent(spark, raw, posted):
-    path = tempfile.mkdtemp(prefix="wh-") + "/warehouse"
-    table, report = warehouse.sql_clean_load(raw, posted, path)
+    base = tempfile.mkdtemp(prefix="wh-")
+    path = base + "/warehouse"
+    table, report = warehouse.sql_clean_load(raw, posted, path, base + "/report")
+    written = spark.read.parquet(base + "/report").first()
+    assert tuple(written) == (report["inserted"], report["ignored"], report["rejected"])
     n = table.count()
     assert report["inserted"] == n - posted.count()
     assert report["rejected"] > 0
