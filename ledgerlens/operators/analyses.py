@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.parse import month_key
 from ledgerlens.operators.sizing import broadcast_if_small
 from ledgerlens.operators.ordering import dense_rank_desc
-from ledgerlens.operators.reports import (money_sum, pct_half_up, ratio, settled_rows,
+from ledgerlens.operators.reports import (money_sum, pct_half_up, ratio,
                                           signed_amount, spend_rows, zero_sum)
 from ledgerlens.operators.windows import monthly_spend
 from ledgerlens.schemas import MONEY_SUM
