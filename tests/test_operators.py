@@ -175,3 +175,24 @@ def test_ledger_direction_column(spark):
     assert got == {"T1": Decimal("700.00"), "T2": Decimal("500.00")}
     signed = {r[0]: r[3] for r in ledger.ledger_replay(tx, cust).collect()}
     assert signed == {"T1": Decimal("-700.00"), "T2": Decimal("-900.00")}
+
+
+def test_approx_percentiles_within_rank_bound(spark):
+    folder = scale_dir("sf0.01")
+    rows = B.read_rows(os.path.join(folder, "txn_posted.parquet"))
+    groups: dict = {}
+    for r in rows:
+        if r["transaction_type"] == "Debit" and r["is_outlier"] == 0 and r["amount"] is not None:
+            groups.setdefault(r["category"], []).append(r["amount"])
+    got = sketches.approx_amount_percentiles(read_table(spark, folder, "txn_posted")).collect()
+    assert {r["category"] for r in got} == set(groups)
+    for r in got:
+        values = sorted(groups[r["category"]])
+        n = len(values)
+        assert r["n"] == n
+        for q, name in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")]:
+            v = r[name]
+            first = sum(x < v for x in values) + 1
+            last = sum(x <= v for x in values)
+            target = -(-q * n // 1)
+            assert first - 0.01 * n <= target <= last + 0.01 * n, (r["category"], name)
