@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.schemas import RAW_EXPORT
+from ledgerlens.schemas import RAW_EXPORT, SCHEMAS
 
 #: CSV dialect of the export files: comma separated, double quotes, quotes
 #: inside values doubled, white space kept, empty field means null.
@@ -50,6 +50,12 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
                           .option("mode", "FAILFAST").schema(schema).csv(path))
 
 
+def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read a bank table (branches, customers or txn_posted) exported as CSV,
+    with its declared schema bound by position."""
+    return read_csv_typed(spark, path, SCHEMAS[table])
+
+
 def read_csv_staging(spark: SparkSession, path: str) -> DataFrame:
     """Read raw export CSV files as all-text rows plus source_file and received_at."""
     return (_restore_empty(spark.read.options(**CSV_OPTIONS).option("enforceSchema", "true")

@@ -62,6 +62,14 @@ def test_export_csv_round_trip(spark, posted):
     assert header[-1] == "Is_Outlier" and header[0] == "transaction_id" and len(header) == 14
 
 
+def test_csv_table_reader(spark):
+    from ledgerlens.sources.csv_io import read_csv_table, write_csv
+    branches = read_table(spark, scale_dir("sf0.01"), "branches")
+    path = tempfile.mkdtemp(prefix="csv-") + "/branches"
+    write_csv(branches, path)
+    assert rows_of(read_csv_table(spark, path, "branches")) == rows_of(branches)
+
+
 def test_export_csv_keeps_white_space_and_quotes(spark):
     # Made-up rows for the test: padded, quoted and comma-holding text.
     rows = [("T1", "C1", ' Name, "Q" ', "Savings", dt.date(2024, 1, 2), None, "Debit", "",
