@@ -17,8 +17,10 @@ from pyspark.sql import SparkSession
 
 #: Settings that suit the workload at any size: adaptive execution re-plans
 #: joins from real shuffle sizes, coalesces small partitions and splits skewed
-#: ones (one account may carry a large share of all rows).
+#: ones (one account may carry a large share of all rows); checkpoints that
+#: are no longer referenced are removed by Spark's cleaner.
 RECOMMENDED_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
