@@ -18,9 +18,14 @@ from pyspark.sql import SparkSession
 #: Settings that suit the workload at any size: adaptive execution re-plans
 #: joins from real shuffle sizes, coalesces small partitions and splits skewed
 #: ones (one account may carry a large share of all rows); checkpoints that
-#: are no longer referenced are removed by Spark's cleaner.
+#: are no longer referenced are removed by Spark's cleaner; streaming state
+#: (one entry per distinct raw row or id) lives in RocksDB on local disk with
+#: incremental checkpoints instead of executor memory.
 RECOMMENDED_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
