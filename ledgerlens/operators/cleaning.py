@@ -13,7 +13,7 @@ texts) and the median computation, which runs on pre-aggregated counts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import labels as L
@@ -344,3 +344,24 @@ def clean_transactions_sql(raw: DataFrame, threshold=OUTLIER_THRESHOLD,
         outlier_flag(amount, threshold).alias("is_outlier"),
         *keep,
     ))
+
+
+def correction_history(raw: DataFrame) -> DataFrame:
+    """Every version of a transaction that arrived with more than one version.
+
+    A version is a distinct (parsed amount, canonical status) of a trimmed,
+    non-blank transaction id.  One row per id and version: transaction_id,
+    amount, status, copies (raw rows carrying it), first_received and
+    last_received.  Ids received in one version only are left out, so the
+    result lists the corrections an auditor has to look at.  Versions are
+    counted per id with a window partitioned by id; an id has only a few
+    versions.
+    """
+    versions = (raw.where(~is_blank("transaction_id"))
+                .groupBy(trim_ws("transaction_id").alias("transaction_id"),
+                         parse_amount("amount").alias("amount"), status_label().alias("status"))
+                .agg(F.count(F.lit(1)).alias("copies"),
+                     F.min("received_at").alias("first_received"),
+                     F.max("received_at").alias("last_received")))
+    per_id = F.count(F.lit(1)).over(Window.partitionBy("transaction_id"))
+    return versions.withColumn("_versions", per_id).where(F.col("_versions") > 1).drop("_versions")

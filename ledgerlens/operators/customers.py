@@ -15,7 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.reports import money_sum, spend_rows
+from ledgerlens.functions.parse import month_key
+from ledgerlens.operators.reports import money_sum, ratio, spend_rows
 from ledgerlens.operators.sizing import broadcast_if_small
 
 def branch_volume(tx: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
@@ -135,3 +136,37 @@ WHERE strftime(t.transaction_date, '%Y-%m') IN ('2024-01', '2024-02')
   AND t.customer_id IN (SELECT c.customer_id FROM customers c JOIN branches b ON b.branch_code = c.branch_code
                         WHERE b.city IN ('Kelmora', 'Ombrel'))
 """
+
+
+def branch_failure_rate(tx: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
+    """Failed and pending shares per customer home branch and month, to find
+    branches whose customers' payments fail most.
+
+    Rows are counted per (customer, month) first, then joined to customers and
+    branches, so the joins see one row per customer and month.  Rows of
+    customers without a known branch drop out.
+    """
+    status = F.col("status")
+    per_customer = (tx.groupBy("customer_id", month_key("transaction_date").alias("month"))
+                    .agg(F.count(F.lit(1)).alias("_n"),
+                         F.count_if(status == "Failed").alias("_failed"),
+                         F.count_if(status == "Pending").alias("_pending")))
+    br = broadcast_if_small(branches.select("branch_code", "region"))
+    grouped = (per_customer.join(customers.select("customer_id", "branch_code"), "customer_id")
+               .join(br, "branch_code")
+               .groupBy("branch_code", "region", "month")
+               .agg(F.sum("_n").alias("transactions"), F.sum("_failed").alias("_f"),
+                    F.sum("_pending").alias("_p")))
+    return grouped.select("branch_code", "region", "month",
+                          F.col("transactions").cast("bigint").alias("transactions"),
+                          ratio(F.col("_f"), F.col("transactions")).alias("failed_rate"),
+                          ratio(F.col("_p"), F.col("transactions")).alias("pending_rate"))
+
+
+BRANCH_FAILURE_RATE_SQL = """
+SELECT b.branch_code, b.region, strftime(t.transaction_date, '%Y-%m') AS month, count(*) AS transactions,
+  CAST(count_if(t.status = 'Failed') AS DOUBLE) / count(*) AS failed_rate,
+  CAST(count_if(t.status = 'Pending') AS DOUBLE) / count(*) AS pending_rate
+FROM txn_posted t JOIN customers c ON c.customer_id = t.customer_id
+JOIN branches b ON b.branch_code = c.branch_code GROUP BY ALL
+"""

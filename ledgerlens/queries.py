@@ -251,6 +251,15 @@ def q_customers_without_transactions(spark, data_dir):
     return customers.customers_without_transactions(cust, _posted(spark, data_dir))
 
 
+def q_branch_failure_rate(spark, data_dir):
+    cust, br = _dims(spark, data_dir)
+    return customers.branch_failure_rate(_posted(spark, data_dir), cust, br)
+
+
+def q_correction_history(spark, data_dir):
+    return cleaning.correction_history(_raw(spark, data_dir))
+
+
 def q_lookup_customer(spark, data_dir):
     cust, _ = _dims(spark, data_dir)
     return customers.lookup_customer(_raw_as_read(spark, data_dir), cust)

@@ -178,3 +178,23 @@ def test_sql_clean_load(spark, case):
     expected = [tuple(p.values()) for p in posted] + [
         row for key, (_, row) in best.items() if key not in existing]
     assert rows_of(Q.q_sql_clean_load(spark, folder)) == expect(expected)
+
+
+def test_correction_history(spark, case):
+    folder, rows = case
+    versions: dict = {}
+    for r in rows:
+        if B.blank(r["transaction_id"]):
+            continue
+        key = (r["transaction_id"].strip(), B.parse_amount(r["amount"])[0],
+               B.canon(r["status"], B.STATUS, "Unknown"))
+        v = versions.setdefault(key, [0, r["received_at"], r["received_at"]])
+        v[0] += 1
+        v[1] = min(v[1], r["received_at"])
+        v[2] = max(v[2], r["received_at"])
+    per_id = Counter(k[0] for k in versions)
+    expected = [k + tuple(v) for k, v in versions.items() if per_id[k[0]] > 1]
+    got = Q.q_correction_history(spark, folder)
+    assert got.columns == ["transaction_id", "amount", "status", "copies", "first_received",
+                           "last_received"]
+    assert rows_of(got) == expect(expected)

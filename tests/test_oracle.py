@@ -36,6 +36,7 @@ CASES = {
     "customers_without_transactions": (Q.q_customers_without_transactions,
                                        customers.CUSTOMERS_WITHOUT_TRANSACTIONS_SQL),
     "lookup_customer": (Q.q_lookup_customer, customers.LOOKUP_CUSTOMER_SQL),
+    "branch_failure_rate": (Q.q_branch_failure_rate, customers.BRANCH_FAILURE_RATE_SQL),
     "slice_transactions": (Q.q_slice_transactions, customers.SLICE_TRANSACTIONS_SQL),
     "v_monthly_summary": (Q.q_v_monthly_summary, views.V_MONTHLY_SUMMARY_SQL),
     "monthly_summary_top": (Q.q_monthly_summary_top, views.MONTHLY_SUMMARY_TOP_SQL),
