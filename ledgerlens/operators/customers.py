@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.parse import month_key
-from ledgerlens.operators.reports import money_sum, ratio, spend_rows
+from ledgerlens.operators.reports import money_sum, ratio, spend_rows, top_n
 from ledgerlens.operators.sizing import broadcast_if_small
 
 def branch_volume(tx: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
@@ -63,12 +63,14 @@ ORDER BY s.total_spend DESC NULLS LAST, c.customer_id LIMIT 10
 """
 
 
-def customer_txn_counts(customers: DataFrame, tx: DataFrame) -> DataFrame:
-    """Transactions per customer, 0 for customers without any."""
+def customer_txn_counts(customers: DataFrame, tx: DataFrame, n: int | None = None) -> DataFrame:
+    """Transactions per customer, 0 for customers without any; with ``n``
+    only the ``n`` most active customers."""
     counts = tx.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
-    return (customers.select("customer_id", "customer_name").join(counts, "customer_id", "left")
-            .select("customer_id", "customer_name",
-                    F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("transaction_count")))
+    result = (customers.select("customer_id", "customer_name").join(counts, "customer_id", "left")
+              .select("customer_id", "customer_name",
+                      F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("transaction_count")))
+    return top_n(result, n, F.col("transaction_count").desc(), "customer_id")
 
 
 CUSTOMER_TXN_COUNTS_SQL = """

@@ -23,6 +23,17 @@ INFLOW_TYPES = ["Credit", "Deposit"]
 OUTFLOW_TYPES = ["Debit", "Withdrawal"]
 
 
+def sliced(tx: DataFrame, filters: Column | None = None) -> DataFrame:
+    """Rows under dashboard slicers: ``filters`` is any boolean column
+    expression (for example a month list and a city list); none keeps all rows."""
+    return tx if filters is None else tx.where(filters)
+
+
+def top_n(df: DataFrame, n: int | None, *order) -> DataFrame:
+    """The first ``n`` rows in ``order``, or all rows when ``n`` is None."""
+    return df if n is None else df.orderBy(*order).limit(n)
+
+
 def spend_rows(tx: DataFrame) -> DataFrame:
     """Debit rows that are not outliers, of any status."""
     return tx.where((F.col("transaction_type") == "Debit") & (F.col("is_outlier") == 0))
@@ -78,15 +89,17 @@ GROUP BY ALL
 """
 
 
-def customer_cash_flow(tx: DataFrame) -> DataFrame:
-    """Settled rows per customer: inflow, outflow and signed net change."""
+def customer_cash_flow(tx: DataFrame, n: int | None = None) -> DataFrame:
+    """Settled rows per customer: inflow, outflow and signed net change;
+    with ``n`` only the ``n`` customers with the largest net change."""
     t = F.col("transaction_type")
     a = F.col("amount")
-    return (settled_rows(tx).groupBy("customer_id", "customer_name")
+    flow = (settled_rows(tx).groupBy("customer_id", "customer_name")
             .agg(F.count(F.lit(1)).alias("successful_transactions"),
                  zero_sum(F.when(t.isin(INFLOW_TYPES), a)).alias("total_inflow"),
                  zero_sum(F.when(t.isin(OUTFLOW_TYPES), a)).alias("total_outflow"),
                  zero_sum(signed_amount()).alias("net_change")))
+    return top_n(flow, n, F.col("net_change").desc(), "customer_id")
 
 
 CUSTOMER_CASH_FLOW_SQL = """
@@ -99,10 +112,12 @@ GROUP BY ALL
 """
 
 
-def pivot_spend_by_category(tx: DataFrame) -> DataFrame:
-    """Total amount and row count per category over all rows."""
-    return tx.groupBy("category").agg(money_sum(F.col("amount")).alias("total_amount"),
-                                      F.count(F.lit(1)).alias("transactions"))
+def pivot_spend_by_category(tx: DataFrame, filters: Column | None = None) -> DataFrame:
+    """Total amount and row count per category over all rows (or the rows
+    under slicer ``filters``)."""
+    return (sliced(tx, filters).groupBy("category")
+            .agg(money_sum(F.col("amount")).alias("total_amount"),
+                 F.count(F.lit(1)).alias("transactions")))
 
 
 PIVOT_SPEND_BY_CATEGORY_SQL = """
@@ -110,10 +125,10 @@ SELECT category, sum(amount) AS total_amount, count(*) AS transactions FROM txn_
 """
 
 
-def pivot_monthly_trend(tx: DataFrame) -> DataFrame:
+def pivot_monthly_trend(tx: DataFrame, filters: Column | None = None) -> DataFrame:
     """Total amount and row count per calendar year and month."""
     d = F.col("transaction_date")
-    return (tx.groupBy(F.year(d).alias("year"), F.month(d).alias("month"))
+    return (sliced(tx, filters).groupBy(F.year(d).alias("year"), F.month(d).alias("month"))
             .agg(money_sum(F.col("amount")).alias("total_amount"),
                  F.count(F.lit(1)).alias("transactions")))
 
@@ -125,17 +140,17 @@ FROM txn_posted GROUP BY ALL
 """
 
 
-def pivot_city_volume(tx: DataFrame) -> DataFrame:
+def pivot_city_volume(tx: DataFrame, filters: Column | None = None) -> DataFrame:
     """Row count per transaction city."""
-    return tx.groupBy("city").agg(F.count(F.lit(1)).alias("transactions"))
+    return sliced(tx, filters).groupBy("city").agg(F.count(F.lit(1)).alias("transactions"))
 
 
 PIVOT_CITY_VOLUME_SQL = "SELECT city, count(*) AS transactions FROM txn_posted GROUP BY ALL"
 
 
-def pivot_status_counts(tx: DataFrame) -> DataFrame:
+def pivot_status_counts(tx: DataFrame, filters: Column | None = None) -> DataFrame:
     """Row count per status."""
-    return tx.groupBy("status").agg(F.count(F.lit(1)).alias("transactions"))
+    return sliced(tx, filters).groupBy("status").agg(F.count(F.lit(1)).alias("transactions"))
 
 
 PIVOT_STATUS_COUNTS_SQL = "SELECT status, count(*) AS transactions FROM txn_posted GROUP BY ALL"
@@ -179,7 +194,7 @@ SELECT count(*) AS transactions FROM txn_posted WHERE status = 'Failed' AND cate
 """
 
 
-def kpi_measures(tx: DataFrame, by: list | tuple = ()) -> DataFrame:
+def kpi_measures(tx: DataFrame, by: list | tuple = (), filters: Column | None = None) -> DataFrame:
     """Dashboard measures at any grain ``by`` (no grain gives one row).
 
     total_spend sums Debit amounts (any status, outliers included, 0 when
@@ -189,6 +204,7 @@ def kpi_measures(tx: DataFrame, by: list | tuple = ()) -> DataFrame:
     debit = F.col("transaction_type") == "Debit"
     n = F.count(F.lit(1))
     spend = zero_sum(F.when(debit, F.col("amount")))
+    tx = sliced(tx, filters)
     grouped = tx.groupBy(*by) if by else tx.groupBy()
     return grouped.agg(
         spend.alias("total_spend"),
@@ -211,9 +227,9 @@ FROM txn_posted GROUP BY ALL
 """
 
 
-def spend_by_city(tx: DataFrame) -> DataFrame:
+def spend_by_city(tx: DataFrame, filters: Column | None = None) -> DataFrame:
     """Spend rows per transaction city."""
-    return (spend_rows(tx).groupBy("city")
+    return (spend_rows(sliced(tx, filters)).groupBy("city")
             .agg(F.count(F.lit(1)).alias("transaction_count"),
                  money_sum(F.col("amount")).alias("total_spend")))
 

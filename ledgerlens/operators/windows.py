@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.parse import month_key
 from ledgerlens.operators.ordering import dense_rank_desc
 from ledgerlens.operators.reports import (money_sum, pct_half_up, ratio, settled_rows,
-                                          signed_amount, spend_rows)
+                                          signed_amount, spend_rows, top_n)
 from ledgerlens.schemas import MONEY_SUM
 
 
@@ -92,10 +92,12 @@ def customer_spend(tx: DataFrame) -> DataFrame:
             .agg(money_sum(F.col("amount")).alias("total_spend")))
 
 
-def customer_spend_rank(tx: DataFrame) -> DataFrame:
-    """Dense rank of customers by total spend, largest first, nulls last."""
-    return dense_rank_desc(customer_spend(tx), "total_spend", "spend_rank").select(
+def customer_spend_rank(tx: DataFrame, n: int | None = None) -> DataFrame:
+    """Dense rank of customers by total spend, largest first, nulls last;
+    with ``n`` only the first ``n`` rows (not ranks) in rank order."""
+    ranked = dense_rank_desc(customer_spend(tx), "total_spend", "spend_rank").select(
         "customer_id", "customer_name", "total_spend", "spend_rank")
+    return top_n(ranked, n, "spend_rank", "customer_id")
 
 
 CUSTOMER_SPEND_RANK_SQL = """
@@ -132,15 +134,20 @@ FROM p
 """
 
 
-def mom_growth_calendar(tx: DataFrame) -> DataFrame:
-    """Growth as a fraction against the previous calendar month (null when absent or 0)."""
-    months = monthly_spend(tx)
+def mom_growth_calendar(tx: DataFrame, by: list[str] | tuple = (),
+                        filters=None) -> DataFrame:
+    """Growth as a fraction against the previous calendar month (null when
+    absent or 0), optionally per grain ``by`` (for example a city) and under
+    slicer ``filters``.  The window runs over one row per month and grain."""
+    rows = spend_rows(tx if filters is None else tx.where(filters))
+    months = (rows.groupBy(*by, month_key("transaction_date").alias("month"))
+              .agg(money_sum(F.col("amount")).alias("total_spend")))
     index = F.year(F.to_date("month", "yyyy-MM")) * 12 + F.month(F.to_date("month", "yyyy-MM"))
-    previous = Window.orderBy("_index").rangeBetween(-1, -1)
+    previous = Window.partitionBy(*by).orderBy("_index").rangeBetween(-1, -1)
     with_prev = (months.withColumn("_index", index)
                  .withColumn("prev_month_spend", F.max("total_spend").over(previous)))
     return with_prev.select(
-        "month", "total_spend", "prev_month_spend",
+        *by, "month", "total_spend", "prev_month_spend",
         ratio(F.col("total_spend") - F.col("prev_month_spend"),
               F.col("prev_month_spend")).alias("mom_growth"))
 

@@ -144,3 +144,17 @@ def test_windows(clean, dims):
     assert spend == {"U1": (Decimal("600.00"), Decimal("200.00"), 3),
                      "U2": (Decimal("600.00"), Decimal("300.00"), 2),
                      "U3": (Decimal("400.00"), Decimal("400.00"), 1), "U4": (None, None, 0)}
+
+
+def test_slicers_grains_and_limits(clean):
+    from pyspark.sql import functions as F
+    april = F.date_format("transaction_date", "yyyy-MM") == "2024-04"
+    by_category = {r[0]: r[2] for r in reports.pivot_spend_by_category(clean, april).collect()}
+    assert by_category == {"Groceries": 1, "Personal Transfer": 1, "Travel": 1, "Uncategorized": 1,
+                           "Refund": 1}
+    by_city = {(r[0], r[1]): r[4] for r in windows.mom_growth_calendar(clean, by=["city"]).collect()}
+    assert by_city[("Hyderabad", "2024-02")] == 4.0 and by_city[("Kochi", "2024-02")] is None
+    top = reports.customer_cash_flow(clean, n=1).collect()
+    assert [r[0] for r in top] == ["U3"]
+    assert [r[0] for r in windows.customer_spend_rank(clean, n=2).collect()] == ["U1", "U2"]
+    assert reports.kpi_measures(clean, filters=april).first()["total_transactions"] == 5
