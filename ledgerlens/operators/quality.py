@@ -272,22 +272,43 @@ UNION ALL SELECT 'txn_raw', count(*) FROM txn_raw
 """
 
 
-def profile_counts(raw: DataFrame, threshold=OUTLIER_THRESHOLD) -> DataFrame:
-    """One row per profile check over the raw export: check name and row count."""
+def profile_counts(raw: DataFrame, threshold=OUTLIER_THRESHOLD,
+                   duplicate_groups: DataFrame | None = None) -> DataFrame:
+    """One row per profile check over the raw export: check name and row count.
+
+    The per-row checks come from one scan; ``duplicate_groups`` (the output
+    of ``dq_duplicate_rows``, for example as written by a job) is counted for
+    the duplicate check and computed from ``raw`` when not given.
+    """
     one_pass = raw.agg(
         _total(), *missing_value_counts(), *date_shape_counts("date_"),
         _count(is_text_amount(), "text_amounts"),
         _count(F.coalesce(parsed_amount_value() > F.lit(threshold), F.lit(False)), "outlier_amounts"))
-    duplicate_groups = dq_duplicate_rows(raw).select(F.count(F.lit(1))).scalar()
+    groups = dq_duplicate_rows(raw) if duplicate_groups is None else duplicate_groups
     names = ["total_rows", "missing_category", "missing_payment_mode", "missing_amount",
-             "date_yyyy_mm_dd", "date_dd_mm_yyyy", "date_mm_dd_yyyy", "date_dd_mon_yyyy",
-             "text_amounts", "outlier_amounts"]
-    with_dups = one_pass.withColumn("duplicate_groups", duplicate_groups.cast("bigint"))
-    names.insert(4, "duplicate_groups")
+             "duplicate_groups", "date_yyyy_mm_dd", "date_dd_mm_yyyy", "date_mm_dd_yyyy",
+             "date_dd_mon_yyyy", "text_amounts", "outlier_amounts"]
+    with_dups = one_pass.withColumn("duplicate_groups",
+                                    groups.select(F.count(F.lit(1))).scalar().cast("bigint"))
     stack = ", ".join(f"'{n}', {n}" for n in names)
     return with_dups.selectExpr(f"stack({len(names)}, {stack}) AS (check, rows)")
 
 
+def flagged_amount_rows(raw: DataFrame, threshold=OUTLIER_THRESHOLD) -> DataFrame:
+    """The rows listed by the text-amount and outlier checks, in one pass:
+    transaction_id, customer_id, category, amount, parsed_amount and check
+    ('text_amounts' or 'outlier_amounts'; a row can appear under both)."""
+    parsed = parsed_amount_value()
+    checks = F.filter(F.array(F.when(is_text_amount(), F.lit("text_amounts")),
+                              F.when(F.coalesce(parsed > F.lit(threshold), F.lit(False)),
+                                     F.lit("outlier_amounts"))),
+                      lambda c: c.isNotNull())
+    return (raw.select("transaction_id", "customer_id", "category", "amount",
+                       parsed.alias("parsed_amount"), checks.alias("_checks"))
+            .where(F.size("_checks") > 0)
+            .select("*", F.explode("_checks").alias("check")).drop("_checks"))
+
+
 def quarantine_reason(date_col="transaction_date", amount_col="amount",
                       balance_col="balance_after_transaction") -> Column:
     """The first raw column that the cleaner cannot parse, or null: the date,

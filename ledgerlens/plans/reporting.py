@@ -12,14 +12,22 @@ from ledgerlens.operators import quality, reports, views
 
 
 def profile_raw_export(raw: DataFrame, out_dir: str) -> DataFrame:
-    """Profile the raw export: write the check counts and the rows listed by
-    the duplicate, text-amount and outlier checks; return the counts."""
-    profile = quality.profile_counts(raw)
-    profile.write.mode("overwrite").parquet(f"{out_dir}/profile")
+    """Profile the raw export and return the check counts.
+
+    Writes the duplicate groups (``duplicate_rows/``), the rows listed by the
+    text-amount and outlier checks (``flagged_rows/``, partitioned by check)
+    and the counts (``profile/``).  The raw export is read three times: once
+    per written list and once for all per-row counts; the duplicate-group
+    count is read from the written list.
+    """
+    spark = raw.sparkSession
     quality.dq_duplicate_rows(raw).write.mode("overwrite").parquet(f"{out_dir}/duplicate_rows")
-    quality.dq_text_amounts(raw).write.mode("overwrite").parquet(f"{out_dir}/text_amounts")
-    quality.dq_outlier_amounts(raw).write.mode("overwrite").parquet(f"{out_dir}/outlier_amounts")
-    return raw.sparkSession.read.parquet(f"{out_dir}/profile")
+    (quality.flagged_amount_rows(raw).write.mode("overwrite").partitionBy("check")
+     .parquet(f"{out_dir}/flagged_rows"))
+    groups = spark.read.parquet(f"{out_dir}/duplicate_rows")
+    quality.profile_counts(raw, duplicate_groups=groups).write.mode("overwrite").parquet(
+        f"{out_dir}/profile")
+    return spark.read.parquet(f"{out_dir}/profile")
 
 
 def dashboard_refresh(tx: DataFrame, customers: DataFrame, out_dir: str) -> DataFrame:

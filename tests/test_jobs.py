@@ -158,7 +158,10 @@ def test_profile_matches_checks(spark, raw):
     assert profile["duplicate_groups"] == quality.dq_duplicate_rows(raw).count()
     assert profile["text_amounts"] == quality.dq_text_amounts(raw).count()
     assert profile["outlier_amounts"] == quality.dq_outlier_amounts(raw).count()
-    assert spark.read.parquet(f"{out}/outlier_amounts").count() == profile["outlier_amounts"]
+    flagged = spark.read.parquet(f"{out}/flagged_rows")
+    assert flagged.where("check = 'outlier_amounts'").count() == profile["outlier_amounts"]
+    assert flagged.where("check = 'text_amounts'").count() == profile["text_amounts"]
+    assert spark.read.parquet(f"{out}/duplicate_rows").count() == profile["duplicate_groups"]
 
 
 def test_profile_of_empty_input_is_zero(spark, raw):
