@@ -196,3 +196,16 @@ def test_approx_percentiles_within_rank_bound(spark):
             last = sum(x <= v for x in values)
             target = -(-q * n // 1)
             assert first - 0.01 * n <= target <= last + 0.01 * n, (r["category"], name)
+
+
+def test_injected_copies_are_removed_by_exact_dedup(spark):
+    raw = read_table(spark, scale_dir("sf0.01"), "txn_raw")
+    padded = synthetic.inject_duplicates(raw)
+    assert padded.count() > raw.count()
+    before = cleaning.clean_dedup_exact(raw)
+    after = cleaning.clean_dedup_exact(padded)
+    assert normalise([tuple(r) for r in after.collect()]) == normalise([tuple(r) for r in before.collect()])
+    stats_before = cleaning.clean_stats(raw).first()
+    stats_after = cleaning.clean_stats(padded).first()
+    assert stats_after["duplicates_removed"] - stats_before["duplicates_removed"] == \
+        padded.count() - raw.count()
