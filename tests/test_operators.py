@@ -209,3 +209,13 @@ def test_injected_copies_are_removed_by_exact_dedup(spark):
     stats_after = cleaning.clean_stats(padded).first()
     assert stats_after["duplicates_removed"] - stats_before["duplicates_removed"] == \
         padded.count() - raw.count()
+
+
+def test_injected_outliers_are_flagged_after_cleaning(spark):
+    tx = read_table(spark, scale_dir("sf0.01"), "txn_posted")
+    dirty = synthetic.corrupt_transactions(synthetic.inject_outliers(tx)).withColumns(
+        {"source_file": F.lit("made_up.csv"), "received_at": F.lit(None).cast("timestamp_ntz")})
+    clean = cleaning.clean_transactions(dirty).where("quarantine_reason IS NULL")
+    readable = dirty.where(F.translate("amount", "₹,", "").try_cast("double") > 1_000_000).count()
+    assert clean.where("is_outlier = 1").count() == readable
+    assert readable >= 20 * 0.8
