@@ -8,41 +8,50 @@ The caller states those boundaries by a pattern that matches one chunk.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 
-KEPT_CHUNKS = 400_000
+KEPT_CHUNKS = 600_000
 LONGEST_KEPT = 40
 
 
 class ChunkEncoder:
     """``encode`` maps a list of distinct chunks to their lists of ids.  The
-    matches of ``chunk`` must cover any text."""
+    matches of ``chunk`` must cover any text.  ``known`` holds the ids of chunks
+    seen before and grows up to a fixed size."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], chunk: re.Pattern):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], chunk: re.Pattern, known: dict[str, bytes]):
         self.encode = encode
         self.chunk = chunk
-        self.known: dict[str, bytes] = {}
+        self.known = known
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        chunks = [self.chunk.findall(text) for text in texts]
-        if len(self.known) > KEPT_CHUNKS:
-            self.known = {}
+        found = [self.chunk.findall(text) for text in texts]
         known = self.known
-        new = list(set(chain.from_iterable(chunks)).difference(known))
+        new = list(set(chain.from_iterable(found)).difference(known))
         for chunk, ids in zip(new, self.encode(new)):
-            known[chunk] = np.array(ids, "<u4").tobytes()
-        out = [b"".join(map(known.__getitem__, own)) for own in chunks]
+            known[chunk] = array("I", ids).tobytes()
+        out = [b"".join(map(known.__getitem__, own)) for own in found]
+        full = len(known) > KEPT_CHUNKS
         for chunk in new:
-            if len(chunk) > LONGEST_KEPT:
+            if full or len(chunk) > LONGEST_KEPT:
                 del known[chunk]
         return out
 
 
+def worker_memory(spark: SparkSession) -> Broadcast:
+    """A dictionary that each Python worker has of its own and keeps from task
+    to task, as it keeps any broadcast value.  For what can be worked out again."""
+    return spark.sparkContext.broadcast({})
+
+
 def id_lists(encoded: list[bytes]) -> pa.ListArray:
     """An Arrow column of integer lists from texts' encoded ids."""
     ends = np.cumsum([0, *(len(x) // 4 for x in encoded)], dtype=np.int32)

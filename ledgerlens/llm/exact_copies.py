@@ -26,6 +26,7 @@ from ledgerlens.llm.stored import stored
 from ledgerlens.llm.texts import map_batches
 
 BUCKET_DIGESTS = 100_000
+MASKS = 1 << 17  # of 64 bits
 
 
 @dataclass
@@ -88,11 +89,24 @@ def screen(groups: DataFrame, snapshot: Snapshot) -> DataFrame:
         probe, "digest binary, keep_id long, group_size long, maybe_known boolean")
 
 
+def _likely(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` may be in ``wanted``, by a bit set of fixed size.
+
+    It spares most texts a shuffle as long as few are wanted, and is a table of
+    MASKS rows at most, so it can always be broadcast.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(64 * MASKS))
+    word, bit = F.floor(place / 64).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, F.lit(64)).cast("int"))
+    masks = wanted.groupBy(word).agg(F.bit_or(bit).alias("mask"))
+    return (documents.select("*", word, bit.alias("bit")).join(F.broadcast(masks), "word")
+            .where(F.col("mask").bitwiseAND(F.col("bit")) != 0).select(documents.columns))
+
+
 def _compare_bytes(matches: DataFrame, documents: DataFrame) -> None:
     """Stop if two texts of one digest differ."""
     wanted = matches.select("digest", F.explode(F.array("keep_id", "known_id")).alias("doc_id"))
     lower = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    differing = (documents.select("doc_id", "text").join(wanted, "doc_id").groupBy("digest")
+    differing = (_likely(documents.select("doc_id", "text"), wanted).join(wanted, "doc_id").groupBy("digest")
                  .agg(F.min(lower).alias("a"), F.max(lower).alias("b")).where("a != b"))
     if not differing.isEmpty():
         raise ValueError("different texts have the same SHA-256 digest")

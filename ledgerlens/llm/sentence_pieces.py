@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from ledgerlens.llm.chunks import ChunkEncoder, id_lists, text_groups
+from ledgerlens.llm.chunks import ChunkEncoder, id_lists, text_groups, worker_memory
 from ledgerlens.llm.texts import map_batches
 
 UNKNOWN_PENALTY = 10.0
@@ -72,24 +72,14 @@ class PieceModel:
         """The ids of the pieces with the best total score."""
         best = [0.0] + [-math.inf] * len(text)
         step = [(-1, 1)] * (len(text) + 1)  # the piece that ends here and its length
-        checked = 0
-
-        def pass_unknown(end: int) -> None:
-            nonlocal checked
-            while checked < end:
-                if text[checked] not in self.single and best[checked] + self.unknown_score > best[checked + 1]:
-                    best[checked + 1] = best[checked] + self.unknown_score
-                    step[checked + 1] = (-1, 1)
-                checked += 1
-
-        for last, (piece, length, score) in self.automaton.iter(text):
-            if checked <= last:
-                pass_unknown(last + 1)
-            total = best[last + 1 - length] + score
-            if total > best[last + 1]:
-                best[last + 1] = total
-                step[last + 1] = (piece, length)
-        pass_unknown(len(text))
+        if self.single.issuperset(text):
+            for last, (piece, length, score) in self.automaton.iter(text):
+                total = best[last + 1 - length] + score
+                if total > best[last + 1]:
+                    best[last + 1] = total
+                    step[last + 1] = piece, length
+        else:
+            self._search_with_unknown(text, best, step)
         ids, at = [], len(text)
         while at:
             piece, length = step[at]
@@ -100,6 +90,21 @@ class PieceModel:
             at -= length
         return ids[::-1]
 
+    def _search_with_unknown(self, text: str, best: list[float], step: list[tuple[int, int]]) -> None:
+        """As the loop in ``encode``, where some characters are no piece."""
+        checked = 0
+        for last, match in [*self.automaton.iter(text), (len(text) - 1, None)]:
+            while checked <= last:
+                total = best[checked] + self.unknown_score
+                if text[checked] not in self.single and total > best[checked + 1]:
+                    best[checked + 1], step[checked + 1] = total, (-1, 1)
+                checked += 1
+            if match:
+                piece, length, score = match
+                total = best[last + 1 - length] + score
+                if total > best[last + 1]:
+                    best[last + 1], step[last + 1] = total, (piece, length)
+
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, without the space that ``encode_texts`` puts first."""
         return b"".join(map(self.bytes_of.__getitem__, ids))[1:].decode(errors="replace")
@@ -113,10 +118,11 @@ def encode_texts(df: DataFrame, model: bytes, ranked: bool = True) -> DataFrame:
     """
     keep = [c for c in df.columns if c not in ("text", "ids", "n_pieces")]
     source = df.select(*(F.col(f"`{c}`") for c in keep), "text")
+    known = worker_memory(df.sparkSession)
 
     def start():
         pieces = PieceModel(model, ranked)
-        encoder = ChunkEncoder(lambda chunks: [pieces.encode(x) for x in chunks], pieces.chunk)
+        encoder = ChunkEncoder(lambda chunks: [pieces.encode(x) for x in chunks], pieces.chunk, known.value)
 
         def work(batch: pa.RecordBatch) -> dict:
             encoded = []

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 PIECE_BYTES = 1 << 20
+ROWS_AT_ONCE = 1000
 STEP = 0x9E3779B97F4A7C15
 INVERSE_STEP = pow(STEP, -1, 1 << 64)
 
@@ -150,8 +151,8 @@ def map_batches(df: DataFrame, schema: str, start: Callable[[], Callable[[pa.Rec
     def run(batches):
         work = start()
         for batch in batches:
-            if batch.num_rows:
-                columns = {k: v if isinstance(v, pa.Array) else pa.array(v) for k, v in work(batch).items()}
-                yield pa.RecordBatch.from_pydict(columns)
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                columns = work(batch.slice(at, ROWS_AT_ONCE))
+                yield pa.RecordBatch.from_pydict({k: v if isinstance(v, pa.Array) else pa.array(v) for k, v in columns.items()})
 
     return df.mapInArrow(run, schema)

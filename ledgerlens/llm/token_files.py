@@ -8,6 +8,7 @@ stripes of a file in parallel.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 
@@ -17,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlens.llm.chunks import ChunkEncoder, id_lists, text_groups
+from ledgerlens.llm.chunks import ChunkEncoder, id_lists, text_groups, worker_memory
+from ledgerlens.llm.stored import stored
 from ledgerlens.llm.texts import map_batches
 
 END_ID = 0
@@ -45,12 +47,14 @@ def encode_documents(df: DataFrame, tokenizer: str, end_id: int = END_ID) -> Dat
     are ordinary text.
     """
     end = np.array([end_id], "<u4").tobytes()
+    known = worker_memory(df.sparkSession)
 
     def start():
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core already
         model = Tokenizer.from_str(tokenizer)
         model.encode_special_tokens = True
         encoder = ChunkEncoder(
-            lambda chunks: [x.ids for x in model.encode_batch_fast(chunks, add_special_tokens=False)], CHUNK)
+            lambda chunks: [x.ids for x in model.encode_batch_fast(chunks, add_special_tokens=False)], CHUNK, known.value)
 
         def work(batch: pa.RecordBatch) -> dict:
             encoded = [ids + end for texts in text_groups(batch.column("text")) for ids in encoder(texts)]
@@ -73,7 +77,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("doc_id long, ids array<int>").orc(path)
 
 
-def token_index(stored: DataFrame) -> DataFrame:
+def token_index(token_files: DataFrame) -> DataFrame:
     """Where each document's ids lie in the sequence of all ids, with their
     number and the CRC-32 of their little-endian 32-bit form.
 
@@ -92,8 +96,8 @@ def token_index(stored: DataFrame) -> DataFrame:
 
         return work
 
-    rows = map_batches(stored.select("doc_id", "ids", F.col("_metadata.file_path").alias("file")),
-                       "doc_id long, file string, n_tokens long, ids_crc32 long", start)
+    rows = stored(map_batches(token_files.select("doc_id", "ids", F.col("_metadata.file_path").alias("file")),
+                              "doc_id long, file string, n_tokens long, ids_crc32 long", start), "token-index")
     files = rows.groupBy("file").agg(F.min("doc_id").alias("from_id"), F.sum("n_tokens").alias("file_tokens"))
     before = Window.orderBy("from_id", "file").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("file_tokens").over(before), F.lit(0)).alias("offset"))
