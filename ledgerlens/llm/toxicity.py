@@ -89,7 +89,8 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, most: int = LEARNING
     """Learn from at most so many labelled documents that are not held out.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); rows with a null label
-    teach nothing.  One task learns from the bounded sample.
+    teach nothing.  One task learns from the bounded sample.  Without any labels
+    every text scores one half.
     """
     sample = learning_sample(labels.where("toxic IS NOT NULL").select("doc_id", "toxic"), most)
     rows = documents.select("doc_id", "text").join(sample, "doc_id")
@@ -112,6 +113,8 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, most: int = LEARNING
 
     row = rows.repartition(1).sortWithinPartitions("doc_id").mapInArrow(
         fit, "bias double, features array<long>, weights array<double>").first()
+    if row is None:
+        return ToxicityModel(0.0, np.zeros(0, np.int64), np.zeros(0))
     return ToxicityModel(row.bias, np.array(row.features, np.int64), np.array(row.weights))
 
 
