@@ -81,7 +81,7 @@ FROM customers c LEFT JOIN txn_posted t ON t.customer_id = c.customer_id GROUP B
 
 def customers_without_transactions(customers: DataFrame, tx: DataFrame) -> DataFrame:
     """Customers with no transaction at all."""
-    return (customers.join(tx.select("customer_id"), "customer_id", "left_anti")
+    return (customers.join(tx.select("customer_id").distinct(), "customer_id", "left_anti")
             .select("customer_id", "customer_name", "account_type", "branch_code"))
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.ordering import sequence_number
 from ledgerlens.operators.reports import INFLOW_TYPES
-from ledgerlens.schemas import MONEY_SUM
+from ledgerlens.schemas import MONEY, MONEY_SUM
 
 # The replay functions run in Python workers.  They are shipped with each task
 # by value, so executors need only NumPy and pandas, not this package.
@@ -140,10 +140,30 @@ def replay_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "status": status, "balance_cents": out_balance})
 
 
+def carry_openings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Copy opening balance and floor from each account's first row, which only
+    holds those, to its transactions; drop that row and accounts without one."""
+    account, opening, floor = None, 0, 0
+    for pdf in batches:
+        customers = pdf["customer_id"].to_numpy(dtype=object)
+        first = pdf["opening"].notna().to_numpy()
+        at = np.maximum.accumulate(np.where(first, np.arange(len(pdf)), -1))
+        here = (at >= 0) & (customers[at] == customers)
+        before = (at < 0) & (customers == account)
+        filled = pdf.assign(opening=np.where(here, pdf["opening"].to_numpy(float)[at], opening),
+                            floor=np.where(here, pdf["floor"].to_numpy(float)[at], floor))
+        if first.any():
+            last = int(np.flatnonzero(first)[-1])
+            account, opening, floor = customers[last], pdf["opening"].iloc[last], pdf["floor"].iloc[last]
+        yield filled[(here | before) & ~first]
+
+
 def ledger_replay(tx: DataFrame, customers: DataFrame, floors: dict[str, int] | None = None,
                   partitions: int | None = None, direction: str | None = None) -> DataFrame:
     """Replay each account's non-outlier rows from its opening balance.
 
+    Each account's opening row is sorted before its transactions and shuffled
+    with them once, so that no join can split an account between tasks.
     Rows are ordered by date, time (null first) and id.  Returns
     transaction_id, customer_id, status after replay and balance after the row.
     Rows of customers missing from ``customers`` are left out.  The sign of a
@@ -162,13 +182,13 @@ def ledger_replay(tx: DataFrame, customers: DataFrame, floors: dict[str, int] |
     rows = (tx.where(F.col("is_outlier") == 0)
             .select("transaction_id", "customer_id", "transaction_date", "transaction_time",
                     "status", ((F.col("amount") * 100).cast("long") * sign).alias("delta"))
-            .join(accounts, "customer_id"))
+            .unionByName(accounts, allowMissingColumns=True))
     n = partitions or int(tx.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (rows.repartition(n, "customer_id")
-               .sortWithinPartitions("customer_id", "transaction_date",
+               .sortWithinPartitions("customer_id", F.col("opening").isNull(), "transaction_date",
                                      F.col("transaction_time").asc_nulls_first(), "transaction_id")
                .select("transaction_id", "customer_id", "status", "delta", "opening", "floor"))
-    replayed = ordered.mapInPandas(replay_partition, REPLAY_SCHEMA)
+    replayed = ordered.mapInPandas(lambda batches: replay_partition(carry_openings(batches)), REPLAY_SCHEMA)
     return replayed.select(
         "transaction_id", "customer_id", "status",
         (F.col("balance_cents").cast("decimal(22,0)") / 100).cast(MONEY_SUM).alias("balance"))
@@ -267,3 +287,35 @@ SELECT customer_id, count(*) AS replayed_rows,
   max(CASE WHEN k = 1 THEN replayed - reported END) AS drift
 FROM o GROUP BY customer_id
 """
+
+
+def account_floor_breaches(core: DataFrame, customers: DataFrame,
+                           floors: dict[str, int] | None = None) -> DataFrame:
+    """Accounts whose reported balance was ever below their floor.
+
+    One row per account with its first breach (by booking time, then id), the
+    number of breaches and the lowest balance.  Balances above every floor are
+    left out before the join.  Null balances break no floor.
+    """
+    floors = ACCOUNT_FLOORS if floors is None else floors
+    floor = (_floor_cents(F.col("account_type"), floors, DEFAULT_FLOOR) / 100).cast(MONEY)
+    accounts = customers.select("customer_id", "account_type", floor.alias("floor"))
+    highest = max([DEFAULT_FLOOR, *floors.values()])
+    first = F.min(F.struct("booked_at", "transaction_id", "balance"))
+    return (core.where(F.col("balance") < highest).join(accounts, "customer_id")
+            .where("balance < floor").groupBy("customer_id", "account_type", "floor")
+            .agg(first.alias("_first"), F.count("*").alias("breaches"), F.min("balance").alias("lowest_balance"))
+            .select("customer_id", "account_type", "floor", F.col("_first.transaction_id").alias("first_transaction_id"),
+                    F.col("_first.booked_at").alias("first_booked_at"), F.col("_first.balance").alias("first_balance"),
+                    "breaches", "lowest_balance"))
+
+
+ACCOUNT_FLOOR_BREACHES_SQL = """
+WITH a AS (SELECT customer_id, account_type, CAST(CASE account_type WHEN 'Savings' THEN 500 WHEN 'Current' THEN -10000
+             ELSE 0 END AS DECIMAL(12,2)) AS floor FROM customers),
+b AS (SELECT * FROM core_ledger JOIN a USING (customer_id) WHERE balance < floor)
+SELECT customer_id, account_type, floor, arg_min(transaction_id, (booked_at, transaction_id)) AS first_transaction_id,
+  min(booked_at) AS first_booked_at, arg_min(balance, (booked_at, transaction_id)) AS first_balance,
+  count(*) AS breaches, min(balance) AS lowest_balance
+FROM b GROUP BY ALL
+"""

@@ -23,10 +23,10 @@ OUTLIER_THRESHOLD = 1_000_000
 
 #: Textual shapes of the four date layouts (D a digit, L an ASCII letter).
 DATE_SHAPES = {
-    "yyyy_mm_dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
-    "dd_mm_yyyy": r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$",
-    "mm_dd_yyyy": r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$",
-    "dd_mon_yyyy": r"^[0-9]{2}-[A-Za-z]{3}-[0-9]{4}$",
+    "yyyy_mm_dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
+    "dd_mm_yyyy": r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z",
+    "mm_dd_yyyy": r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z",
+    "dd_mon_yyyy": r"^[0-9]{2}-[A-Za-z]{3}-[0-9]{4}\z",
 }
 
 #: Columns checked for duplicates by the duplicate-row check.
@@ -124,10 +124,14 @@ def parsed_amount_value(c="amount") -> Column:
 
 
 def dq_outlier_amounts(raw: DataFrame, threshold=OUTLIER_THRESHOLD) -> DataFrame:
-    """Rows whose parsed amount is strictly above ``threshold``."""
-    return (raw.select("transaction_id", "customer_id", "category", "amount",
-                       parsed_amount_value().alias("parsed_amount"))
-            .where(F.col("parsed_amount") > F.lit(threshold)))
+    """Rows whose amount is strictly above ``threshold``, as written.
+
+    ``parsed_amount`` is null where the amount is too large for the money type.
+    """
+    written = parse_decimal(strip_amount_text("amount"), "decimal(38,6)")
+    return (raw.where(written > F.lit(threshold))
+            .select("transaction_id", "customer_id", "category", "amount",
+                    parsed_amount_value().alias("parsed_amount")))
 
 
 DQ_OUTLIER_AMOUNTS_SQL = """

@@ -66,9 +66,16 @@ def ratio(num: Column, den: Column) -> Column:
 
 
 def pct_half_up(num: Column, den: Column, scale: int = 2, factor: int = 100) -> Column:
-    """factor * num / den in exact decimal arithmetic, rounded half up."""
-    value = F.try_divide(num.cast("decimal(38,10)") * F.lit(factor), den.cast("decimal(38,10)"))
-    return F.round(value, scale).cast(f"decimal(10,{scale})")
+    """factor * num / den, rounded half up (away from 0) once, in whole numbers.
+
+    ``num`` and ``den`` have two decimals at most.  Null when ``den`` is 0 or the
+    result has more than 10 digits.
+    """
+    n, d = ((c.cast("decimal(26,2)") * 100).cast("decimal(26,0)") for c in (num, den))
+    twice = F.abs(d) * 2
+    steps = F.call_function("div", F.abs(n) * F.lit(2 * factor * 10**scale) + F.abs(d), F.nullif(twice, F.lit(0)))
+    sign = F.when((n < 0) != (d < 0), -1).otherwise(1)
+    return (steps.cast("decimal(20,0)") * sign / 10**scale).try_cast(f"decimal(10,{scale})")
 
 
 # --------------------------------------------------------------- reports

@@ -4,7 +4,7 @@ These operators create realistic defects (fat-finger outliers, exact
 copies, spelling variants, mixed date layouts, formatted amounts, sign
 errors) so the quality checks and the cleaner can be exercised on tables
 of any size.  Every choice is a pure function of the row's key through
-``draw(k, salt)``, so results do not depend on partitioning and can be
+a hash of it, so results do not depend on partitioning and can be
 reproduced by any engine.  All of them are narrow projections except the
 outlier injection, which needs a top-k and one global maximum.
 """
@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions import labels as L
 from ledgerlens.functions.draws import draw, key_number
 from ledgerlens.schemas import EXPORT_COLUMNS, MONEY
 
@@ -68,120 +69,101 @@ def inject_duplicates(raw: DataFrame, first_rate: int = 25, second_rate: int = 1
 
 # ------------------------------------------------------------ corruption
 
-#: Spelling variants written for each account type.
-ACCOUNT_VARIANTS = {
-    "Savings": ["Savings", "SAV", "saving", "savings", "Sav"],
-    "Current": ["Current", "CUR", "curr", "current"],
-    "Credit Card": ["Credit Card", "CC", "credit", "CreditCard", "credit card"],
+#: Share of rows, in thousandths, that get each defect.  Defects of one column
+#: exclude each other, in this order.
+DEFECT_RATES = {
+    "misspelt": 60,         # a spelling that cleaning knows, in any label column
+    "blank_label": 15,      # an empty category or payment mode
+    "shouted": 50,          # all capitals
+    "padded": 40,           # a tab before and a no-break space after the text
+    "other_date": 300,      # a date layout other than year-month-day
+    "impossible_date": 2,   # the 31st of February
+    "grouped_amount": 50,   # rupee sign and thousands commas
+    "blank_amount": 20,
+    "unreadable_amount": 2,
+    "flipped_balance": 200,  # the sign of a credit card's balance
 }
-#: Typos written for some categories and cities.
-CATEGORY_TYPOS = {
-    "Groceries": ["grocery", "Grocries", "groceires"], "Dining": ["Diningg"],
-    "Shopping": ["Shooping"], "Utilities": ["Utilitiies"], "Entertainment": ["Entertainmnt"],
-    "Travel": ["Travl"], "Healthcare": ["Healtcare"], "Loan Payment": ["LoanPay"],
-    "Personal Transfer": ["Transfer"], "Cash Withdrawal": ["Withdrawal"], "Cash Deposit": ["Deposit"],
+OTHER_DATE_LAYOUTS = ["dd/MM/yyyy", "MM-dd-yyyy", "dd-MMM-yyyy"]
+
+#: What cleaning maps to canonical labels, and so what can be misspelt.
+KNOWN_ALIASES = {
+    "account_type": L.ACCOUNT_TYPE_ALIASES,
+    "category": L.CATEGORY_ALIASES,
+    "city": L.CITY_ALIASES,
+    "payment_mode": L.PAYMENT_MODE_ALIASES,
 }
-CITY_TYPOS = {
-    "Bengaluru": ["Bangalore", "Bengluru"], "Hyderabad": ["Hydrabad"], "Chennai": ["Chenai"],
-    "Jaipur": ["Jaipr"], "Kochi": ["Cochin"],
-}
-NETBANKING_VARIANTS = ["netbanking", "Internet Banking", "NetBanking"]
-
-
-def _variant(value: Column, table: dict[str, list[str]], u: Column) -> Column:
+LABEL_COLUMNS = ["customer_name", "account_type", "transaction_type", "category", "city", "payment_mode", "status"]
+CAN_BE_BLANK = ["category", "payment_mode"]
+
+
+def _defects(column: str, clean: Column, options: list[tuple[int, Column]]) -> Column:
+    """Give each row at most one of ``options`` (thousandths of rows, text) by a
+    draw for the column; a null text leaves the value as it is."""
+    drawn = F.pmod(F.xxhash64("transaction_id", F.lit(column)), F.lit(1000))
+    out, upto = F.lit(None).cast("string"), 0
+    for rate, text in options:
+        out = F.coalesce(out, F.when((drawn >= upto) & (drawn < upto + rate), text))
+        upto += rate
+    return F.coalesce(out, clean)
+
+
+def _misspelt(column: str) -> Column:
+    """One of the known aliases of the row's label, or null."""
+    by_label: dict[str, list[str]] = {}
+    for alias, label in KNOWN_ALIASES.get(column, {}).items():
+        by_label.setdefault(label, []).append(alias)
     out = F.lit(None).cast("string")
-    for label, variants in table.items():
-        out = F.when(value == label, _pick(variants, u)).otherwise(out)
+    for label, aliases in by_label.items():
+        out = F.when(F.col(column) == label, _pick(aliases, F.pmod(F.xxhash64("transaction_id"), F.lit(1000)))).otherwise(out)
     return out
 
 
-def _noise(value: Column, u: Column) -> Column:
-    """Case and padding noise: about 15% lower, 15% upper, 8% padded, 4% trailing spaces."""
-    return (F.when(u < 150, F.lower(value))
-            .when(u < 300, F.upper(value))
-            .when(u < 380, F.concat(F.lit(" "), value, F.lit(" ")))
-            .when(u < 420, F.concat(value, F.lit("  ")))
-            .otherwise(value))
-
-
-def _label_columns(k: Column) -> dict[str, Column]:
-    cat = F.col("category")
-    city = F.col("city")
-    mode = F.col("payment_mode")
-    name = F.col("customer_name")
-    u_name = draw(k, 24)
-    category = (F.when(draw(k, 18) < 30, F.lit(""))
-                .when((draw(k, 19) < 40) & _variant(cat, CATEGORY_TYPOS, draw(k, 20)).isNotNull(),
-                      _variant(cat, CATEGORY_TYPOS, draw(k, 20)))
-                .when(draw(k, 21) < 250, _noise(cat, draw(k, 22)))
-                .otherwise(cat))
-    city_out = (F.when((draw(k, 23) < 50) & _variant(city, CITY_TYPOS, draw(k, 25)).isNotNull(),
-                       _variant(city, CITY_TYPOS, draw(k, 25)))
-                .otherwise(_noise(city, draw(k, 26))))
-    mode_out = (F.when(draw(k, 27) < 20, F.lit(""))
-                .when((mode == "Net Banking") & (draw(k, 28) < 200), _pick(NETBANKING_VARIANTS, draw(k, 29)))
-                .otherwise(_noise(mode, draw(k, 30))))
-    name_out = (F.when(u_name < 15, F.lower(name))
-                .when(u_name < 30, F.upper(name))
-                .when(u_name < 45, F.concat(F.lit("  "), name, F.lit(" ")))
-                .when(u_name < 60, F.regexp_replace(name, " ", "  "))
-                .otherwise(name))
+def _dirty_label(column: str, rates: dict[str, int]) -> Column:
+    text = F.col(column)
+    blank = rates["blank_label"] if column in CAN_BE_BLANK else 0
+    return _defects(column, text, [
+        (rates["misspelt"], _misspelt(column)), (blank, F.lit("")), (rates["shouted"], F.upper(text)),
+        (rates["padded"], F.concat(F.lit("\t"), text, F.lit("\u00a0")))])
+
+
+def _dirty_values(rates: dict[str, int]) -> dict[str, Column]:
+    day, amount, balance = F.col("transaction_date"), F.col("amount"), F.col("balance_after_transaction")
+    layouts = [(rates["other_date"] // len(OTHER_DATE_LAYOUTS), F.date_format(day, layout)) for layout in OTHER_DATE_LAYOUTS]
     return {
-        "customer_name": name_out,
-        "account_type": F.coalesce(_variant(F.col("account_type"), ACCOUNT_VARIANTS, draw(k, 16)),
-                                   F.col("account_type")),
-        "transaction_type": _noise(F.col("transaction_type"), draw(k, 17)),
-        "category": category,
-        "city": city_out,
-        "payment_mode": mode_out,
-        "status": _noise(F.col("status"), draw(k, 31)),
+        "transaction_date": _defects("transaction_date", day.cast("string"), [
+            *layouts, (rates["impossible_date"], F.concat(F.lit("31/02/"), F.year(day).cast("string")))]),
+        "amount": _defects("amount", amount.cast("string"), [
+            (rates["grouped_amount"], F.concat(F.lit("₹"), F.format_number(amount, 2))),
+            (rates["blank_amount"], F.lit("")), (rates["unreadable_amount"], F.lit("n/a"))]),
+        "balance_after_transaction": _defects("balance_after_transaction", balance.cast("string"), [
+            (rates["flipped_balance"], F.when(F.col("account_type") == "Credit Card", (-balance).cast("string")))]),
     }
 
 
-def _value_columns(k: Column) -> dict[str, Column]:
-    d = F.col("transaction_date")
-    a = F.col("amount")
-    u_date = draw(k, 32)
-    u_amount = draw(k, 33)
-    date_text = (F.when(u_date < 590, F.date_format(d, "yyyy-MM-dd"))
-                 .when(u_date < 890, F.date_format(d, "dd/MM/yyyy"))
-                 .when(u_date < 950, F.date_format(d, "MM-dd-yyyy"))
-                 .otherwise(F.date_format(d, "dd-MMM-yyyy")))
-    plain = a.cast("string")
-    amount_text = (F.when(u_amount < 35, F.lit(""))
-                   .when(u_amount < 60, F.concat(F.lit("₹"), F.format_number(a, 2)))
-                   .when(u_amount < 90, F.format_number(a, 2))
-                   .otherwise(plain))
-    b = F.col("balance_after_transaction")
-    card = F.col("account_type") == "Credit Card"
-    balance_text = F.when(card & (draw(k, 34) < 250) & (b != 0), (-b).cast("string")).otherwise(b.cast("string"))
-    return {"transaction_date": date_text, "amount": amount_text,
-            "balance_after_transaction": balance_text}
-
-
-def _as_export(tx: DataFrame, labels: bool, values: bool) -> DataFrame:
-    keyed = tx.withColumn("_k", key_number("transaction_id"))
-    k = F.col("_k")
-    cols = {c: F.col(c).cast("string") for c in EXPORT_COLUMNS}
+def _as_export(tx: DataFrame, rates: dict[str, int] | None, labels: bool, values: bool) -> DataFrame:
+    unknown = set(rates or {}) - set(DEFECT_RATES)
+    if unknown:
+        raise ValueError(f"no such defects: {sorted(unknown)}")
+    rates = DEFECT_RATES | (rates or {})
+    columns = {c: F.col(c).cast("string") for c in EXPORT_COLUMNS}
     if values:
-        cols.update(_value_columns(k))
+        columns |= _dirty_values(rates)
     if labels:
-        cols.update(_label_columns(k))
-    return keyed.select(*[cols[c].alias(c) for c in EXPORT_COLUMNS])
+        columns |= {c: _dirty_label(c, rates) for c in LABEL_COLUMNS}
+    return tx.select(*(columns[c].alias(c) for c in EXPORT_COLUMNS))
 
 
-def corrupt_labels(tx: DataFrame) -> DataFrame:
-    """Render typed transactions as export text with dirty labels: account-type
-    variants, category and city typos, case and padding noise, blanks."""
-    return _as_export(tx, labels=True, values=False)
+def corrupt_labels(tx: DataFrame, rates: dict[str, int] | None = None) -> DataFrame:
+    """Typed transactions as export text with dirty labels; ``rates`` replaces
+    entries of DEFECT_RATES."""
+    return _as_export(tx, rates, labels=True, values=False)
 
 
-def corrupt_values(tx: DataFrame) -> DataFrame:
-    """Render typed transactions as export text with mixed date layouts,
-    formatted or blank amounts and flipped credit-card balance signs."""
-    return _as_export(tx, labels=False, values=True)
+def corrupt_values(tx: DataFrame, rates: dict[str, int] | None = None) -> DataFrame:
+    """Typed transactions as export text with dirty dates, amounts and balances."""
+    return _as_export(tx, rates, labels=False, values=True)
 
 
-def corrupt_transactions(tx: DataFrame) -> DataFrame:
-    """Both kinds of corruption at once: a full raw-like export."""
-    return _as_export(tx, labels=True, values=True)
+def corrupt_transactions(tx: DataFrame, rates: dict[str, int] | None = None) -> DataFrame:
+    """Both at once: a full raw-like export."""
+    return _as_export(tx, rates, labels=True, values=True)

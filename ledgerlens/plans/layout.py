@@ -21,11 +21,8 @@ def write_by_month(rows: DataFrame, path: str, mode: str = "overwrite",
 
     With ``only_given_months`` the overwrite replaces only the months present
     in ``rows`` (dynamic partition overwrite); otherwise ``mode`` applies to
-    the whole table.
+    the whole table, whatever the session's own overwrite mode is.
     """
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    writer = (rows.repartitionByRange(n, *LAYOUT_KEY).sortWithinPartitions(*LAYOUT_KEY)
-              .write.mode(mode))
-    if only_given_months:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("month").parquet(path)
+    (rows.repartitionByRange(*LAYOUT_KEY).sortWithinPartitions(*LAYOUT_KEY)
+     .write.mode(mode).option("partitionOverwriteMode", "dynamic" if only_given_months else "static")
+     .partitionBy("month").parquet(path))

@@ -32,13 +32,17 @@ def _monthly(tx: DataFrame) -> DataFrame:
 def publish_tables(tx: DataFrame, path: str, months: list[str] | None = None) -> DataFrame:
     """Store ``tx`` partitioned by month below ``path`` and return it read back.
 
-    With ``months`` only those month partitions are rewritten; others stay.
-    A null is_outlier is stored as 0.
+    With ``months`` only those month partitions are rewritten, to nothing where
+    ``tx`` has no rows of a month; others stay.  A null is_outlier is stored as 0.
     """
     rows = _monthly(tx)
     if months is not None:
         rows = rows.where(F.col("month").isin(months))
     write_by_month(rows, path, only_given_months=months is not None)
+    if months is not None:
+        filled = {row.month for row in rows.select("month").distinct().collect()}
+        for month in set(months) - filled:
+            rows.limit(0).drop("month").write.mode("overwrite").parquet(f"{path}/month={month}")
     return read_published(tx.sparkSession, path)
 
 
@@ -59,13 +63,12 @@ def stage_raw_files(raw: DataFrame, path: str) -> DataFrame:
     """Stage raw export rows as text partitioned by source_file.
 
     Partitions of files present in ``raw`` are replaced, so a file loaded twice
-    is staged once.  Rows are range-partitioned on (source_file, received_at)
-    first, so each task writes few files and a very large landing file is
+    is staged once.  Rows are range-partitioned on (source_file, received_at,
+    transaction_id) first, so each task writes few files and a very large landing file is
     still split over several tasks.
     """
-    n = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (raw.select([F.col(f.name) for f in RAW_LANDED.fields])
-     .repartitionByRange(n, "source_file", "received_at")
+     .repartitionByRange("source_file", "received_at", "transaction_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("source_file").parquet(path))
     return raw.sparkSession.read.schema(RAW_LANDED).parquet(path)

@@ -22,7 +22,7 @@ def profile_raw_export(raw: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = raw.sparkSession
     quality.dq_duplicate_rows(raw).write.mode("overwrite").parquet(f"{out_dir}/duplicate_rows")
-    (quality.flagged_amount_rows(raw).write.mode("overwrite").partitionBy("check")
+    (quality.flagged_amount_rows(raw).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("check")
      .parquet(f"{out_dir}/flagged_rows"))
     groups = spark.read.parquet(f"{out_dir}/duplicate_rows")
     quality.profile_counts(raw, duplicate_groups=groups).write.mode("overwrite").parquet(

@@ -2,8 +2,7 @@
 
 ``insert_ignore`` appends only keys the target lacks, so existing rows always
 win and loading the same batch twice adds nothing.  The row kept for a key is
-chosen with an aggregate (the smallest ordering struct per key, computed with
-partial aggregation), not with a sort of the whole batch.
+the one with the smallest ordering struct.
 """
 
 from __future__ import annotations
@@ -52,18 +51,17 @@ def insert_ignore(target_path: str, batch: DataFrame, key: str = "transaction_id
 
 
 def sql_rules_candidates(raw: DataFrame) -> DataFrame:
-    """SQL-rules rows of every raw row with a non-blank id, with ``_order`` =
+    """SQL-rules rows of every raw row, with ``_order`` =
     (received_at, source_file, the 13 raw texts) for choosing the earliest.
     Medians are taken over all raw rows, blank ids included."""
     ordered = raw.withColumn("_order", F.struct("received_at", "source_file", *EXPORT_COLUMNS))
-    cleaned = clean_transactions_sql(ordered, keep=("_order",))
-    return cleaned.where(F.col("transaction_id").isNotNull() & (F.col("transaction_id") != ""))
+    return clean_transactions_sql(ordered, keep=("_order",))
 
 
 def load_raw_batch(raw: DataFrame, warehouse_path: str) -> dict[str, int]:
     """Append one raw export to the warehouse by the SQL rules.
 
-    Rows whose date does not parse are rejected.  Each remaining id takes the
+    Rows whose date does not parse are rejected, and rows without an id left out.  Each remaining id takes the
     row of its earliest-received raw row; ids already in the warehouse are
     ignored.  The cleaned rows are checkpointed once and then counted, reduced
     and appended from the checkpoint.  Returns the counts inserted, ignored
@@ -71,9 +69,10 @@ def load_raw_batch(raw: DataFrame, warehouse_path: str) -> dict[str, int]:
     """
     shared_dir(raw.sparkSession)
     cleaned = sql_rules_candidates(raw).checkpoint(eager=True)
+    loadable = F.col("transaction_date").isNotNull() & (F.col("transaction_id") != "")
     counts = cleaned.agg(F.count_if(F.col("transaction_date").isNull()).alias("rejected"),
-                         F.count_if(F.col("transaction_date").isNotNull()).alias("valid")).first()
-    candidates = cleaned.where(F.col("transaction_date").isNotNull())
+                         F.count_if(loadable).alias("valid")).first()
+    candidates = cleaned.where(loadable)
     best = first_per_key(candidates, "transaction_id", "_order")
     inserted = insert_ignore(warehouse_path, best)
     return {"inserted": inserted, "ignored": counts["valid"] - inserted,

@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import analyses, cleaning, customers, quality, reports, sketches
 from ledgerlens.operators import ledger, synthetic, views, windows
-from ledgerlens.schemas import EXPORT_COLUMNS
 from ledgerlens.plans import clean_export, publish, reporting, warehouse
 from ledgerlens.session import run_dir
-from ledgerlens.sources.tables import read_table, spread
+from ledgerlens.sources.tables import read_table
 from ledgerlens.streaming import jobs
 
 
@@ -26,12 +25,6 @@ def _posted(spark, data_dir):
 
 
 def _raw(spark, data_dir):
-    """The raw export, spread over the cluster for per-row parsing."""
-    return spread(read_table(spark, data_dir, "txn_raw"), EXPORT_COLUMNS)
-
-
-def _raw_as_read(spark, data_dir):
-    """The raw export as read, for checks whose per-row work is light."""
     return read_table(spark, data_dir, "txn_raw")
 
 
@@ -98,7 +91,7 @@ def q_flag_outliers(spark, data_dir):
 
 
 def q_split_column(spark, data_dir):
-    return cleaning.split_column(_raw_as_read(spark, data_dir))
+    return cleaning.split_column(_raw(spark, data_dir))
 
 
 def q_clean_transactions_sql(spark, data_dir):
@@ -112,33 +105,33 @@ def q_clean_stats(spark, data_dir):
 # ------------------------------------------------------------- quality
 
 def q_dq_missing_values(spark, data_dir):
-    return quality.dq_missing_values(_raw_as_read(spark, data_dir))
+    return quality.dq_missing_values(_raw(spark, data_dir))
 
 
 def q_dq_duplicate_rows(spark, data_dir):
-    return quality.dq_duplicate_rows(_raw_as_read(spark, data_dir))
+    return quality.dq_duplicate_rows(_raw(spark, data_dir))
 
 
 def q_dq_date_formats(spark, data_dir):
-    return quality.dq_date_formats(_raw_as_read(spark, data_dir))
+    return quality.dq_date_formats(_raw(spark, data_dir))
 
 
 def q_dq_text_amounts(spark, data_dir):
-    return quality.dq_text_amounts(_raw_as_read(spark, data_dir))
+    return quality.dq_text_amounts(_raw(spark, data_dir))
 
 
 def q_dq_outlier_amounts(spark, data_dir):
-    return quality.dq_outlier_amounts(_raw_as_read(spark, data_dir))
+    return quality.dq_outlier_amounts(_raw(spark, data_dir))
 
 
 def q_dq_primary_keys(spark, data_dir):
     cust, br = _dims(spark, data_dir)
-    return quality.dq_primary_keys(br, cust, _posted(spark, data_dir), _raw_as_read(spark, data_dir))
+    return quality.dq_primary_keys(br, cust, _posted(spark, data_dir), _raw(spark, data_dir))
 
 
 def q_dq_foreign_keys(spark, data_dir):
     cust, br = _dims(spark, data_dir)
-    return quality.dq_foreign_keys(br, cust, _posted(spark, data_dir), _raw_as_read(spark, data_dir))
+    return quality.dq_foreign_keys(br, cust, _posted(spark, data_dir), _raw(spark, data_dir))
 
 
 def q_dq_column_constraints(spark, data_dir):
@@ -262,7 +255,7 @@ def q_correction_history(spark, data_dir):
 
 def q_lookup_customer(spark, data_dir):
     cust, _ = _dims(spark, data_dir)
-    return customers.lookup_customer(_raw_as_read(spark, data_dir), cust)
+    return customers.lookup_customer(_raw(spark, data_dir), cust)
 
 
 #: Dashboard slicers used by the sliced transaction listing.
@@ -359,7 +352,7 @@ def q_inject_outliers(spark, data_dir):
 
 
 def q_inject_duplicates(spark, data_dir):
-    return synthetic.inject_duplicates(_raw_as_read(spark, data_dir))
+    return synthetic.inject_duplicates(_raw(spark, data_dir))
 
 
 def q_corrupt_labels(spark, data_dir):
@@ -417,27 +410,30 @@ def q_publish_tables(spark, data_dir):
 
 
 def q_ingest_raw_files(spark, data_dir):
-    return publish.ingest_raw_files(_raw_as_read(spark, data_dir),
+    return publish.ingest_raw_files(_raw(spark, data_dir),
                                     run_dir(spark, "ingest_raw_files") + "/staging")
 
 
 # ------------------------------------------------------------- streaming
-# The raw table's folder stands for the landing folder; only the raw
-# export file is picked up.
+# The raw table stands for the landing folder: one file, or a folder of part files.
 
-RAW_FILE_GLOB = "txn_raw.parquet"
+def _landing_files(data_dir: str) -> str:
+    """A pattern for ``txn_raw.parquet``; streams read a single file only by pattern."""
+    return f"{data_dir}/txn_raw.parque[t]"
 
 
 def q_stream_raw_landing(spark, data_dir):
-    return jobs.stream_raw_landing(spark, data_dir, run_dir(spark, "stream_raw_landing"),
-                                   RAW_FILE_GLOB)
+    return jobs.stream_raw_landing(spark, _landing_files(data_dir), run_dir(spark, "stream_raw_landing"))
 
 
 def q_stream_latest_by_id(spark, data_dir):
-    return jobs.stream_latest_by_id(spark, data_dir, run_dir(spark, "stream_latest_by_id"),
-                                    RAW_FILE_GLOB)
+    return jobs.stream_latest_by_id(spark, _landing_files(data_dir), run_dir(spark, "stream_latest_by_id"))
 
 
 def q_stream_spend_by_month(spark, data_dir):
-    return jobs.stream_spend_by_month(spark, data_dir, run_dir(spark, "stream_spend_by_month"),
-                                      RAW_FILE_GLOB)
+    return jobs.stream_spend_by_month(spark, _landing_files(data_dir), run_dir(spark, "stream_spend_by_month"))
+
+
+def q_account_floor_breaches(spark, data_dir):
+    core = spark.read.parquet(f"{data_dir}/core_ledger.parquet")
+    return ledger.account_floor_breaches(core, read_table(spark, data_dir, "customers"))

@@ -23,22 +23,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, n) for n in names]
-
-
-def spread(df: DataFrame, by: list[str] | None = None,
-           min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` partitions (default: the
-    cluster's parallelism) when the input has fewer.
-
-    Export files often arrive as a few large files that cannot be split (one
-    row group each); the per-row parsing of the cleaning jobs would then run
-    in a handful of tasks.  Rows are hash-partitioned on ``by`` (all columns
-    when omitted), which is deterministic, so a retried task sees the same
-    rows, and which an aggregation on those columns reuses without a second
-    shuffle.  Large inputs already have enough partitions and are returned
-    unchanged, so no shuffle is added there.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, *(by or df.columns))
-    return df

@@ -14,7 +14,7 @@ import pytest
 
 from ledgerlens.session import build_session
 
-TABLES = ["branches", "customers", "txn_posted", "txn_raw"]
+TABLES = ["branches", "customers", "txn_posted", "txn_raw", "core_ledger"]
 
 
 def data_root() -> str:

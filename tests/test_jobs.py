@@ -207,3 +207,23 @@ def test_split_fixed_widths(spark):
                                "transaction_id string, transaction_date string")
     got = {r[0]: tuple(r[2:]) for r in split_column(df, widths=[4, 2, 2]).collect()}
     assert got == {"T1": ("2024", "01", "05"), "T2": ("2024", None, None), "T3": (None, None, None)}
+
+
+def test_rewriting_a_month_to_nothing_empties_it(spark, posted, tmp_path):
+    path = str(tmp_path / "monthly")
+    before = publish.publish_tables(posted, path).groupBy("month").count().orderBy("month").collect()
+    month = before[0]["month"]
+    later = posted.where(F.date_format("transaction_date", "yyyy-MM") != month)
+    after = publish.publish_tables(later, path, [month, before[1]["month"]]).groupBy("month").count().orderBy("month").collect()
+    assert after == before[1:]
+
+
+def test_full_overwrite_ignores_the_session_mode(spark, posted, tmp_path):
+    path = str(tmp_path / "monthly")
+    publish.publish_tables(posted, path).count()
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        kept = posted.where("transaction_date >= '2024-01-01'")
+        assert publish.publish_tables(kept, path).count() == kept.count()
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")

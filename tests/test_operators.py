@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.draws import draw_py
-from ledgerlens.operators import analyses, cleaning, ledger, sketches, synthetic
+from ledgerlens.operators import analyses, cleaning, ledger, reports, sketches, synthetic
 from ledgerlens.sources.tables import read_table
 from tests import brute as B
 from tests.conftest import normalise, scale_dir
@@ -95,26 +95,66 @@ def test_inject_outliers_brute_force(spark):
         assert row["payment_mode"] == ("Card" if draw_py(k, 13) < 500 else "Net Banking")
 
 
-def test_corruption_round_trip(spark):
-    folder = scale_dir("sf0.01")
-    tx = read_table(spark, folder, "txn_posted")
-    dirty = synthetic.corrupt_transactions(tx).withColumns(
-        {"source_file": F.lit("made_up.csv"), "received_at": F.lit(None).cast("timestamp_ntz")})
-    clean = cleaning.clean_transactions(dirty).where("quarantine_reason IS NULL")
-    pairs = clean.alias("c").join(tx.alias("t"), "transaction_id")
-    same = ["customer_id", "account_type", "transaction_date", "transaction_type", "city"]
-    for c in same:
+def _landed(dirty):
+    """Made-up landing columns for a corrupted export."""
+    return dirty.withColumns({"source_file": F.lit("made_up.csv"), "received_at": F.lit(None).cast("timestamp_ntz")})
+
+
+def test_corruption_is_repaired_or_quarantined(spark):
+    tx = read_table(spark, scale_dir("sf0.01"), "txn_posted")
+    dirty = synthetic.corrupt_transactions(tx, {"impossible_date": 20, "unreadable_amount": 20})
+    cleaned = cleaning.clean_transactions(_landed(dirty))
+    beyond_repair = dirty.where("transaction_date LIKE '31/02/%' OR amount = 'n/a'").count()
+    assert beyond_repair > 0
+    assert cleaned.where("quarantine_reason IS NOT NULL").count() == beyond_repair
+    pairs = cleaned.where("quarantine_reason IS NULL").alias("c").join(tx.alias("t"), "transaction_id")
+    assert pairs.count() == tx.count() - beyond_repair
+    for c in ["customer_id", "account_type", "transaction_date", "transaction_type", "city"]:
         assert pairs.where(~F.col(f"c.{c}").eqNullSafe(F.col(f"t.{c}"))).count() == 0, c
-    canonical = cleaning.category_label(F.col("t.category"))
-    assert pairs.where((F.col("c.category") != canonical)
-                       & (F.col("c.category") != "Uncategorized")).count() == 0
-    assert pairs.where(F.col("c.status") != cleaning.status_label(F.col("t.status"))).count() == 0
+    category = cleaning.category_label(F.col("t.category"))
+    assert pairs.where((F.col("c.category") != category) & (F.col("c.category") != "Uncategorized")).count() == 0
     assert pairs.where(~F.col("c.amount_imputed") & (F.col("c.amount") != F.col("t.amount"))).count() == 0
-    original = F.col("t.balance_after_transaction")
-    expected = F.when(F.col("t.account_type") == "Credit Card", F.abs(original)).otherwise(original)
-    assert pairs.where(F.col("c.balance_after_transaction") != expected).count() == 0
-    assert dirty.where("amount LIKE '₹%'").count() > 0 and dirty.where("account_type = 'CC'").count() > 0
-    assert clean.count() == tx.count()
+    for defect in ["amount LIKE '₹%'", "amount = ''", "category = ''", "city LIKE '\t%'", "account_type = 'cc'",
+                   "transaction_date RLIKE '[A-Z]'"]:
+        assert dirty.where(defect).count() > 0, defect
+
+
+def test_corruption_at_rate_zero_changes_nothing(spark):
+    tx = read_table(spark, scale_dir("sf0.001"), "txn_posted")
+    dirty = synthetic.corrupt_transactions(tx, dict.fromkeys(synthetic.DEFECT_RATES, 0))
+    assert dirty.exceptAll(tx.select(*(F.col(c).cast("string") for c in dirty.columns))).count() == 0
+    with pytest.raises(ValueError):
+        synthetic.corrupt_labels(tx, {"no such defect": 1})
+
+
+def test_percentages_round_once_and_never_stop_the_query(spark):
+    rows = spark.createDataFrame([(5001, 10001), (1, 3), (-1, 3), (-5, 1000), (1, 0), (2 * 10**12, 1)], "n long, d long")
+    got = [r[0] for r in rows.select(reports.pct_half_up(F.col("n"), F.col("d"))).collect()]
+    assert got == [Decimal(x) if x else None for x in ("50.00", "33.33", "-33.33", "-0.50", None, None)]
+
+
+def test_replay_of_a_hot_account_survives_skew_splitting(spark):
+    """Made-up account with most rows; small thresholds make Spark split any join on it."""
+    customers = spark.createDataFrame([("C1", "Savings", 1000), ("C2", "Savings", 1000)],
+                                      "customer_id string, account_type string, opening_balance int")
+    n = 20000
+    tx = spark.range(n + 20).select(
+        F.format_string("T%09d", "id").alias("transaction_id"), F.when(F.col("id") < n, "C1").when(F.col("id") < n + 10, "C2").otherwise("C9").alias("customer_id"),
+        F.expr("date'2024-01-01' + cast(id div 100 as int)").alias("transaction_date"), F.lit("12:00:00").alias("transaction_time"),
+        F.when(F.col("id") % 2 == 0, "Debit").otherwise("Credit").alias("transaction_type"), F.lit("Success").alias("status"),
+        F.lit(1).cast("decimal(12,2)").alias("amount"), F.lit(0).alias("is_outlier"))
+    small = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k, None) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        got = ledger.ledger_replay(tx, customers).groupBy("customer_id").agg(
+            F.count("*"), F.min("balance"), F.max("balance")).orderBy("customer_id").collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert [tuple(r) for r in got] == [("C1", n, 999, 1000), ("C2", 10, 999, 1000)]
 
 
 def test_approx_medians_within_rank_bound(spark):
@@ -213,9 +253,8 @@ def test_injected_copies_are_removed_by_exact_dedup(spark):
 
 def test_injected_outliers_are_flagged_after_cleaning(spark):
     tx = read_table(spark, scale_dir("sf0.01"), "txn_posted")
-    dirty = synthetic.corrupt_transactions(synthetic.inject_outliers(tx)).withColumns(
-        {"source_file": F.lit("made_up.csv"), "received_at": F.lit(None).cast("timestamp_ntz")})
-    clean = cleaning.clean_transactions(dirty).where("quarantine_reason IS NULL")
+    dirty = synthetic.corrupt_transactions(synthetic.inject_outliers(tx), {"impossible_date": 0})
+    clean = cleaning.clean_transactions(_landed(dirty)).where("quarantine_reason IS NULL")
     readable = dirty.where(F.translate("amount", "₹,", "").try_cast("double") > 1_000_000).count()
     assert clean.where("is_outlier = 1").count() == readable
     assert readable >= 20 * 0.8

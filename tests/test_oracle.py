@@ -58,6 +58,7 @@ CASES = {
     "load_row_counts": (Q.q_load_row_counts, quality.LOAD_ROW_COUNTS_SQL),
     "assign_transaction_ids": (Q.q_assign_transaction_ids, ledger.ASSIGN_TRANSACTION_IDS_SQL),
     "ledger_replay": (Q.q_ledger_replay, ledger.LEDGER_REPLAY_SQL),
+    "account_floor_breaches": (Q.q_account_floor_breaches, ledger.ACCOUNT_FLOOR_BREACHES_SQL),
     "ledger_balance_drift": (Q.q_ledger_balance_drift, ledger.LEDGER_BALANCE_DRIFT_SQL),
 }
 
