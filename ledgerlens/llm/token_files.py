@@ -24,14 +24,14 @@ from ledgerlens.llm.texts import map_batches
 
 END_ID = 0
 
-#: A run of letters that no digit follows, or else all up to the next white
+#: A run of Latin letters that no digit follows, or else all up to the next white
 #: space.  Byte-level vocabularies never join characters across these ends.
 #: White space is meant in the Unicode sense, so without U+001C to U+001F.
 CHUNK = re.compile(
-    r" ?[^\W\d_]+(?!\w)|[^\S\x1c-\x1f]*[^ \t\n\r]*[\S\x1c-\x1f]|[^\S\x1c-\x1f]+")
+    r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+(?!\w)|[^\S\x1c-\x1f]*[^ \t\n\r]*[\S\x1c-\x1f]|[^\S\x1c-\x1f]+")
 
 ORC_OPTIONS = {
-    "compression": "zstd",
+    "compression": "lz4",
     "orc.stripe.size": str(64 << 20),
     "orc.row.index.stride": "1000",
     "orc.bloom.filter.columns": "doc_id",
