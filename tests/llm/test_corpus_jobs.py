@@ -237,7 +237,7 @@ def test_pipeline_stages(spark, docs):
     for _, stage in corpus_pipeline.STAGES[:3]:
         left = stage(spark, left, "")
         assert left.columns == docs.columns
-    assert {r.doc_id for r in left.collect()} >= {7, 8, 14, 15, 16, 17} and left.count() == 9
+    assert sorted(r.doc_id for r in left.collect()) == [5, 6, 7, 8, 10, 13, 14, 15, 16, 17]
     for _, stage in corpus_pipeline.STAGES[3:]:
         left = stage(spark, left, "")
     assert left.where("n_pieces > 0").count() == left.count() > 0
