@@ -304,8 +304,21 @@ def clean_stats(raw: DataFrame) -> DataFrame:
     return cleaning_counters(clean_transactions(raw))
 
 
+def raw_label_medians(raw: DataFrame) -> DataFrame:
+    """Lower median of the parsed amounts per raw category text (``_key``: trimmed,
+    lower-cased, blank as ''), checkpointed to the shared folder."""
+    shared_dir(raw.sparkSession)
+    values = raw.select(_raw_label().alias("_key"), parse_amount("amount").alias("_amount"))
+    return (exact_median(values, ["_key"], "_amount", side="lower")
+            .select("_key", F.col("median").cast(MONEY).alias("_median")).checkpoint(eager=True))
+
+
+def _raw_label() -> Column:
+    return F.coalesce(L.lookup_key("category"), F.lit(""))
+
+
 def clean_transactions_sql(raw: DataFrame, threshold=OUTLIER_THRESHOLD,
-                           keep: tuple[str, ...] = ()) -> DataFrame:
+                           medians: DataFrame | None = None) -> DataFrame:
     """Clean every raw row (repeats kept) by the SQL loader's rules.
 
     Differences from ``clean_transactions``: names keep their case, labels
@@ -315,17 +328,12 @@ def clean_transactions_sql(raw: DataFrame, threshold=OUTLIER_THRESHOLD,
     ''), with no overall fallback.  The median table (one row per raw label)
     is checkpointed and broadcast when small, so a label holding a large
     share of the rows never concentrates them in one join partition.
-    Columns named in ``keep`` are passed through.
+    ``medians`` (from ``raw_label_medians``) can come from more rows than ``raw``.
     """
-    raw_key = F.coalesce(L.lookup_key("category"), F.lit(""))
-    values = raw.select(raw_key.alias("_key"), parse_amount("amount").alias("_amount"))
-    shared_dir(raw.sparkSession)
-    medians = broadcast_if_small(
-        exact_median(values, ["_key"], "_amount", side="lower")
-        .select("_key", F.col("median").cast(MONEY).alias("_median")).checkpoint(eager=True))
+    medians = broadcast_if_small(raw_label_medians(raw) if medians is None else medians)
     amount = F.coalesce(parse_amount("amount"), F.col("_median"))
     balance = parse_decimal("balance_after_transaction")
-    return (raw.withColumn("_key", raw_key).join(medians, "_key", "left").select(
+    return (raw.withColumn("_key", _raw_label()).join(medians, "_key", "left").select(
         trim_ws("transaction_id").alias("transaction_id"),
         trim_ws("customer_id").alias("customer_id"),
         F.regexp_replace(trim_ws("customer_name"), "  ", " ").alias("customer_name"),
@@ -342,7 +350,6 @@ def clean_transactions_sql(raw: DataFrame, threshold=OUTLIER_THRESHOLD,
                        fallback="sentence").alias("payment_mode"),
         sentence_case(trim_ws("status")).alias("status"),
         outlier_flag(amount, threshold).alias("is_outlier"),
-        *keep,
     ))
 
 

@@ -2,12 +2,12 @@
 
 The exact median is always one of the values (never an average of two).  It is
 found without gathering a group's values in one task: values are first counted
-per (group, value), those counts are summed per (group, whole-unit bucket), a
-running count over the buckets of each group finds the bucket that holds the
-wanted rank, and only that bucket's distinct values (at most one per cent) are
-ranked.  Every step is a partial aggregation or a window over pre-aggregated
-rows whose size depends on the value range, not on the number of rows, so a
-category holding a third of all rows costs the same as any other.
+per (group, value), and those counts are summed per bucket of 100,000 units.  A
+running count over the buckets of each group finds the one that holds the wanted
+rank; the same is done with the whole units inside it, and then with the values
+inside that unit.  So a window sorts at most 100,000 rows of a group for amounts
+up to ten thousand million, whatever the number of rows, and a category holding a
+third of all rows costs the same as any other.
 """
 
 from __future__ import annotations
@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Widths of the value ranges that are searched for the median, widest first.
+BUCKET_WIDTHS = (100_000, 1)
+
+
 def _rank_target(n, side: str):
     # 1-based rank of the median among n sorted values.
     if side == "upper":
@@ -25,6 +29,17 @@ def _rank_target(n, side: str):
     raise ValueError(f"side must be 'upper' or 'lower', not {side!r}")
 
 
+def _at_rank(rows: DataFrame, group_cols: list[str], order: str) -> DataFrame:
+    """The row of each group that holds rank ``_rank`` when rows stand for ``_c``
+    values each; ``_rank`` becomes the rank within that row."""
+    running = Window.partitionBy(*group_cols).orderBy(order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    before = F.col("_upto") - F.col("_c")
+    return (rows.withColumn("_upto", F.sum("_c").over(running))
+            .where((before < F.col("_rank")) & (F.col("_rank") <= F.col("_upto")))
+            .withColumn("_rank", F.col("_rank") - before).drop("_upto"))
+
+
 def exact_median(values: DataFrame, group_cols: list[str], value_col: str,
                  side: str = "upper") -> DataFrame:
     """Median of ``value_col`` per ``group_cols``: the upper or lower middle value.
@@ -42,31 +57,22 @@ def exact_median_counts(counted: DataFrame, group_cols: list[str], value_col: st
                         count_col: str, side: str = "upper") -> DataFrame:
     """``exact_median`` from pre-counted rows: one row per (group, value)
     with the number of times the value occurs in ``count_col``."""
-    v = F.col(value_col)
-    counted = counted.select(*group_cols, value_col, F.col(count_col).alias("_c"),
-                             F.floor(v).cast("bigint").alias("_b"))
-    buckets = counted.groupBy(*group_cols, "_b").agg(F.sum("_c").alias("_cb"))
-    by_group = Window.partitionBy(*group_cols)
-    running = Window.partitionBy(*group_cols).orderBy("_b").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    located = (buckets
-               .withColumn("_n", F.sum("_cb").over(by_group))
-               .withColumn("_cum", F.sum("_cb").over(running))
-               .withColumn("_r", _rank_target(F.col("_n"), side))
-               .where((F.col("_cum") - F.col("_cb") < F.col("_r")) & (F.col("_r") <= F.col("_cum")))
-               .select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group_cols)],
-                       F.col("_b").alias("_lb"), "_n",
-                       (F.col("_r") - F.col("_cum") + F.col("_cb")).alias("_need")))
-    cond = [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(group_cols)]
-    cond.append(F.col("_b") == F.col("_lb"))
-    inside = counted.join(located, cond, "inner").select(
-        *group_cols, value_col, "_c", "_n", "_need")
-    in_bucket = Window.partitionBy(*group_cols).orderBy(value_col).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    return (inside
-            .withColumn("_cum", F.sum("_c").over(in_bucket))
-            .where((F.col("_cum") - F.col("_c") < F.col("_need")) & (F.col("_need") <= F.col("_cum")))
-            .select(*group_cols, F.col(value_col).alias("median"), F.col("_n").alias("value_count")))
+    counted = counted.select(*group_cols, F.col(value_col).alias("_v"), F.col(count_col).alias("_c"))
+    totals = counted.groupBy(*group_cols).agg(F.sum("_c").alias("_n"))
+    wanted = totals.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group_cols)],
+                           "_n", _rank_target(F.col("_n"), side).alias("_rank"))
+    same_group = [F.lit(True)] + [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(group_cols)]
+    found = [f"_g{i}" for i in range(len(group_cols))]
+    inside = []
+    for width in BUCKET_WIDTHS:
+        bucket = F.floor(F.col("_v") / width).cast("bigint")
+        rows = counted.join(wanted, same_group + inside)
+        wanted = _at_rank(rows.groupBy(*found, "_n", "_rank", bucket.alias("_b")).agg(F.sum("_c").alias("_c")),
+                          found, "_b").select(*found, "_n", "_rank", F.col("_b").alias("_in"))
+        inside = [bucket == F.col("_in")]
+    values = counted.join(wanted, same_group + inside).select(*group_cols, "_v", "_c", "_n", "_rank")
+    return _at_rank(values, group_cols, "_v").select(
+        *group_cols, F.col("_v").alias("median"), F.col("_n").alias("value_count"))
 
 
 #: Quantile that selects the upper middle value (zero-based position n div 2):

@@ -51,6 +51,23 @@ def signed_amount(amount="amount", transaction_type="transaction_type") -> Colum
     return F.when(t.isin(INFLOW_TYPES), a).otherwise(-a)
 
 
+def row_count(rows: str | None = None, where: Column | None = None) -> Column:
+    """Number of transactions (``where`` holds).  ``rows`` names a column that says
+    how many transactions a summary row stands for; without it each row is one."""
+    if rows is None:
+        return F.count(F.lit(1)) if where is None else F.count_if(where)
+    return F.coalesce(F.sum(F.col(rows) if where is None else F.when(where, F.col(rows))), F.lit(0))
+
+
+def monthly_summary_rows(tx: DataFrame) -> DataFrame:
+    """Transactions summed per month and label, with ``amount`` and the number of
+    ``transactions``; ``transaction_date`` is the first of the month.  Reports
+    that take ``rows`` give the same result from it as from the transactions."""
+    return (tx.groupBy(F.trunc("transaction_date", "month").alias("transaction_date"), "category", "city",
+                       "transaction_type", "status", "is_outlier")
+            .agg(money_sum(F.col("amount")).alias("amount"), row_count().alias("transactions")))
+
+
 def money_sum(c: Column) -> Column:
     return F.sum(c).cast(MONEY_SUM)
 
@@ -119,12 +136,13 @@ GROUP BY ALL
 """
 
 
-def pivot_spend_by_category(tx: DataFrame, filters: Column | None = None) -> DataFrame:
+def pivot_spend_by_category(tx: DataFrame, filters: Column | None = None,
+                            rows: str | None = None) -> DataFrame:
     """Total amount and row count per category over all rows (or the rows
     under slicer ``filters``)."""
     return (sliced(tx, filters).groupBy("category")
             .agg(money_sum(F.col("amount")).alias("total_amount"),
-                 F.count(F.lit(1)).alias("transactions")))
+                 row_count(rows).alias("transactions")))
 
 
 PIVOT_SPEND_BY_CATEGORY_SQL = """
@@ -132,12 +150,13 @@ SELECT category, sum(amount) AS total_amount, count(*) AS transactions FROM txn_
 """
 
 
-def pivot_monthly_trend(tx: DataFrame, filters: Column | None = None) -> DataFrame:
+def pivot_monthly_trend(tx: DataFrame, filters: Column | None = None,
+                        rows: str | None = None) -> DataFrame:
     """Total amount and row count per calendar year and month."""
     d = F.col("transaction_date")
     return (sliced(tx, filters).groupBy(F.year(d).alias("year"), F.month(d).alias("month"))
             .agg(money_sum(F.col("amount")).alias("total_amount"),
-                 F.count(F.lit(1)).alias("transactions")))
+                 row_count(rows).alias("transactions")))
 
 
 PIVOT_MONTHLY_TREND_SQL = """
@@ -201,7 +220,8 @@ SELECT count(*) AS transactions FROM txn_posted WHERE status = 'Failed' AND cate
 """
 
 
-def kpi_measures(tx: DataFrame, by: list | tuple = (), filters: Column | None = None) -> DataFrame:
+def kpi_measures(tx: DataFrame, by: list | tuple = (), filters: Column | None = None,
+                 rows: str | None = None) -> DataFrame:
     """Dashboard measures at any grain ``by`` (no grain gives one row).
 
     total_spend sums Debit amounts (any status, outliers included, 0 when
@@ -209,7 +229,7 @@ def kpi_measures(tx: DataFrame, by: list | tuple = (), filters: Column | None =
     share of Failed rows.
     """
     debit = F.col("transaction_type") == "Debit"
-    n = F.count(F.lit(1))
+    n = row_count(rows)
     spend = zero_sum(F.when(debit, F.col("amount")))
     tx = sliced(tx, filters)
     grouped = tx.groupBy(*by) if by else tx.groupBy()
@@ -217,7 +237,7 @@ def kpi_measures(tx: DataFrame, by: list | tuple = (), filters: Column | None =
         spend.alias("total_spend"),
         n.alias("total_transactions"),
         ratio(spend, n).alias("avg_transaction_value"),
-        ratio(F.count_if(F.col("status") == "Failed"), n).alias("failed_rate"))
+        ratio(row_count(rows, F.col("status") == "Failed"), n).alias("failed_rate"))
 
 
 def kpi_by_month_city(tx: DataFrame) -> DataFrame:
@@ -234,10 +254,11 @@ FROM txn_posted GROUP BY ALL
 """
 
 
-def spend_by_city(tx: DataFrame, filters: Column | None = None) -> DataFrame:
+def spend_by_city(tx: DataFrame, filters: Column | None = None,
+                  rows: str | None = None) -> DataFrame:
     """Spend rows per transaction city."""
     return (spend_rows(sliced(tx, filters)).groupBy("city")
-            .agg(F.count(F.lit(1)).alias("transaction_count"),
+            .agg(row_count(rows).alias("transaction_count"),
                  money_sum(F.col("amount")).alias("total_spend")))
 
 

@@ -1,22 +1,34 @@
 """Size-checked broadcasting.
 
-A table is broadcast to every task only after counting it: when it holds at
-most ``max_rows`` rows it is marked for a broadcast hash join, otherwise it is
-returned unchanged and the planner uses a shuffle join (with adaptive
-execution splitting skewed partitions).
+A table is broadcast to every task only after adding up the size of its values:
+when they take at most ``max_bytes`` it is marked for a broadcast hash join,
+otherwise it is returned unchanged and the planner uses a shuffle join (with
+adaptive execution splitting skewed partitions).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+#: Largest table (in bytes of its values) that is broadcast to every task.
+BROADCAST_BYTES = 64 * 1024 * 1024
+
+#: Room that a value takes in a row besides the bytes of a text.
+FIXED_BYTES = 16
+
 
-#: Largest table (in rows) that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
+def row_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row takes in memory."""
+    texts = [F.coalesce(F.octet_length(f"`{f.name}`"), F.lit(0)) for f in df.schema.fields
+             if isinstance(f.dataType, (T.StringType, T.BinaryType))]
+    return reduce(Column.__add__, texts, F.lit(FIXED_BYTES * len(df.columns))).cast("bigint")
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``dim`` for broadcast when it has at most ``max_rows`` rows."""
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
+def broadcast_if_small(dim: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``dim`` for broadcast when its values take at most ``max_bytes``."""
+    size = dim.agg(F.sum(row_bytes(dim))).first()[0] or 0
+    return F.broadcast(dim) if size <= max_bytes else dim

@@ -38,27 +38,20 @@ def running_sum(df: DataFrame, partition: list[str], bucket: str, order: list[st
     """Running sum of ``value`` per ``partition`` in (``bucket``, ``order``) order,
     with rows of equal (bucket, order) sharing the value (a RANGE frame).
 
-    Computed as: totals per (partition, bucket, order) key; totals per
-    (partition, bucket); a running sum over the bucket totals of each
-    partition (few rows: one per bucket); a running sum over the key totals of
-    each (partition, bucket); and a join back to the rows.  No task sees more
-    than one bucket of one partition.
+    Totals per (partition, bucket) give the sum with which each bucket starts.
+    That sum joins the rows as the first row of its bucket, so one window per
+    (partition, bucket) does the rest and no task sees more than one bucket of
+    one partition.
     """
-    keys = partition + [bucket] + order
-    per_key = df.groupBy(*keys).agg(F.sum(value).alias("_key_sum"))
-    per_bucket = per_key.groupBy(*partition, bucket).agg(F.sum("_key_sum").alias("_bucket_sum"))
-    before = Window.partitionBy(*partition).orderBy(bucket).rowsBetween(
-        Window.unboundedPreceding, -1)
-    bucket_start = per_bucket.select(
-        *partition, bucket,
-        F.coalesce(F.sum("_bucket_sum").over(before), F.lit(0)).alias("_start"))
+    buckets = df.groupBy(*partition, bucket).agg(F.sum(value).alias("_sum"))
+    before = Window.partitionBy(*partition).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    starts = buckets.select(*partition, bucket, F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias(value),
+                            F.lit(0).alias("_row"))
     upto = Window.partitionBy(*partition, bucket).orderBy(
-        *[F.col(c).asc_nulls_first() for c in order]).rowsBetween(Window.unboundedPreceding, 0)
-    key_running = (per_key.join(bucket_start, partition + [bucket])
-                   .select(*keys, (F.col("_start") + F.coalesce(F.sum("_key_sum").over(upto), F.lit(0)))
-                           .alias(name)))
-    cond = [df[c].eqNullSafe(key_running[c]) for c in keys]
-    return df.join(key_running, cond, "left").select(df["*"], key_running[name])
+        "_row", *[F.col(c).asc_nulls_first() for c in order]).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (df.withColumn("_row", F.lit(1)).unionByName(starts, allowMissingColumns=True)
+            .withColumn(name, F.sum(value).over(upto)).where("_row = 1").drop("_row"))
 
 
 def running_balance(tx: DataFrame) -> DataFrame:

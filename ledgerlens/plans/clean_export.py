@@ -7,11 +7,11 @@ Output layout below ``out_dir``:
   column that failed and its raw text;
 * ``clean_stats/`` - the four cleaning counters.
 
-The cleaned rows are computed once and checkpointed to the shared folder (so
-a lost executor does not force recomputation and the lineage is cut), then
-written three ways.  Every write replaces
-its folder, so a rerun after a stop replaces the output instead of adding to
-it.
+The cleaned rows are computed once and written as parquet to a run folder below
+the shared folder, so a lost executor does not force recomputation and the
+quarantine and the counters read only the columns they need.  The run folder is
+not needed after the job.  Every output replaces its folder, so a rerun after a
+stop replaces the output instead of adding to it.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from ledgerlens.operators.cleaning import QUARANTINE_REASON, clean_transactions,
 from ledgerlens.operators.reports import monthly_spend_by_category
 from ledgerlens.plans.layout import write_by_month
 from ledgerlens.schemas import PUBLISHED, TRANSACTION_COLUMNS
-from ledgerlens.session import shared_dir
+from ledgerlens.session import run_dir
 
 
 class UnparseableRows(ValueError):
@@ -42,8 +42,9 @@ def clean_raw_export(raw: DataFrame, out_dir: str, on_error: str = "quarantine"
     if on_error not in ("quarantine", "raise"):
         raise ValueError("on_error must be 'quarantine' or 'raise'")
     spark = raw.sparkSession
-    shared_dir(spark)
-    flagged = clean_transactions(raw).checkpoint(eager=True)
+    cleaned_path = run_dir(spark, "cleaned-export")
+    clean_transactions(raw).write.parquet(cleaned_path)
+    flagged = spark.read.parquet(cleaned_path)
     if on_error == "raise":
         bad = flagged.where(F.col(QUARANTINE_REASON).isNotNull()).count()
         if bad:

@@ -56,7 +56,7 @@ def export_clean_csv(tx: DataFrame, path: str) -> DataFrame:
     """Write transactions as CSV (header, declared order, last column headed
     Is_Outlier) and return the files read back with the declared schema."""
     write_csv(tx.select(*TRANSACTION_COLUMNS), path, {"is_outlier": "Is_Outlier"})
-    return read_csv_typed(tx.sparkSession, path, TRANSACTIONS)
+    return read_csv_typed(tx.sparkSession, path, TRANSACTIONS, line_breaks=True)
 
 
 def stage_raw_files(raw: DataFrame, path: str) -> DataFrame:

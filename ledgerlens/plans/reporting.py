@@ -34,17 +34,20 @@ def dashboard_refresh(tx: DataFrame, customers: DataFrame, out_dir: str) -> Data
     """Refresh the dashboard tables and return the headline card row.
 
     Writes spend by category, the monthly trend, spend by city without
-    outliers and the top ten customers.  The headline sums Debit amounts of
+    outliers and the top ten customers.  All but the last come from one monthly
+    summary, which is written too, so the transactions are read twice.  The headline sums Debit amounts of
     any status (outliers included) over all rows.
     """
+    spark = tx.sparkSession
+    reports.monthly_summary_rows(tx).write.mode("overwrite").parquet(f"{out_dir}/monthly_summary")
+    summary = spark.read.parquet(f"{out_dir}/monthly_summary")
     outputs = {
-        "spend_by_category": reports.pivot_spend_by_category(tx),
-        "monthly_trend": reports.pivot_monthly_trend(tx),
-        "spend_by_city": reports.spend_by_city(tx),
+        "spend_by_category": reports.pivot_spend_by_category(summary, rows="transactions"),
+        "monthly_trend": reports.pivot_monthly_trend(summary, rows="transactions"),
+        "spend_by_city": reports.spend_by_city(summary, rows="transactions"),
         "top_customers": views.customer_spend_top(views.v_customer_spend(customers, tx, register=False)),
+        "headline": reports.kpi_measures(summary, rows="transactions"),
     }
     for name, df in outputs.items():
         df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-    headline = reports.kpi_measures(tx)
-    headline.write.mode("overwrite").parquet(f"{out_dir}/headline")
-    return tx.sparkSession.read.parquet(f"{out_dir}/headline")
+    return spark.read.parquet(f"{out_dir}/headline")

@@ -1,8 +1,7 @@
 """Loading into the warehouse: reference tables and the SQL-rules load.
 
-``insert_ignore`` appends only keys the target lacks, so existing rows always
-win and loading the same batch twice adds nothing.  The row kept for a key is
-the one with the smallest ordering struct.
+Loads append only keys the target lacks, so existing rows always win and
+loading the same batch twice adds nothing.
 """
 
 from __future__ import annotations
@@ -12,22 +11,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.parse import month_key
-from ledgerlens.operators.cleaning import clean_transactions_sql
+from ledgerlens.functions.parse import month_key, parse_date
+from ledgerlens.functions.text import is_blank, trim_ws
+from ledgerlens.operators.cleaning import clean_transactions_sql, raw_label_medians
 from ledgerlens.plans.layout import write_by_month
-from ledgerlens.session import shared_dir
 from ledgerlens.schemas import BRANCHES, CUSTOMERS, EXPORT_COLUMNS, PUBLISHED, TRANSACTION_COLUMNS
 
 
-def first_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
-    """One row per ``key``: the row with the smallest value of column ``order``
-    (nulls first); the ordering column is dropped."""
-    payload = [c for c in df.columns if c not in (key, order)]
-    best = F.min(F.struct(F.col(order), *[F.col(c) for c in payload]))
-    return (df.groupBy(key).agg(best.alias("_best"))
-            .select(key, *[F.col(f"_best.{c}").alias(c) for c in payload]))
-
-
 def write_warehouse(tx: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write transactions to the month-partitioned warehouse table at ``path``."""
     write_by_month(tx.select(*TRANSACTION_COLUMNS, month_key("transaction_date").alias("month")),
@@ -38,43 +28,48 @@ def read_warehouse(spark, path: str) -> DataFrame:
     return spark.read.schema(PUBLISHED).parquet(path).select(*TRANSACTION_COLUMNS)
 
 
-def insert_ignore(target_path: str, batch: DataFrame, key: str = "transaction_id") -> int:
-    """Append the rows of ``batch`` (one per key) whose key the target lacks.
+def append_counted(rows: DataFrame, path: str) -> int:
+    """Append transactions to the warehouse table at ``path``; returns how many."""
+    spark = rows.sparkSession
+    before = read_warehouse(spark, path).count()
+    write_warehouse(rows, path, mode="append")
+    return read_warehouse(spark, path).count() - before
 
-    The new rows are checkpointed before the append so the count and the
-    write see the same rows.  Returns the number of rows inserted.
-    """
+
+def insert_ignore(target_path: str, batch: DataFrame, key: str = "transaction_id") -> int:
+    """Append the rows of ``batch`` (one per key) whose key the target lacks and
+    return their number."""
     existing = read_warehouse(batch.sparkSession, target_path).select(key)
-    new_rows = batch.join(existing, key, "left_anti").checkpoint(eager=True)
-    write_warehouse(new_rows, target_path, mode="append")
-    return new_rows.count()
+    return append_counted(batch.join(existing, key, "left_anti"), target_path)
 
 
-def sql_rules_candidates(raw: DataFrame) -> DataFrame:
-    """SQL-rules rows of every raw row, with ``_order`` =
-    (received_at, source_file, the 13 raw texts) for choosing the earliest.
-    Medians are taken over all raw rows, blank ids included."""
-    ordered = raw.withColumn("_order", F.struct("received_at", "source_file", *EXPORT_COLUMNS))
-    return clean_transactions_sql(ordered, keep=("_order",))
+def earliest_unseen(raw: DataFrame, known: DataFrame) -> DataFrame:
+    """The earliest-received raw row with a valid date of each id that ``known`` lacks.
+
+    Rows of equal ``received_at`` go by source file, then by their 13 texts.
+    Known ids leave before the rows are grouped, and groups are reduced
+    before the shuffle, so a much repeated id costs one row per task.
+    """
+    dated = raw.where(~is_blank("transaction_id") & parse_date("transaction_date").isNotNull())
+    ids = known.select(F.col("transaction_id").alias("_id"))
+    first = F.min(F.struct("received_at", "source_file", *EXPORT_COLUMNS)).alias("_first")
+    return (dated.withColumn("_id", trim_ws("transaction_id")).join(ids, "_id", "left_anti")
+            .groupBy("_id").agg(first).select("_first.*"))
 
 
 def load_raw_batch(raw: DataFrame, warehouse_path: str) -> dict[str, int]:
     """Append one raw export to the warehouse by the SQL rules.
 
-    Rows whose date does not parse are rejected, and rows without an id left out.  Each remaining id takes the
-    row of its earliest-received raw row; ids already in the warehouse are
-    ignored.  The cleaned rows are checkpointed once and then counted, reduced
-    and appended from the checkpoint.  Returns the counts inserted, ignored
-    and rejected (raw rows).
+    Rows whose date does not parse are rejected, and rows without an id left
+    out.  Ids already in the warehouse are ignored; each other id takes its
+    earliest-received row.  Only those rows are cleaned, with medians over all
+    raw rows.  Returns the counts inserted, ignored and rejected (raw rows).
     """
-    shared_dir(raw.sparkSession)
-    cleaned = sql_rules_candidates(raw).checkpoint(eager=True)
-    loadable = F.col("transaction_date").isNotNull() & (F.col("transaction_id") != "")
-    counts = cleaned.agg(F.count_if(F.col("transaction_date").isNull()).alias("rejected"),
-                         F.count_if(loadable).alias("valid")).first()
-    candidates = cleaned.where(loadable)
-    best = first_per_key(candidates, "transaction_id", "_order")
-    inserted = insert_ignore(warehouse_path, best)
+    date = parse_date("transaction_date")
+    counts = raw.agg(F.count_if(date.isNull()).alias("rejected"),
+                     F.count_if(date.isNotNull() & ~is_blank("transaction_id")).alias("valid")).first()
+    rows = earliest_unseen(raw, read_warehouse(raw.sparkSession, warehouse_path))
+    inserted = append_counted(clean_transactions_sql(rows, medians=raw_label_medians(raw)), warehouse_path)
     return {"inserted": inserted, "ignored": counts["valid"] - inserted,
             "rejected": counts["rejected"]}
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlens import queries as Q
 from ledgerlens.operators import quality
 from ledgerlens.plans import clean_export, publish, reporting, warehouse
+from ledgerlens.schemas import SCHEMAS
 from ledgerlens.sources.tables import read_table
 from tests import brute as B
 from tests.conftest import normalise, scale_dir
@@ -227,3 +228,20 @@ def test_full_overwrite_ignores_the_session_mode(spark, posted, tmp_path):
         assert publish.publish_tables(kept, path).count() == kept.count()
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_insert_ignore_adds_only_unseen_ids(spark, posted):
+    path = tempfile.mkdtemp(prefix="warehouse-") + "/posted"
+    warehouse.write_warehouse(posted.where("transaction_date < DATE'2024-01-01'"), path)
+    missing = posted.where("transaction_date >= DATE'2024-01-01'").count()
+    assert warehouse.insert_ignore(path, posted) == missing > 0
+    assert warehouse.insert_ignore(path, posted) == 0
+    assert rows_of(warehouse.read_warehouse(spark, path)) == rows_of(posted)
+
+
+def test_csv_values_with_line_breaks(spark):
+    from ledgerlens.sources.csv_io import read_csv_table, write_csv
+    branches = spark.createDataFrame([("BR001", "Old\nTown", "Pune", "West")], SCHEMAS["branches"])
+    path = tempfile.mkdtemp(prefix="csv-") + "/branches"
+    write_csv(branches, path)
+    assert rows_of(read_csv_table(spark, path, "branches", line_breaks=True)) == rows_of(branches)

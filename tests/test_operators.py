@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.draws import draw_py
 from ledgerlens.operators import analyses, cleaning, ledger, reports, sketches, synthetic
+from ledgerlens.operators.medians import exact_median
+from ledgerlens.operators.sizing import broadcast_if_small
 from ledgerlens.sources.tables import read_table
 from tests import brute as B
 from tests.conftest import normalise, scale_dir
@@ -258,3 +260,19 @@ def test_injected_outliers_are_flagged_after_cleaning(spark):
     readable = dirty.where(F.translate("amount", "₹,", "").try_cast("double") > 1_000_000).count()
     assert clean.where("is_outlier = 1").count() == readable
     assert readable >= 20 * 0.8
+
+
+def test_median_over_a_wide_range_of_amounts(spark):
+    values = [Decimal(n) * Decimal("98765.43") - 5000 for n in range(-300, 900, 7)] + [Decimal("0.01")] * 40
+    rows = [(g, v) for g in ("a", None) for v in (values if g else values[:50])] + [("b", None)]
+    frame = spark.createDataFrame(rows, "g string, v decimal(12,2)")
+    for side in ("upper", "lower"):
+        found = {r.g: (r["median"], r.value_count) for r in exact_median(frame, ["g"], "v", side).collect()}
+        pick = lambda x: (sorted(x)[len(x) // 2 if side == "upper" else (len(x) - 1) // 2], len(x))
+        assert found == {"a": pick(values), None: pick(values[:50])}
+
+
+def test_broadcast_goes_by_bytes(spark):
+    texts = spark.createDataFrame([("x" * 500,)] * 10 + [(None,)], "t string")
+    hinted = lambda df: "ResolvedHint" in df._jdf.queryExecution().analyzed().toString()
+    assert hinted(broadcast_if_small(texts, 6000)) and not hinted(broadcast_if_small(texts, 5000))

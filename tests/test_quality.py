@@ -32,7 +32,7 @@ def test_column_constraints(spark, scale):
 
 
 def test_checks_on_empty_input_give_zeros(spark):
-    raw = Q._raw_as_read(spark, scale_dir("sf0.001")).limit(0)
+    raw = Q._raw(spark, scale_dir("sf0.001")).limit(0)
     assert tuple(quality.dq_missing_values(raw).first()) == (0, 0, 0, 0)
     assert tuple(quality.dq_date_formats(raw).first()) == (0, 0, 0, 0, 0)
     assert quality.dq_duplicate_rows(raw).count() == 0
