@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning, customers, reports, windows
-from ledgerlens.operators.synthetic import _as_export
+from ledgerlens.operators.synthetic import DEFECT_RATES, corrupt_labels
 from ledgerlens.sources.tables import read_table
 from tests.conftest import normalise, scale_dir
 
@@ -23,7 +23,7 @@ def test_cleaning_twice_equals_once(spark):
     them and changes nothing else."""
     raw = read_table(spark, scale_dir("sf0.01"), "txn_raw")
     once = cleaning.clean_transactions(raw).where("quarantine_reason IS NULL").drop(*FLAGS)
-    as_text = _as_export(once, labels=False, values=False).withColumns(
+    as_text = corrupt_labels(once, dict.fromkeys(DEFECT_RATES, 0)).withColumns(
         {"source_file": F.lit("again.csv"), "received_at": F.lit(None).cast("timestamp_ntz")})
     twice = cleaning.clean_transactions(as_text).drop(*FLAGS)
     assert rows_of(twice) == rows_of(once.distinct())
