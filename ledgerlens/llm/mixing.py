@@ -3,8 +3,9 @@
 The mix is made of equal blocks of words.  Sources get blocks by the
 Sainte-Laguë method: block after block goes to the source with the highest
 quotient target / (2 x blocks so far + 1).  A source's blocks are then dealt to
-its shards in proportion to their words, and each shard takes its quota from
-its own blocks by a seeded draw, going through all of them before any repeats.
+its shards in proportion to their words.  A shard puts its documents in a seeded
+order and takes its quota as one run of blocks from a seeded start, going through
+all of them before any repeats.  So only documents at the ends of a run are cut.
 """
 
 from __future__ import annotations
@@ -135,21 +136,23 @@ def plan_mix(documents: DataFrame, seed: int = 0) -> DataFrame:
 def _taken_before(word):
     """Words taken of a shard before its word number ``word``.
 
-    The draw is systematic: of its first b blocks, the shard takes
-    (b * takes + shift) div blocks, so each block comes up as often as any
-    other, or once more.
+    Every block is taken takes div blocks times.  Those left over are one run of
+    blocks from number ``shift`` on, which goes on at the first after the last.
     """
     block = F.floor(word / BLOCK_WORDS)
-    takes = lambda b: F.floor((b * F.col("takes") + F.col("shift")) / F.col("blocks"))
+    blocks, shift = F.col("blocks"), F.col("shift")
+    more = F.col("takes") % blocks
+    takes = lambda b: (b * F.floor(F.col("takes") / blocks) + F.least(F.greatest(b - shift, F.lit(0)), more)
+                       + F.least(b, F.greatest(shift + more - blocks, F.lit(0))))
     return takes(block) * BLOCK_WORDS + (word - block * BLOCK_WORDS) * (takes(block + 1) - takes(block))
 
 
 def mixed_texts(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """The documents of the mix, with the columns of ``documents``.
 
-    A document of which every block is taken comes whole, as often as it is
-    taken; of others, each row holds the blocks taken that many times, with the
-    white space between their words.  ``n_chars``, if there, follows the text.
+    A document comes whole as often as every block of it is taken.  What is taken
+    once more of a document at the end of a run is a row of its own, an unbroken
+    part of the text.  ``n_chars``, if there, follows the text.
     """
     names = documents.columns
     wanted = plan.where("taken > 0").select(
@@ -176,13 +179,13 @@ def mixed_texts(documents: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def taken_texts(text: str, start: int, size: int, blocks: int, takes: int, shift: int) -> list[str]:
-    """The texts that the mix has of one document, the fullest first."""
+    """The texts that the mix has of one document, whole ones first."""
     first, last = start // BLOCK_WORDS, (start + size - 1) // BLOCK_WORDS
-    times = [((b + 1) * takes + shift) // blocks - (b * takes + shift) // blocks for b in range(first, last + 1)]
-    whole, part = min(times), max(times)
-    out = [text] * whole
-    if part > whole:
+    more = [(b - shift) % blocks < takes % blocks for b in range(first, last + 1)]
+    out = [text] * (takes // blocks + all(more))
+    if any(more) and not all(more):
         begins = [m.start() for m in WORD.finditer(text)] + [len(text)]
         cuts = [max(0, b * BLOCK_WORDS - start) for b in range(first, last + 1)] + [size]
-        out.append("".join(text[begins[a]:begins[b]] for a, b, n in zip(cuts, cuts[1:], times) if n > whole))
+        edges = [i for i, (a, b) in enumerate(zip([False, *more], [*more, False])) if a != b]
+        out += [text[begins[cuts[a]]:begins[cuts[b]]] for a, b in zip(edges[::2], edges[1::2])]
     return out

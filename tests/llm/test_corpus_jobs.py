@@ -21,7 +21,7 @@ from ledgerlens.llm.exact_copies import exact_copies
 from ledgerlens.llm.fuse_filter import FuseFilter
 from ledgerlens.llm.languages import identify_languages, learn_languages
 from ledgerlens.llm.licences import RULES, SENTENCES, TELLING, scan_licences
-from ledgerlens.llm.mixing import highest_quotients, mixed_texts, plan_mix
+from ledgerlens.llm.mixing import highest_quotients, mixed_texts, plan_mix, taken_texts
 from ledgerlens.llm.near_copies import choose_bands, similar_documents
 from ledgerlens.llm.quality_network import score_quality
 from ledgerlens.llm.quality_rules import judge_quality, text_statistics
@@ -157,6 +157,24 @@ def test_mix_follows_the_targets(docs, empty):
     assert plan_mix(empty).count() == 0
 
 
+def test_mix_cuts_only_the_ends_of_a_run(spark):
+    texts = {i: " ".join(words(300, i)) for i in range(40)}
+    docs = spark.createDataFrame([(i, t, "en", "ab"[i % 2], len(t)) for i, t in texts.items()], SCHEMA)
+    plan = plan_mix(docs)
+    taken = plan.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()
+    assert all(abs(r.taken - r.target) <= 128 for r in taken) and min(r.target for r in taken) < 6000
+    mixed = mixed_texts(docs, plan).collect()
+    assert all(r.text in texts[r.doc_id] for r in mixed)
+    assert all(sum(r.text != texts[r.doc_id] for r in mixed if r.source == s) <= 2 for s in "ab")
+
+
+def test_a_text_with_both_ends_of_a_run_gives_two_parts():
+    text = " ".join(words(640))
+    parts = taken_texts(text, 0, 640, 10, 14, 8)
+    assert [len(part.split()) for part in parts] == [640, 128, 128]
+    assert parts[1] + parts[2] == " ".join(text.split()[:128]) + " " + " ".join(text.split()[512:])
+
+
 def test_highest_quotients_one_by_one(spark):
     targets = {"a": 530.0, "b": 240.0, "c": 240.0, "d": 0.0, "e": 11.0}
     table = spark.createDataFrame(list(targets.items()), "source string, target double")
