@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.exact_copies import exact_copies
-from ledgerlens.llm.languages import identify_languages, learn_languages
+from ledgerlens.llm.languages import has_letter, identify_languages, learn_languages
 from ledgerlens.llm.mixing import mixed_texts, plan_mix
 from ledgerlens.llm.near_copies import similar_documents
 from ledgerlens.llm.queries import arrival_batches, read_documents, tokenizer_file
@@ -29,8 +29,14 @@ def _only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and longer ones in no known language."""
-    found = identify_languages(docs, learn_languages(docs))
+    """Drop texts without letters and longer ones in no known language.
+
+    If no language could be learned, all texts with letters stay.
+    """
+    learned = learn_languages(docs)
+    if not learned.languages:
+        return docs.where(has_letter())
+    found = identify_languages(docs, learned)
     sized = docs.select("doc_id", F.length("text").alias("length")).join(found, "doc_id")
     return _only(docs, sized.where((F.col("lang_pred") != "und") & ((F.col("score") >= LEAST_KNOWN) | (F.col("length") < 100))))
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.learning import learning_sample
@@ -104,6 +104,11 @@ def learn_languages(labelled: DataFrame, most: int = LEARNING_TEXTS) -> Language
     return LanguageFilter([row.lang for row in common], slots)
 
 
+def has_letter() -> Column:
+    """False for null texts too."""
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_languages(documents: DataFrame, learned: LanguageFilter) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score``, the share of the text's n-grams
     that the language uses.
@@ -128,8 +133,7 @@ def identify_languages(documents: DataFrame, learned: LanguageFilter) -> DataFra
 
         return work
 
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if not languages:
         return documents.select("doc_id", F.lit(NO_LANGUAGE).alias("lang_pred"), F.lit(0.0).alias("score"))
-    return map_batches(documents.select("doc_id", F.lower("text").alias("text"), lettered.alias("lettered")),
+    return map_batches(documents.select("doc_id", F.lower("text").alias("text"), has_letter().alias("lettered")),
                        "doc_id long, lang_pred string, score double", start)

@@ -259,3 +259,9 @@ def test_pipeline_stages(spark, docs):
     for _, stage in corpus_pipeline.STAGES[3:]:
         left = stage(spark, left, "")
     assert left.where("n_pieces > 0").count() == left.count() > 0
+
+
+def test_texts_without_labels_stay(docs, spark):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    left = corpus_pipeline.known_languages(spark, unlabelled, "")
+    assert sorted(r.doc_id for r in left.collect()) == [i for i in range(len(TEXTS)) if i not in (0, 1, 2, 18)]
