@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Sentences of common licence texts and notices, by the name that the rules use.
+#: Each is one sentence; a notice of several is a sequence in RULES.
 SENTENCES = {
     "mit-notice": [
         "Released under the MIT License", "Licensed under the MIT License", "This project is licensed under the MIT License",
@@ -61,15 +62,21 @@ SENTENCES = {
         "Licensed under the GNU General Public License, version 2", "SPDX-License-Identifier: GPL-2.0-only",
     ],
     "gpl3-later": [
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free "
+        "Software Foundation, either version 3 of the License, or (at your option) any later version",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ],
     "gpl2-later": [
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free "
+        "Software Foundation, either version 2 of the License, or (at your option) any later version",
         "SPDX-License-Identifier: GPL-2.0-or-later",
     ],
+    "gpl-grant": [
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free "
+        "Software Foundation",
+    ],
+    "version3-later": ["either version 3 of the License, or (at your option) any later version"],
+    "version2-later": ["either version 2 of the License, or (at your option) any later version"],
     "mpl-notice": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "SPDX-License-Identifier: MPL-2.0",
     ],
@@ -99,7 +106,9 @@ RULES = [
     ("Apache-2.0", ["apache-notice"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
+    ("GPL-3.0-or-later", ["gpl-grant", "version3-later"]),
     ("GPL-3.0-or-later", ["gpl3-later"]),
+    ("GPL-2.0-or-later", ["gpl-grant", "version2-later"]),
     ("GPL-2.0-or-later", ["gpl2-later"]),
     ("GPL-3.0-only", ["gpl3-notice"]),
     ("GPL-2.0-only", ["gpl2-notice"]),
@@ -115,8 +124,9 @@ RULES = [
 #: Every known sentence has one of these; sentences without need no lookup.
 TELLING = r"(?i)licen[sc]e|permi(ssion|tted)|redistribution|copyright holder|free software|rights reserved|public domain"
 
-#: A sentence ends at one of these before white space or the end.
-SENTENCE_END = r"[.:;!?]+(?=\s|$)"
+#: A sentence ends at one of these before white space or the end, but not inside
+#: an SPDX tag or "v. 2.0".
+SENTENCE_END = r"(?<!(?i:SPDX-License-Identifier))(?<!\b[vV])[.:;!?]+(?=\s|$)"
 
 
 def plain(sentence: str) -> str:
@@ -124,18 +134,9 @@ def plain(sentence: str) -> str:
     return " ".join(re.findall("[a-z0-9]+", sentence.lower()))
 
 
-def _sentences(text: str) -> list[str]:
-    """Known entries may hold a sentence end themselves, such as "v. 2.0"."""
-    return [plain(x) for x in re.split(SENTENCE_END, text) if plain(x)]
-
-
 def sentence_names(text: Column, breaks: str) -> Column:
     """The names of a text's known licence sentences, in order."""
-    names = {}
-    for name, texts in SENTENCES.items():
-        for known in texts:
-            parts = _sentences(known)
-            names[parts[0] if len(parts) == 1 else max(parts, key=len)] = name
+    names = {plain(known): name for name, texts in SENTENCES.items() for known in texts}
     lookup = F.create_map(*(F.lit(x) for pair in names.items() for x in pair))
     telling = F.filter(F.split(text, breaks), lambda s: s.rlike(TELLING))
     normal = F.transform(telling, lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))

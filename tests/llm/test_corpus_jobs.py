@@ -210,6 +210,21 @@ def test_licences(spark, docs):
     assert {n for _, names in RULES for n in names} == set(SENTENCES)
 
 
+def licences_of(spark, texts):
+    found = scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    return [r.licences for r in found.orderBy("doc_id").collect()]
+
+
+def test_each_known_sentence_gives_its_own_licence(spark):
+    alone = {names[0]: licence for licence, names in RULES if len(names) == 1}
+    known = [(text, alone.get(name)) for name, texts in SENTENCES.items() for text in texts]
+    assert licences_of(spark, [f"Some words.\n{text}.\nMore words" for text, _ in known]) == [[x] if x else [] for _, x in known]
+    gpl = ("This program is free software{0} you can redistribute it and/or modify\nit under the terms of the GNU General Public License "
+           "as published by\nthe Free Software Foundation{1} either version {2} of the License, or\n(at your option) any later version.")
+    texts = [gpl.format(":", ",", 3), gpl.format(";", ";", 3), gpl.format(";", ";", 2), "// SPDX-License-Identifier: Zlib\nint x;"]
+    assert licences_of(spark, texts) == [["GPL-3.0-or-later"], ["GPL-3.0-or-later"], ["GPL-2.0-or-later"], []]
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
     folder = scale_dir("sf0.01")
