@@ -128,6 +128,9 @@ TELLING = r"(?i)licen[sc]e|permi(ssion|tted)|redistribution|copyright holder|fre
 #: an SPDX tag or "v. 2.0".
 SENTENCE_END = r"(?<!(?i:SPDX-License-Identifier))(?<!\b[vV])[.:;!?]+(?=\s|$)"
 
+#: So does one before a line without letters and digits, which may hold a comment mark.
+BLANK_LINE = r"\n[^\p{L}\p{N}\n]*(?=\n)"
+
 
 def plain(sentence: str) -> str:
     """A sentence as it is looked up: lower-case letters and digits with single spaces between."""
@@ -155,13 +158,13 @@ def match_rules(names: Column) -> Column:
 def scan_licences(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``licences`` (SPDX names where there are any) and ``sentences``.
 
-    Sentences may run over line ends, as in wrapped files, or end with the line,
-    as in notices without a full stop; both readings count.  Null and empty
+    Sentences may run over line ends up to a blank line, as in wrapped files, or
+    end with the line, as in notices without a full stop; both readings count.  Null and empty
     texts, and those without a known notice, have empty lists.
     """
     text = F.coalesce("text", F.lit(""))
     told = documents.select("doc_id", F.when(text.rlike(TELLING), text).otherwise("").alias("text"))
-    read = told.select("doc_id", sentence_names(F.col("text"), SENTENCE_END).alias("wrapped"),
+    read = told.select("doc_id", sentence_names(F.col("text"), f"{BLANK_LINE}|{SENTENCE_END}").alias("wrapped"),
                        sentence_names(F.col("text"), rf"\n|{SENTENCE_END}").alias("lines"))
     return read.select("doc_id", F.array_distinct(F.concat(match_rules(F.col("wrapped")), match_rules(F.col("lines")))).alias("licences"),
                        F.array_union("wrapped", "lines").alias("sentences"))

@@ -225,6 +225,60 @@ def test_each_known_sentence_gives_its_own_licence(spark):
     assert licences_of(spark, texts) == [["GPL-3.0-or-later"], ["GPL-3.0-or-later"], ["GPL-2.0-or-later"], []]
 
 
+#: Whole licence files as they are usually wrapped; the holder is made up for the test.
+MIT_FILE = """Copyright (c) 2020 Jane Doe
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.
+"""
+ISC_FILE = """Copyright (c) 2020 Jane Doe
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE.
+"""
+BSD_FILE = """Copyright (c) 2020, Jane Doe
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.
+"""
+BSD_NAMES = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+
+
+def test_whole_licence_files(spark):
+    files = [MIT_FILE, ISC_FILE, BSD_FILE.format(""), BSD_FILE.format(BSD_NAMES)]
+    commented = ["".join(f" * {line}".rstrip() + "\r\n" for line in file.splitlines()) for file in files]
+    assert licences_of(spark, files + commented) == [["MIT"], ["ISC"], ["BSD-2-Clause"], ["BSD-3-Clause"]] * 2
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
     folder = scale_dir("sf0.01")
