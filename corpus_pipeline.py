@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.exact_copies import exact_copies
+from ledgerlens.llm.exact_copies import distinct_texts, exact_copies
 from ledgerlens.llm.languages import has_letter, identify_languages, learn_languages
 from ledgerlens.llm.mixing import mixed_texts, plan_mix
 from ledgerlens.llm.near_copies import similar_documents
@@ -24,10 +24,6 @@ from ledgerlens.llm.stored import stored
 LEAST_KNOWN = 0.05
 
 
-def _only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    return docs.join(wanted.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
-
-
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters and longer ones in no known language.
 
@@ -36,19 +32,19 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     learned = learn_languages(docs)
     if not learned.languages:
         return docs.where(has_letter())
-    found = identify_languages(docs, learned)
-    sized = docs.select("doc_id", F.length("text").alias("length")).join(found, "doc_id")
-    return _only(docs, sized.where((F.col("lang_pred") != "und") & ((F.col("score") >= LEAST_KNOWN) | (F.col("length") < 100))))
+    found = identify_languages(docs, learned, docs.columns)
+    known = (F.col("score") >= LEAST_KNOWN) | (F.length("text") < 100)
+    return found.where((F.col("lang_pred") != "und") & known).select(docs.columns)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the newest of equal texts."""
-    return _only(docs, exact_copies(docs, arrival_batches(docs)).where("kept"))
+    """Keep the newest of equal texts, once and under an id of its own."""
+    return distinct_texts(docs, exact_copies(docs, arrival_batches(docs)))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of near copies."""
-    return _only(docs, similar_documents(docs).where("doc_id = class_id"))
+    return docs.join(similar_documents(docs).where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

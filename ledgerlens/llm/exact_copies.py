@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,18 +39,19 @@ class Snapshot:
     buckets: int
 
 
-def text_digests(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and the 32-byte digest of the lower-cased text."""
+def text_digests(documents: DataFrame, carried: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``carried`` and ``digest``, the 32 bytes of the lower-cased text's."""
 
     def start():
         def work(batch: pa.RecordBatch) -> dict:
-            texts = batch.column("text").cast(pa.binary())
+            texts = batch.column("_text").cast(pa.binary())
             digests = [hashlib.sha256((x.as_py() or b"").lower()).digest() for x in texts]
-            return {"doc_id": batch.column("doc_id"), "digest": pa.array(digests, pa.binary())}
+            return {c: batch.column(c) for c in carried} | {"digest": pa.array(digests, pa.binary())}
 
         return work
 
-    return map_batches(documents.select("doc_id", "text"), "doc_id long, digest binary", start)
+    return map_batches(documents.select(*carried, F.col("text").alias("_text")),
+                       documents.select(*carried).schema.add("digest", "binary"), start)
 
 
 def _keys(digests: pa.ChunkedArray) -> np.ndarray:
@@ -83,12 +85,17 @@ def screen(groups: DataFrame, snapshot: Snapshot) -> DataFrame:
             maybe = FuseFilter.from_bytes(filters.column("filter")[0].as_py()).may_hold(_keys(new.column("digest")))
         return new.select(["digest", "keep_id", "group_size"]).append_column("maybe_known", pa.array(maybe))
 
-    new = groups.select("*", _bucket(snapshot.buckets), F.pmod("keep_id", F.lit(slices)).alias("slice"))
+    new = groups.select("*", _bucket(snapshot.buckets), F.pmod(_known_as("keep_id"), F.lit(slices)).alias("slice"))
     filters = snapshot.filters.select("*", F.explode(F.expr(f"sequence(0L, {slices - 1}L)")).alias("slice"))
     return new.groupBy("bucket", "slice").cogroup(filters.groupBy("bucket", "slice")).applyInArrow(
         probe, "digest binary, keep_id long, group_size long, maybe_known boolean")
 
 
+def _known_as(doc_id: str):
+    """An id to join by.  Null may meet id 0, so the digests must be equal too."""
+    return F.coalesce(doc_id, F.lit(0))
+
+
 def _likely(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` may be in ``wanted``, by a bit set of fixed size.
 
@@ -104,20 +111,23 @@ def _likely(documents: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _compare_bytes(matches: DataFrame, documents: DataFrame) -> None:
     """Stop if two texts of one digest differ."""
-    wanted = matches.select("digest", F.explode(F.array("keep_id", "known_id")).alias("doc_id"))
+    wanted = matches.select("digest", F.explode(F.array(_known_as("keep_id"), _known_as("known_id"))).alias("doc_id"))
     lower = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    differing = (_likely(documents.select("doc_id", "text"), wanted).join(wanted, "doc_id").groupBy("digest")
-                 .agg(F.min(lower).alias("a"), F.max(lower).alias("b")).where("a != b"))
+    likely = (_likely(documents.select(_known_as("doc_id").alias("doc_id"), "text"), wanted)
+              .select("doc_id", lower.alias("lower")).withColumn("digest", F.unhex(F.sha2("lower", 256))))
+    differing = (likely.join(wanted, ["doc_id", "digest"]).groupBy("digest")
+                 .agg(F.min("lower").alias("a"), F.max("lower").alias("b")).where("a != b"))
     if not differing.isEmpty():
         raise ValueError("different texts have the same SHA-256 digest")
 
 
 def exact_copies(documents: DataFrame, batches: list) -> DataFrame:
-    """For each document: doc_id, keep_id, group_size, kept and text_sha256.
+    """For each row of ``documents``: doc_id, keep_id, group_size, kept and text_sha256.
 
     ``batches`` are conditions that part ``documents`` into the batches in which
     they arrived; each is held against the snapshots before it.  Of equal texts
-    the one with the largest ``doc_id`` stays.  ``doc_id`` must be unique.
+    the one with the largest ``doc_id`` stays, null being the smallest.  Of rows
+    that repeat both id and text, one is kept at most.
     """
     digests = stored(text_digests(documents), "digests")
     snapshots: list[Snapshot] = []
@@ -138,6 +148,26 @@ def exact_copies(documents: DataFrame, batches: list) -> DataFrame:
     groups = snapshots[0].groups
     for more in snapshots[1:]:
         groups = groups.union(more.groups)
-    return digests.join(groups, "digest").select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_sha256"))
+    repeats = digests.groupBy("digest", "doc_id").agg(F.count("*").alias("repeats"))
+    return (repeats.join(groups, "digest").withColumn("repeat", F.explode(F.expr("sequence(1L, repeats)")))
+            .select("doc_id", "keep_id", "group_size",
+                    (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("repeat") == 1)).alias("kept"),
+                    F.lower(F.hex("digest")).alias("text_sha256")))
+
+
+def distinct_texts(documents: DataFrame, copies: DataFrame) -> DataFrame:
+    """One row of ``documents`` for each text, that which ``copies`` keeps.
+
+    Each has a ``doc_id`` of its own: where there is none, or another text has the
+    same, it is a number below zero made from the text's digest.
+    """
+    kept = stored(copies.where("kept").select("doc_id", F.unhex("text_sha256").alias("digest")), "kept")
+    owners = kept.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("digest").alias("digest"))
+    made = F.xxhash64("digest").bitwiseOR(F.lit(-1 << 63))
+    named = kept.join(owners.select("digest", F.col("doc_id").alias("own_id")), "digest", "left").select(
+        "digest", _known_as("doc_id").alias("known_as"), F.coalesce("own_id", made).alias("own_id"))
+    rows = text_digests(documents, documents.columns).select(
+        "digest", _known_as("doc_id").alias("known_as"), F.struct(*documents.columns).alias("row"))
+    found = rows.join(named, ["digest", "known_as"]).groupBy("digest", "known_as").agg(
+        F.min("row").alias("row"), F.min("own_id").alias("own_id"))
+    return found.select(*(F.col("own_id" if c == "doc_id" else f"row.{c}").alias(c) for c in documents.columns))

@@ -8,6 +8,7 @@ taking off the hits that the filter's fill alone would give.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -109,9 +110,9 @@ def has_letter() -> Column:
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
-def identify_languages(documents: DataFrame, learned: LanguageFilter) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score``, the share of the text's n-grams
-    that the language uses.
+def identify_languages(documents: DataFrame, learned: LanguageFilter, carried: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``carried``, ``lang_pred`` and ``score``, the share of the text's
+    n-grams that the language uses.
 
     Null texts and texts without a letter get ``und`` and 0.  So does every text
     if no language was learned.  A text too short for an n-gram gets the most
@@ -122,18 +123,19 @@ def identify_languages(documents: DataFrame, learned: LanguageFilter) -> DataFra
     def start():
         def work(batch: pa.RecordBatch) -> dict:
             best, score = [], []
-            for data, bounds in pieces(batch.column("text")):
+            for data, bounds in pieces(batch.column("_text")):
                 known = learned.coverage(data, bounds)
                 best.append(known.argmax(axis=0))
                 score.append(known.max(axis=0))
-            lettered = batch.column("lettered").to_numpy(zero_copy_only=False).astype(bool)
+            lettered = batch.column("_lettered").to_numpy(zero_copy_only=False).astype(bool)
             best = np.array(languages, object)[np.concatenate(best)]
-            return {"doc_id": batch.column("doc_id"), "lang_pred": pa.array(np.where(lettered, best, NO_LANGUAGE), pa.string()),
-                    "score": np.where(lettered, np.concatenate(score), 0.0)}
+            return {c: batch.column(c) for c in carried} | {
+                "lang_pred": pa.array(np.where(lettered, best, NO_LANGUAGE), pa.string()),
+                "score": np.where(lettered, np.concatenate(score), 0.0)}
 
         return work
 
     if not languages:
-        return documents.select("doc_id", F.lit(NO_LANGUAGE).alias("lang_pred"), F.lit(0.0).alias("score"))
-    return map_batches(documents.select("doc_id", F.lower("text").alias("text"), has_letter().alias("lettered")),
-                       "doc_id long, lang_pred string, score double", start)
+        return documents.select(*carried, F.lit(NO_LANGUAGE).alias("lang_pred"), F.lit(0.0).alias("score"))
+    return map_batches(documents.select(*carried, F.lower("text").alias("_text"), has_letter().alias("_lettered")),
+                       documents.select(*carried).schema.add("lang_pred", "string").add("score", "double"), start)

@@ -43,9 +43,9 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_batches(documents: DataFrame) -> list:
-    """Conditions for the older and the newer half of the documents, by ``doc_id``."""
+    """Conditions for the older and the newer half of the documents, by ``doc_id``; null is older."""
     middle = documents.agg(F.percentile_approx("doc_id", 0.5)).first()[0] or 0
-    return [F.col("doc_id") <= middle, F.col("doc_id") > middle]
+    return [F.col("doc_id").isNull() | (F.col("doc_id") <= middle), F.col("doc_id") > middle]
 
 
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

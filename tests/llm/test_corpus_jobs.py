@@ -334,3 +334,20 @@ def test_texts_without_labels_stay(docs, spark):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     left = corpus_pipeline.known_languages(spark, unlabelled, "")
     assert sorted(r.doc_id for r in left.collect()) == [i for i in range(len(TEXTS)) if i not in (0, 1, 2, 18)]
+
+
+def test_repeated_rows_and_rows_without_id(spark):
+    texts = [" ".join(words(200, i)) for i in range(6)]
+    ids = [(1, 0)] * 3 + [(2, 1), (2, 2), (9, 1), (2, 1)] + [(None, 3)] * 2 + [(None, 0), (None, 4), (0, 5)]
+    docs = spark.createDataFrame([(i, texts[t], "en", "a", len(texts[t])) for i, t in ids], SCHEMA)
+    copies = exact_copies(docs, queries.arrival_batches(docs)).collect()
+    assert len(copies) == len(ids)
+    kept = [(-1 if r.keep_id is None else r.keep_id, r.group_size) for r in copies if r.kept]
+    assert sorted(kept) == [(-1, 1), (-1, 2), (0, 1), (1, 4), (2, 1), (9, 3)]
+    left = docs
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        left = stage(spark, left, "")
+    left = left.collect()
+    assert sorted(r.text for r in left) == sorted(texts)
+    named = {texts.index(r.text): r.doc_id for r in left}
+    assert [named[t] for t in (0, 1, 2, 5)] == [1, 9, 2, 0] and len(set(named.values())) == 6 and named[3] < 0 and named[4] < 0
