@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.learning import learning_sample
+from ledgerlens.llm.learning import is_held_out
+from ledgerlens.llm.stored import stored
 from ledgerlens.llm.texts import map_batches, mix, pieces, sums
 
 GRAM_BYTES = 4
@@ -25,7 +26,7 @@ PROBES = 3
 #: the common ones of a language to 20,000.
 COMMON_SHARE = 1 / 20_000
 SLOTS = 1 << 18
-LEARNING_TEXTS = 20_000
+LEARNING_TEXTS = 20_000  # of each language
 NO_LANGUAGE = "und"
 
 
@@ -70,39 +71,45 @@ class LanguageFilter:
 
 
 def learn_languages(labelled: DataFrame, most: int = LEARNING_TEXTS) -> LanguageFilter:
-    """Learn from ``doc_id``, ``text`` and ``lang`` of at most so many rows that
-    are not held out; rows without a language teach nothing."""
-    sample = learning_sample(labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang"), most)
-    texts = labelled.select("doc_id", F.lower("text").alias("text")).join(sample, "doc_id")
+    """Learn from ``doc_id``, ``text`` and ``lang`` of rows that are not held out.
+
+    Of a language with more than ``most`` rows, about so many are drawn by the hash
+    of ``doc_id``; a rarer one gives all.  Rows without a language teach nothing.
+    """
+    taught = labelled.where("lang IS NOT NULL AND text IS NOT NULL").where(~is_held_out())
+    sizes = stored(taught.groupBy("lang").agg(F.count("*").alias("size")), "languages")
+    languages = [row.lang for row in sizes.orderBy(F.desc("size"), "lang").collect()]
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) / (1 << 32)
+    texts = (taught.join(F.broadcast(sizes), "lang").where(place * F.col("size") < most)
+             .select("lang", F.lower("text").alias("text")))
 
     def start():
         def work(batch: pa.RecordBatch) -> dict:
-            rows = {"lang": [], "gram": [], "n": [], "texts": []}
+            rows = {"lang": [], "gram": [], "n": []}
             langs = np.array(batch.column("lang").to_pylist(), object)
             for lang in sorted(set(langs)):
                 own = batch.column("text").filter(pa.array(langs == lang))
                 found = [byte_grams(*piece)[0] for piece in pieces(own)]
                 gram, n = np.unique(np.concatenate(found), return_counts=True)
-                rows["lang"] += [lang] * (len(gram) + 1)
-                rows["gram"] += [gram.astype(np.int64), [-1]]  # -1 counts the texts
-                rows["n"] += [n, [0]]
-                rows["texts"] += [np.zeros(len(gram), np.int64), [len(own)]]
+                rows["lang"] += [lang] * len(gram)
+                rows["gram"].append(gram)
+                rows["n"].append(n)
             return {k: v if k == "lang" else np.concatenate(v).astype(np.int64) for k, v in rows.items()}
 
         return work
 
-    counts = map_batches(texts, "lang string, gram long, n long, texts long", start)
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"), F.sum("texts").alias("texts"))
+    counts = map_batches(texts, "lang string, gram long, n long", start)
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     common = (counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-              .join(totals, "lang").where(F.col("gram").eqNullSafe(-1) | (F.col("n") >= F.col("total") * COMMON_SHARE))
-              .groupBy("lang", "texts").agg(F.collect_list("gram").alias("grams")).collect())
-    common.sort(key=lambda row: (-row.texts, row.lang))
-    slots = np.zeros((len(common) // 64 + 1, SLOTS), np.uint64)
-    for i, row in enumerate(common):
-        grams = np.array([g for g in row.grams if g >= 0], np.int64).astype(np.uint64)
-        for probe in slots_of(grams):
+              .join(totals, "lang").where(F.col("n") >= F.col("total") * COMMON_SHARE)
+              .groupBy("lang").agg(F.collect_list("gram").alias("grams")).collect())
+    slots = np.zeros((len(languages) // 64 + 1, SLOTS), np.uint64)
+    number = {lang: i for i, lang in enumerate(languages)}
+    for row in common:
+        i = number[row.lang]
+        for probe in slots_of(np.array(row.grams, np.int64).astype(np.uint64)):
             np.bitwise_or.at(slots[i // 64], probe.astype(np.int64), np.uint64(1 << i % 64))
-    return LanguageFilter([row.lang for row in common], slots)
+    return LanguageFilter(languages, slots)
 
 
 def has_letter() -> Column:

@@ -298,6 +298,14 @@ def test_languages_of_held_out_texts(corpus, docs, empty):
     assert {r.lang_pred for r in identify_languages(docs, learn_languages(empty)).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_beside_a_common_one(spark):
+    texts = [(i, "the common words of many texts", "en") for i in range(3000)] + [(3000 + i, "слова редкого языка", "ru") for i in range(6)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    learned = learn_languages(docs, 20)
+    assert learned.languages == ["en", "ru"]
+    assert identify_languages(docs, learned).join(docs, "doc_id").where("lang != lang_pred").count() == 0
+
+
 def test_scores_of_held_out_texts(corpus, docs):
     documents, labels = corpus
     toxicity = learn_toxicity(documents, labels)
