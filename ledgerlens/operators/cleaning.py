@@ -22,7 +22,7 @@ from ledgerlens.functions.text import collapse_ws, is_blank, sentence_case, titl
 from ledgerlens.operators.medians import exact_median, exact_median_counts
 from ledgerlens.operators.sizing import broadcast_if_small
 from ledgerlens.session import shared_dir
-from ledgerlens.schemas import EXPORT_COLUMNS, MONEY
+from ledgerlens.schemas import EXPORT_COLUMNS, LANDING_COLUMNS, MONEY
 
 OUTLIER_THRESHOLD = 1_000_000
 CREDIT_CARD_KEYS = ["credit card", "cc", "credit", "creditcard"]
@@ -238,33 +238,39 @@ def flag_outliers(raw: DataFrame, threshold=OUTLIER_THRESHOLD,
 QUARANTINE_REASON = "quarantine_reason"
 
 
-def clean_transactions(raw: DataFrame, threshold=OUTLIER_THRESHOLD) -> DataFrame:
-    """The main cleaner: raw export to typed transactions, with row flags.
+def _quarantine() -> tuple[Column, Column]:
+    """The first column of a raw row that does not parse, and its text; else nulls."""
+    unread = [("transaction_date", parse_date("transaction_date").isNull()),
+              ("amount", amount_error("amount")),
+              ("balance_after_transaction", parse_decimal("balance_after_transaction").isNull())]
+    return (F.coalesce(*[F.when(failed, F.lit(c)) for c, failed in unread]),
+            F.coalesce(*[F.when(failed, F.struct(F.col(c).alias("text"))) for c, failed in unread])["text"])
 
-    Exact copies (all 13 texts equal) are dropped first; medians are taken
-    over all rows before that.  The result has the 14 transaction columns plus
-    ``copies`` (raw rows folded into the row), ``amount_imputed``,
-    ``balance_fixed``, ``quarantine_reason`` (null for good rows, else the
-    first column that failed to parse: transaction_date, amount or
-    balance_after_transaction) and ``rejected_text`` (that column's raw text).
+
+def quarantine_reason() -> Column:
+    """The first of date, amount and balance that keeps a raw row out of the
+    transactions table because it does not parse; null for a usable row."""
+    return _quarantine()[0]
+
+
+def typed_transactions(rows: DataFrame, medians: DataFrame, threshold=OUTLIER_THRESHOLD) -> DataFrame:
+    """Turn each raw row into the 14 transaction columns, ``amount_imputed``,
+    ``balance_fixed``, ``quarantine_reason`` and ``rejected_text``.
+
+    ``medians`` comes from ``category_median``, usually over more rows than
+    these.  Of the other columns of ``rows`` all but the landing columns stay.
     """
-    medians = materialised_medians(raw)
-    distinct = raw.groupBy(*EXPORT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    with_fill = _impute(distinct, medians, category_label())
-    date = parse_date("transaction_date")
+    others = [c for c in rows.columns if c not in EXPORT_COLUMNS and c not in LANDING_COLUMNS]
     balance = parse_decimal("balance_after_transaction")
     amount_blank = is_blank("amount")
-    parsed_amount = parse_amount("amount")
-    amount = F.when(amount_blank, F.col("_fill")).otherwise(parsed_amount)
-    reason = (F.when(date.isNull(), F.lit("transaction_date"))
-              .when(~amount_blank & parsed_amount.isNull(), F.lit("amount"))
-              .when(balance.isNull(), F.lit("balance_after_transaction")))
-    return with_fill.select(
+    amount = F.when(amount_blank, F.col("_fill")).otherwise(parse_amount("amount"))
+    reason, text = _quarantine()
+    return _impute(rows, medians, category_label()).select(
         trim_ws("transaction_id").alias("transaction_id"),
         trim_ws("customer_id").alias("customer_id"),
         customer_name_text().alias("customer_name"),
         account_type_label().alias("account_type"),
-        date.alias("transaction_date"),
+        parse_date("transaction_date").alias("transaction_date"),
         trim_ws("transaction_time").alias("transaction_time"),
         title_case(trim_ws("transaction_type")).alias("transaction_type"),
         category_label().alias("category"),
@@ -274,16 +280,28 @@ def clean_transactions(raw: DataFrame, threshold=OUTLIER_THRESHOLD) -> DataFrame
         payment_mode_label().alias("payment_mode"),
         status_label().alias("status"),
         outlier_flag(amount, threshold).alias("is_outlier"),
-        F.col("copies"),
+        *others,
         (amount_blank & F.col("_fill").isNotNull()).alias("amount_imputed"),
         balance_was_fixed(balance).alias("balance_fixed"),
         reason.alias(QUARANTINE_REASON),
-        F.when(date.isNull(), F.col("transaction_date"))
-        .when(~amount_blank & parsed_amount.isNull(), F.col("amount"))
-        .when(balance.isNull(), F.col("balance_after_transaction")).alias("rejected_text"),
+        text.alias("rejected_text"),
     )
 
 
+def clean_transactions(raw: DataFrame, threshold=OUTLIER_THRESHOLD) -> DataFrame:
+    """The main cleaner: raw export to typed transactions, with row flags.
+
+    Exact copies (all 13 texts equal) are dropped first; medians are taken
+    over all rows before that.  The result has the 14 transaction columns plus
+    ``copies`` (raw rows folded into the row), ``amount_imputed``,
+    ``balance_fixed``, ``quarantine_reason`` (null for good rows, else the
+    first column that failed to parse: transaction_date, amount or
+    balance_after_transaction) and ``rejected_text`` (that column's raw text).
+    """
+    distinct = raw.groupBy(*EXPORT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return typed_transactions(distinct, materialised_medians(raw), threshold)
+
+
 def cleaning_counters(flagged: DataFrame) -> DataFrame:
     """The four cleaning counters from ``clean_transactions`` output.
 

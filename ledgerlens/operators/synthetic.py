@@ -73,7 +73,8 @@ def inject_duplicates(raw: DataFrame, first_rate: int = 25, second_rate: int = 1
 #: exclude each other, in this order.
 DEFECT_RATES = {
     "misspelt": 60,         # a spelling that cleaning knows, in any label column
-    "blank_label": 15,      # an empty category or payment mode
+    "blank_category": 15,
+    "blank_payment_mode": 15,
     "shouted": 50,          # all capitals
     "padded": 40,           # a tab before and a no-break space after the text
     "other_date": 300,      # a date layout other than year-month-day
@@ -93,7 +94,6 @@ KNOWN_ALIASES = {
     "payment_mode": L.PAYMENT_MODE_ALIASES,
 }
 LABEL_COLUMNS = ["customer_name", "account_type", "transaction_type", "category", "city", "payment_mode", "status"]
-CAN_BE_BLANK = ["category", "payment_mode"]
 
 
 def _defects(column: str, clean: Column, options: list[tuple[int, Column]]) -> Column:
@@ -120,9 +120,9 @@ def _misspelt(column: str) -> Column:
 
 def _dirty_label(column: str, rates: dict[str, int]) -> Column:
     text = F.col(column)
-    blank = rates["blank_label"] if column in CAN_BE_BLANK else 0
+    shouted = F.when(F.lower(F.upper(text)) == F.lower(text), F.upper(text))  # not where letters are lost
     return _defects(column, text, [
-        (rates["misspelt"], _misspelt(column)), (blank, F.lit("")), (rates["shouted"], F.upper(text)),
+        (rates["misspelt"], _misspelt(column)), (rates.get(f"blank_{column}", 0), F.lit("")), (rates["shouted"], shouted),
         (rates["padded"], F.concat(F.lit("\t"), text, F.lit("\u00a0")))])
 
 

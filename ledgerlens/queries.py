@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import analyses, cleaning, customers, quality, reports, sketches
 from ledgerlens.operators import ledger, synthetic, views, windows
-from ledgerlens.plans import clean_export, publish, reporting, warehouse
+from ledgerlens.operators import payments, reconciliation, restatements, segments, statements, suggestions
+from ledgerlens.plans import clean_export, corrections, indexed, publish, reporting, round_trip, warehouse
 from ledgerlens.session import run_dir
 from ledgerlens.sources.tables import read_table
 from ledgerlens.streaming import jobs
@@ -28,6 +29,10 @@ def _raw(spark, data_dir):
     return read_table(spark, data_dir, "txn_raw")
 
 
+def _booked(spark, data_dir):
+    return read_table(spark, data_dir, "core_ledger")
+
+
 def _dims(spark, data_dir):
     return read_table(spark, data_dir, "customers"), read_table(spark, data_dir, "branches")
 
@@ -414,6 +419,50 @@ def q_ingest_raw_files(spark, data_dir):
                                     run_dir(spark, "ingest_raw_files") + "/staging")
 
 
+def q_merge_export_corrections(spark, data_dir):
+    out = run_dir(spark, "merge_export_corrections")
+    warehouse.write_warehouse(_posted(spark, data_dir), f"{out}/warehouse")
+    corrections.merge_export_corrections(_raw(spark, data_dir), f"{out}/warehouse", f"{out}/journal")
+    return warehouse.read_warehouse(spark, f"{out}/warehouse")
+
+
+def q_update_monthly_summary(spark, data_dir):
+    cust, br = _dims(spark, data_dir)
+    out = run_dir(spark, "update_monthly_summary")
+    warehouse.write_warehouse(_posted(spark, data_dir), f"{out}/warehouse")
+    corrections.start_summary(f"{out}/warehouse", f"{out}/journal", cust, br)
+    corrections.merge_export_corrections(_raw(spark, data_dir), f"{out}/warehouse", f"{out}/journal")
+    return corrections.update_monthly_summary(cust, br, f"{out}/journal")
+
+
+def q_cleaning_round_trip(spark, data_dir):
+    return round_trip.cleaning_round_trip(_posted(spark, data_dir), run_dir(spark, "cleaning_round_trip"))
+
+
+def q_publish_indexed_transactions(spark, data_dir):
+    return indexed.publish_indexed_transactions(_posted(spark, data_dir), run_dir(spark, "indexed") + "/transactions")
+
+
+def q_customer_segments(spark, data_dir):
+    """The segments; their profiles are written beside them."""
+    out = run_dir(spark, "customer_segments")
+    found = segments.customer_segments(_posted(spark, data_dir))
+    found.write.parquet(f"{out}/customers")
+    found = spark.read.schema(found.schema).parquet(f"{out}/customers")
+    segments.segment_profiles(found, _posted(spark, data_dir)).write.parquet(f"{out}/segments")
+    return found.drop("profile")
+
+
+def q_payment_after_failure(spark, data_dir):
+    """The failed payments; totals per payment mode are written beside them."""
+    out = run_dir(spark, "payment_after_failure")
+    found = payments.payment_after_failure(_posted(spark, data_dir))
+    found.write.parquet(f"{out}/failures")
+    found = spark.read.schema(found.schema).parquet(f"{out}/failures")
+    payments.failures_paid_later(found).write.parquet(f"{out}/payment_modes")
+    return found
+
+
 # ------------------------------------------------------------- streaming
 # The raw table stands for the landing folder: one file, or a folder of part files.
 
@@ -435,5 +484,38 @@ def q_stream_spend_by_month(spark, data_dir):
 
 
 def q_account_floor_breaches(spark, data_dir):
-    core = spark.read.parquet(f"{data_dir}/core_ledger.parquet")
-    return ledger.account_floor_breaches(core, read_table(spark, data_dir, "customers"))
+    return ledger.account_floor_breaches(_booked(spark, data_dir), read_table(spark, data_dir, "customers"))
+
+
+# ------------------------------------------------------------- accounts and payments
+
+def q_reconcile_core_ledger(spark, data_dir):
+    return reconciliation.reconcile_core_ledger(_posted(spark, data_dir), _booked(spark, data_dir))
+
+
+def q_ledger_break_totals(spark, data_dir):
+    return reconciliation.break_totals(q_reconcile_core_ledger(spark, data_dir))
+
+
+def q_monthly_account_statements(spark, data_dir):
+    return statements.monthly_account_statements(read_table(spark, data_dir, "customers"), _posted(spark, data_dir))
+
+
+def q_average_daily_balances(spark, data_dir):
+    return statements.average_daily_balances(_booked(spark, data_dir))
+
+
+def q_payment_failure_alerts(spark, data_dir):
+    return payments.payment_failure_alerts(_posted(spark, data_dir))
+
+
+def q_monthly_report_restatements(spark, data_dir):
+    return restatements.monthly_report_restatements(_raw(spark, data_dir))
+
+
+def q_suggest_label_aliases(spark, data_dir):
+    return suggestions.suggest_label_aliases(_raw(spark, data_dir), read_table(spark, data_dir, "branches"))
+
+
+def q_suggest_categories(spark, data_dir):
+    return suggestions.suggest_categories(_posted(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Declared schemas of the four bank tables.
+"""Declared schemas of the bank tables.
 
 Tables are always read with these schemas, never with an inferred one.  The
 raw export keeps every export column as text so that no defect is lost before
@@ -50,6 +50,9 @@ TRANSACTIONS = T.StructType([
 #: The 13 text columns of a raw export file, in file order.
 EXPORT_COLUMNS = [f.name for f in TRANSACTIONS.fields if f.name != "is_outlier"]
 
+#: What landing adds to the export's texts.
+LANDING_COLUMNS = ["source_file", "received_at"]
+
 RAW_EXPORT = T.StructType([T.StructField(c, T.StringType()) for c in EXPORT_COLUMNS])
 
 #: The raw export as landed: the 13 texts plus the landing file and time.
@@ -63,11 +66,21 @@ TRANSACTION_COLUMNS = [f.name for f in TRANSACTIONS.fields]
 #: The published transactions table: the 14 columns plus its 'yyyy-MM' partition column.
 PUBLISHED = T.StructType(TRANSACTIONS.fields + [T.StructField("month", T.StringType())])
 
+#: What the core system booked.
+CORE_LEDGER = T.StructType([
+    T.StructField("transaction_id", T.StringType()),
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("booked_at", T.TimestampNTZType()),
+    T.StructField("signed_amount", MONEY),
+    T.StructField("balance", T.DecimalType(14, 2)),
+])
+
 SCHEMAS = {
     "branches": BRANCHES,
     "customers": CUSTOMERS,
     "txn_posted": TRANSACTIONS,
     "txn_raw": RAW_LANDED,
+    "core_ledger": CORE_LEDGER,
 }
 
 #: Declared text widths and NOT NULL flags, (column, width or None, not_null).

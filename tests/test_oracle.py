@@ -6,8 +6,8 @@ from __future__ import annotations
 import pytest
 
 from ledgerlens import queries as Q
-from ledgerlens.operators import (analyses, customers, ledger, quality, reports, views,
-                                  windows)
+from ledgerlens.operators import (analyses, customers, ledger, payments, quality, reconciliation, reports,
+                                  statements, views, windows)
 from tests.conftest import assert_same, duck, spark_rows
 
 CASES = {
@@ -59,6 +59,12 @@ CASES = {
     "assign_transaction_ids": (Q.q_assign_transaction_ids, ledger.ASSIGN_TRANSACTION_IDS_SQL),
     "ledger_replay": (Q.q_ledger_replay, ledger.LEDGER_REPLAY_SQL),
     "account_floor_breaches": (Q.q_account_floor_breaches, ledger.ACCOUNT_FLOOR_BREACHES_SQL),
+    "reconcile_core_ledger": (Q.q_reconcile_core_ledger, reconciliation.RECONCILE_CORE_LEDGER_SQL),
+    "ledger_break_totals": (Q.q_ledger_break_totals, reconciliation.BREAK_TOTALS_SQL),
+    "monthly_account_statements": (Q.q_monthly_account_statements, statements.MONTHLY_ACCOUNT_STATEMENTS_SQL),
+    "average_daily_balances": (Q.q_average_daily_balances, statements.AVERAGE_DAILY_BALANCES_SQL),
+    "payment_failure_alerts": (Q.q_payment_failure_alerts, payments.PAYMENT_FAILURE_ALERTS_SQL),
+    "payment_after_failure": (Q.q_payment_after_failure, payments.PAYMENT_AFTER_FAILURE_SQL),
     "ledger_balance_drift": (Q.q_ledger_balance_drift, ledger.LEDGER_BALANCE_DRIFT_SQL),
 }
 
