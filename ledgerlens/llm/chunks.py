@@ -1,72 +1,87 @@
 """Encode texts chunk by chunk, remembering the ids of chunks seen before.
 
 Most words repeat.  A tokenizer that never joins the characters on both sides
-of certain boundaries gives the same ids chunk by chunk as for the whole text.
-The caller states those boundaries by a pattern that matches one chunk.
+of certain places gives the same ids chunk by chunk as for the whole text.  The
+caller marks these places in the bytes of the texts.  Chunks are told apart by
+64-bit hashes within a few megabytes of text, and by their bytes beyond it, so only
+distinct ones are looked up one by one.
 """
 
 from __future__ import annotations
 
-import re
 from array import array
 from collections.abc import Callable
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-KEPT_CHUNKS = 600_000
+from ledgerlens.llm.texts import TextReader, pieces
+
+KEPT_CHUNKS = 1_000_000
 LONGEST_KEPT = 40
+BYTES_AT_ONCE = 4 << 20
+
+
+def gather(values: np.ndarray, begin: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The stretches ``values[begin:begin + length]``, one after the other."""
+    ends = np.cumsum(length)
+    return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin - ends + length, length)]
 
 
 class ChunkEncoder:
-    """``encode`` maps a list of distinct chunks to their lists of ids.  The
-    matches of ``chunk`` must cover any text.  ``known`` holds the ids of chunks
+    """``encode`` maps a list of distinct chunks to their lists of ids.  ``cuts``
+    marks the bytes where a chunk may begin.  ``known`` holds the ids of chunks
     seen before and grows up to a fixed size."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], chunk: re.Pattern, known: dict[str, bytes]):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], cuts: Callable[[np.ndarray], np.ndarray],
+                 known: dict[bytes, bytes]):
         self.encode = encode
-        self.chunk = chunk
+        self.cuts = cuts
         self.known = known
+        self.reader = TextReader()
+
+    def __call__(self, texts: pa.Array, end: int | None = None) -> pa.ListArray:
+        """Each text's ids, and ``end`` after them; null counts as empty."""
+        lengths, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+        for data, bounds in pieces(texts, BYTES_AT_ONCE):
+            ids, first = self._piece(data, bounds)
+            if end is not None:
+                ids = np.insert(ids, first[1:], end)
+                first = first + np.arange(len(first))
+            found.append(ids)
+            lengths.append(np.diff(first))
+        ends = np.cumsum(np.concatenate([[0], *lengths])).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found)))
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        found = [self.chunk.findall(text) for text in texts]
+    def _piece(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of consecutive texts, and where each text begins in them."""
+        begins = np.zeros(len(data) + 1, bool)
+        begins[:-1] = self.cuts(data)
+        begins[bounds] = True
+        begin = np.flatnonzero(begins[:-1])
+        end = np.append(begin[1:], len(data))
+        hashes = self.reader.spans(data, bounds, begin, end).hashes
+        _, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+        raw = data.tobytes()
+        chunks = [raw[a:b] for a, b in zip(begin[first].tolist(), end[first].tolist())]
         known = self.known
-        new = list(set(chain.from_iterable(found)).difference(known))
-        for chunk, ids in zip(new, self.encode(new)):
+        new = list(set(chunks).difference(known))
+        for chunk, ids in zip(new, self.encode([chunk.decode() for chunk in new])):
             known[chunk] = array("I", ids).tobytes()
-        out = [b"".join(map(known.__getitem__, own)) for own in found]
+        own = [known[chunk] for chunk in chunks]
         full = len(known) > KEPT_CHUNKS
         for chunk in new:
             if full or len(chunk) > LONGEST_KEPT:
                 del known[chunk]
-        return out
+        size = np.array([len(ids) // 4 for ids in own], np.int64)
+        length = size[place]
+        ids = gather(np.frombuffer(b"".join(own), np.int32), (np.cumsum(size) - size)[place], length)
+        return ids, np.append(0, np.cumsum(length))[np.searchsorted(begin, bounds)]
 
 
 def worker_memory(spark: SparkSession) -> Broadcast:
     """A dictionary that each Python worker has of its own and keeps from task
     to task, as it keeps any broadcast value.  For what can be worked out again."""
     return spark.sparkContext.broadcast({})
-
-
-def id_lists(encoded: list[bytes]) -> pa.ListArray:
-    """An Arrow column of integer lists from texts' encoded ids."""
-    ends = np.cumsum([0, *(len(x) // 4 for x in encoded)], dtype=np.int32)
-    return pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(encoded), "<i4")))
-
-
-def text_groups(texts: pa.Array, characters: int = 1 << 21):
-    """Consecutive texts as lists of strings, about so many characters at a time; null counts as empty."""
-    group, size = [], 0
-    for text in texts:
-        text = text.as_py() or ""
-        group.append(text)
-        size += len(text)
-        if size >= characters:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group

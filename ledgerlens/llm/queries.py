@@ -11,12 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.bit_slices import search_vectors
 from ledgerlens.llm.exact_copies import exact_copies
 from ledgerlens.llm.languages import identify_languages, learn_languages
 from ledgerlens.llm.learning import is_held_out
 from ledgerlens.llm.licences import scan_licences
 from ledgerlens.llm.mixing import plan_mix
 from ledgerlens.llm.near_copies import similar_documents
+from ledgerlens.llm.phrases import collocations
 from ledgerlens.llm.quality_network import score_quality
 from ledgerlens.llm.quality_rules import judge_quality, text_statistics
 from ledgerlens.llm.sentence_pieces import decode_ids, encode_texts
@@ -103,3 +105,13 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_dir(spark, "token-ids")
     write_token_files(read_documents(spark, data_dir), path, tokenizer_file("byte_bpe_50k.json").decode())
     return token_index(read_token_files(spark, path))
+
+
+def vector_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector of the table ``embeddings``."""
+    return search_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return collocations(read_documents(spark, data_dir))

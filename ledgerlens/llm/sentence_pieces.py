@@ -17,19 +17,25 @@ import re
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from ledgerlens.llm.chunks import ChunkEncoder, id_lists, text_groups, worker_memory
+from ledgerlens.llm.chunks import ChunkEncoder, worker_memory
 from ledgerlens.llm.texts import map_batches
 
 UNKNOWN_PENALTY = 10.0
 
-#: Up to the next space or line feed; holds where no piece goes on past one.
-WORD_CHUNK = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-WHOLE_TEXT = re.compile(r"(?s).+")
+
+def word_cuts(data: np.ndarray) -> np.ndarray:
+    """Each first space or line feed after other bytes.  No piece goes on past
+    such a place, unless the vocabulary has pieces with a space after a letter."""
+    gap = (data == 32) | (data == 10)
+    cuts = gap.copy()
+    cuts[1:] &= ~gap[:-1]
+    return cuts
 
 
 class PieceModel:
@@ -65,7 +71,8 @@ class PieceModel:
                     self.single.add(text)
         self.automaton.make_automaton()
         spanning = any(re.search(r"[^ \n][ \n]", text) for text in self.automaton)
-        self.chunk = WHOLE_TEXT if spanning else WORD_CHUNK
+        self.cuts = (lambda data: np.zeros(len(data), bool)) if spanning else word_cuts
+        self.bytes = pa.array(self.bytes_of, pa.large_binary())
         self.unknown_score = lowest - UNKNOWN_PENALTY
 
     def encode(self, text: str) -> list[int]:
@@ -105,9 +112,27 @@ class PieceModel:
                 if total > best[last + 1]:
                     best[last + 1], step[last + 1] = total, (piece, length)
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ``ids``, without the space that ``encode_texts`` puts first."""
-        return b"".join(map(self.bytes_of.__getitem__, ids))[1:].decode(errors="replace")
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts of lists of ids, without the space that ``encode_texts`` puts first."""
+        found = self.bytes.take(ids.flatten())
+        _, at, data = found.buffers()
+        at = np.frombuffer(at, np.int64)[:len(found) + 1]
+        ends = at[np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0)))]
+        full = np.diff(ends) > 0
+        data = np.delete(np.frombuffer(data or b"", np.uint8)[:ends[-1]], ends[:-1][full])
+        ends = ends - np.append(0, np.cumsum(full))
+        texts = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+        try:
+            return texts.cast(pa.large_string()).cast(pa.string())
+        except pa.ArrowInvalid:  # ids that no text gives
+            return pa.array([text.as_py().decode(errors="replace") for text in texts], pa.string())
+
+
+def with_space(texts: pa.Array) -> pa.Array:
+    """A space before each text, as these vocabularies expect; none where it is empty or null."""
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    space, nothing = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
+    return pc.binary_join_element_wise(pc.if_else(pc.equal(texts, nothing), nothing, space), texts, nothing)
 
 
 def encode_texts(df: DataFrame, model: bytes, ranked: bool = True) -> DataFrame:
@@ -122,14 +147,11 @@ def encode_texts(df: DataFrame, model: bytes, ranked: bool = True) -> DataFrame:
 
     def start():
         pieces = PieceModel(model, ranked)
-        encoder = ChunkEncoder(lambda chunks: [pieces.encode(x) for x in chunks], pieces.chunk, known.value)
+        encoder = ChunkEncoder(lambda chunks: [pieces.encode(x) for x in chunks], pieces.cuts, known.value)
 
         def work(batch: pa.RecordBatch) -> dict:
-            encoded = []
-            for texts in text_groups(batch.column("text")):
-                encoded += encoder([" " + x if x else "" for x in texts])
-            counts = np.array([len(x) // 4 for x in encoded], np.int32)
-            return {c: batch.column(c) for c in keep} | {"ids": id_lists(encoded), "n_pieces": counts}
+            ids = encoder(with_space(batch.column("text")))
+            return {c: batch.column(c) for c in keep} | {"ids": ids, "n_pieces": pc.list_value_length(ids)}
 
         return work
 
@@ -147,8 +169,7 @@ def decode_ids(df: DataFrame, model: bytes) -> DataFrame:
         pieces = PieceModel(model)
 
         def work(batch: pa.RecordBatch) -> dict:
-            texts = pa.array([pieces.decode(x.as_py() or ()) for x in batch.column("ids")], pa.string())
-            return {c: batch.column(c) for c in names} | {"text": texts}
+            return {c: batch.column(c) for c in names} | {"text": pieces.decode(batch.column("ids"))}
 
         return work
 

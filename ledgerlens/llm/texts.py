@@ -125,18 +125,22 @@ class TextReader:
             yield self.words(data, bounds)
 
     def words(self, data: np.ndarray, bounds: np.ndarray) -> Words:
+        kind = np.zeros(len(data) + 2, np.uint8)
+        kind[1:-1] = self.kinds[data]
+        edge = kind[1:] != kind[:-1]
+        edge[bounds] = True
+        begin = np.flatnonzero(edge & (kind[1:] != 0))
+        end = np.flatnonzero(edge & (kind[:-1] != 0))
+        return self.spans(data, bounds, begin, end)
+
+    def spans(self, data: np.ndarray, bounds: np.ndarray, begin: np.ndarray, end: np.ndarray) -> Words:
+        """As ``words``, for words that begin and end at given bytes."""
         n = len(data)
         if n + 1 > len(self.powers):
             steps = np.full((2, max(n, PIECE_BYTES) + 1), STEP, np.uint64)
             steps[1] = INVERSE_STEP
             steps[:, 0] = 1
             self.powers, self.inverse = np.multiply.accumulate(steps, axis=1)
-        kind = np.zeros(n + 2, np.uint8)
-        kind[1:-1] = self.kinds[data]
-        edge = kind[1:] != kind[:-1]
-        edge[bounds] = True
-        begin = np.flatnonzero(edge & (kind[1:] != 0))
-        end = np.flatnonzero(edge & (kind[:-1] != 0))
         prefix = np.zeros(n + 1, np.uint64)
         np.cumsum(self.codes[data] * self.powers[:n], out=prefix[1:])
         found = Words(data, bounds, begin, end, np.searchsorted(begin, bounds), None, prefix, self.inverse)

@@ -8,8 +8,10 @@ stripes of a file in parallel.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import string
 import zlib
 
 import numpy as np
@@ -18,17 +20,43 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlens.llm.chunks import ChunkEncoder, id_lists, text_groups, worker_memory
+from ledgerlens.llm.chunks import ChunkEncoder, worker_memory
 from ledgerlens.llm.stored import stored
 from ledgerlens.llm.texts import map_batches
 
 END_ID = 0
 
-#: A run of Latin letters that no digit follows, or else all up to the next white
-#: space.  Byte-level vocabularies never join characters across these ends.
-#: White space is meant in the Unicode sense, so without U+001C to U+001F.
-CHUNK = re.compile(
-    r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+(?!\w)|[^\S\x1c-\x1f]*[^ \t\n\r]*[\S\x1c-\x1f]|[^\S\x1c-\x1f]+")
+#: Kinds of bytes: 1 ASCII letters, 2 other visible ASCII characters, 3 first
+#: bytes of characters that are never white space, 4 line feeds, 0 all others.
+KINDS = np.zeros(256, np.uint8)
+KINDS[33:127] = 2
+KINDS[[ord(c) for c in string.ascii_letters]] = 1
+KINDS[0xC3:0xE0] = 3
+KINDS[10] = 4
+DIGIT = np.isin(np.arange(256), list(string.digits.encode()))
+
+
+def chunk_cuts(data: np.ndarray, special: list[bytes]) -> np.ndarray:
+    """Bytes at which byte-level vocabularies begin a new word: a space before a
+    visible character, a symbol after a letter, and what follows a single line feed.
+
+    Special tokens, with the white space before them, are never cut.
+    """
+    kind = KINDS[data]
+    visible = (kind > 0) & (kind < 4)
+    cuts = np.zeros(len(data), bool)
+    cuts[:-1] = (data[:-1] == 32) & visible[1:]
+    cuts[1:] |= (kind[:-1] == 1) & (kind[1:] == 2) & ~DIGIT[data[1:]]
+    cuts[2:] |= visible[:-2] & (kind[1:-1] == 4) & visible[2:]
+    text = data.tobytes() if special else b""
+    for token in special:
+        for found in re.finditer(rb"\s*" + re.escape(token), text) if token in text else ():
+            cuts[found.start() + 1:found.end()] = False
+    return cuts
+
+
+#: How byte-level vocabularies write a space.
+SPACE = "\u0120"
 
 ORC_OPTIONS = {
     "compression": "lz4",
@@ -39,28 +67,36 @@ ORC_OPTIONS = {
 }
 
 
+def token_encoder(tokenizer: str, known: dict[bytes, bytes] | None = None) -> ChunkEncoder:
+    """An encoder of texts by ``tokenizer``, the JSON of a byte-level tokenizer.
+
+    Special tokens in a text get their own id, as the tokenizers library gives it.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core already
+    model = Tokenizer.from_str(tokenizer)
+    special = [token["content"].encode() for token in json.loads(tokenizer)["added_tokens"]]
+
+    def encode(chunks: list[str]) -> list[list[int]]:
+        # Most new chunks are plain words, which the vocabulary's merges can take directly.
+        plain = [chunk.isascii() and chunk.removeprefix(" ").isalpha() for chunk in chunks]
+        rest = model.encode_batch_fast([c for c, word in zip(chunks, plain) if not word], add_special_tokens=False)
+        others = iter(rest)
+        return [[token.id for token in model.model.tokenize(chunk.replace(" ", SPACE))] if word else next(others).ids
+                for chunk, word in zip(chunks, plain)]
+
+    return ChunkEncoder(encode, lambda data: chunk_cuts(data, special), {} if known is None else known)
+
+
 def encode_documents(df: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     """``doc_id`` and ``ids``: the text's ids and then ``end_id``.
 
-    ``tokenizer`` is the JSON of a byte-level tokenizer.  Null counts as an
-    empty text, which has only the end id.  Strings of special tokens in a text
-    are ordinary text.
+    Null counts as an empty text, which has only the end id.
     """
-    end = np.array([end_id], "<u4").tobytes()
     known = worker_memory(df.sparkSession)
 
     def start():
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core already
-        model = Tokenizer.from_str(tokenizer)
-        model.encode_special_tokens = True
-        encoder = ChunkEncoder(
-            lambda chunks: [x.ids for x in model.encode_batch_fast(chunks, add_special_tokens=False)], CHUNK, known.value)
-
-        def work(batch: pa.RecordBatch) -> dict:
-            encoded = [ids + end for texts in text_groups(batch.column("text")) for ids in encoder(texts)]
-            return {"doc_id": batch.column("doc_id"), "ids": id_lists(encoded)}
-
-        return work
+        encoder = token_encoder(tokenizer, known.value)
+        return lambda batch: {"doc_id": batch.column("doc_id"), "ids": encoder(batch.column("text"), end_id)}
 
     return map_batches(df.select("doc_id", "text"), "doc_id long, ids array<int>", start)
 

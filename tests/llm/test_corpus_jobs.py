@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import random
 import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -26,7 +28,7 @@ from ledgerlens.llm.near_copies import choose_bands, similar_documents
 from ledgerlens.llm.quality_network import score_quality
 from ledgerlens.llm.quality_rules import judge_quality, text_statistics
 from ledgerlens.llm.sentence_pieces import PieceModel, decode_ids, encode_texts
-from ledgerlens.llm.token_files import read_token_files, token_index, write_token_files
+from ledgerlens.llm.token_files import read_token_files, token_encoder, token_index, write_token_files
 from ledgerlens.llm.toxicity import learn_toxicity, score_toxicity
 from tests.conftest import scale_dir
 
@@ -185,6 +187,17 @@ def test_highest_quotients_one_by_one(spark):
         assert {r.source: r.quota for r in highest_quotients(table, blocks).collect()} == won
 
 
+def test_chunks_give_the_ids_of_whole_texts():
+    """Invented texts of what tokenizers join or cut: spaces, contractions, symbols, special tokens."""
+    name = queries.tokenizer_file("byte_bpe_50k.json").decode()
+    parts = ["a", "B", "é", "1", " ", "  ", "\n", "\t", "'s", "'ll", ".", "(", "\u00a0", "\u2003", "\x1c", "<|endoftext|>", "<|end", "ß", "\u0301", "|", "word", " the"]
+    rng = random.Random(4)
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(5000)]
+    encode = token_encoder(name)
+    library = Tokenizer.from_str(name)
+    assert encode(pa.array(texts), 0).to_pylist() == [[*x.ids, 0] for x in library.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_token_files(spark, docs, tmp_path):
     name = queries.tokenizer_file("byte_bpe_50k.json").decode()
     write_token_files(docs, str(tmp_path / "ids"), name)
