@@ -10,7 +10,8 @@ is complete whatever the sample holds; a good sample saves passes.
 
 Proposed phrases are known to tasks by a Bloom filter of fixed size.  What it
 lets through by mistake is counted in vain and does no harm.  Passes count
-hashes; the last one counts the frequent phrases by their words.
+64-bit hashes of phrases; the last one reads the words of each frequent phrase from a
+text that was seen to have it.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.stored import stored
-from ledgerlens.llm.texts import PIECE_BYTES, STEP, TextReader, Words, mix
+from ledgerlens.llm.texts import STEP, TextReader, Words, mix
+from ledgerlens.operators.sizing import broadcast_if_small
 
 LONGEST = 5
 LEAST = 100
@@ -36,7 +38,7 @@ CAUTION = 0.25
 
 #: Words of 64 bits in the filter: 8 MB, for some five million phrases.
 FILTER_WORDS = 1 << 20
-KEYS_AT_ONCE = 1 << 22
+KEYS_AT_ONCE = 1 << 21
 
 ENDS = b".,;:!?\n\v\f\r"
 PHRASE_WORDS = np.ones(256, np.uint8)
@@ -115,32 +117,45 @@ def _column(rows: pa.RecordBatch, name: str) -> np.ndarray:
     return rows.column(name).to_numpy().view(np.uint64)
 
 
+def _marks(rows: pa.RecordBatch, words: Words) -> np.ndarray:
+    """32 bits that tell the text of each word from most others."""
+    return (_column(rows, "seed") >> np.uint64(32)).astype(np.uint32)[words.text_of_word]
+
+
+def _at_text(key, mark):
+    """A key for a phrase in one text, of columns or arrays."""
+    if isinstance(mark, Column):
+        return key.bitwiseXOR(F.shiftleft(mark.cast("long"), 32))
+    return key ^ mark.astype(np.uint64) << np.uint64(32)
+
+
 def count_keys(texts: DataFrame, longest: int, choose: Callable) -> DataFrame:
-    """``key`` and ``n``, how often the phrases occur that ``choose`` picks from
-    ``(keys, words, rows)``; keys repeat until they are summed."""
+    """``key``, ``n`` and ``mark`` of the phrases that ``choose`` picks from
+    ``(keys, words, rows)``: how often they occur, and one text that has them."""
 
     def run(batches):
         waiting, size = [], 0
 
         def counted():
-            keys, counts = np.unique(np.concatenate(waiting), return_counts=True)
-            return pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "n": counts})
+            keys, marks = (np.concatenate(column) for column in zip(*waiting))
+            keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
+            return pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "n": counts, "mark": marks[first].view(np.int32)})
 
         for words, rows in _pieces(batches):
-            keys = phrase_keys(words, _column(rows, "salt"), longest)
-            waiting += [key[chosen] for (key, _), chosen in zip(keys, choose(keys, words, rows))]
-            size += sum(len(x) for x in waiting[-longest:])
+            keys, marks = phrase_keys(words, _column(rows, "salt"), longest), _marks(rows, words)
+            waiting += [(key[chosen], marks[chosen]) for (key, _), chosen in zip(keys, choose(keys, words, rows))]
+            size += sum(len(key) for key, _ in waiting[-longest:])
             if size > KEYS_AT_ONCE:
                 yield counted()
                 waiting, size = [], 0
         if waiting:
             yield counted()
 
-    return texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(run, "key long, n long, mark int").groupBy("key").agg(F.sum("n").alias("n"), F.min("mark").alias("mark"))
 
 
 def frequent_keys(texts: DataFrame, longest: int, least: int, sample: float) -> DataFrame:
-    """The hashes of all phrases that occur ``least`` times or more."""
+    """``key``, ``n`` and ``mark`` of all phrases that occur ``least`` times or more."""
     context = texts.sparkSession.sparkContext
 
     def drawn(keys, words, rows):
@@ -160,7 +175,7 @@ def frequent_keys(texts: DataFrame, longest: int, least: int, sample: float) ->
             done = [~whole for _, whole in keys] if counted is None else proposed_or_border(keys, counted)
             return [new & ~old for new, old in zip(chosen, done)]
 
-        counts = stored(count_keys(texts, longest, border).where(F.col("n") >= least).select("key"), "frequent-phrases")
+        counts = stored(count_keys(texts, longest, border).where(F.col("n") >= least), "frequent-phrases")
         found = counts if found is None else found.union(counts)
         grown = phrases | build_filter(counts)
         if (grown == phrases).all():
@@ -172,39 +187,37 @@ def frequent_phrases(documents: DataFrame, longest: int = LONGEST, least: int =
     """``lang``, ``phrase`` and ``f`` of all phrases of up to ``longest`` words that
     occur ``least`` times or more in a language.  ``n`` counts all its words."""
     texts = _texts(documents)
-    shared = texts.sparkSession.sparkContext.broadcast(build_filter(frequent_keys(texts, longest, least, sample)))
+    frequent = frequent_keys(texts, longest, least, sample)
+    filters = [build_filter(frequent.select(key.alias("key"))) for key in (F.col("key"), _at_text(F.col("key"), F.col("mark")))]
+    shared = texts.sparkSession.sparkContext.broadcast(filters)
 
     def run(batches):
-        counts, names = Counter(), {}
-
-        def counted():
-            rows = [(*names[key], n) for key, n in counts.items()]
-            lang, phrase, n = zip(*rows)
-            return pa.RecordBatch.from_pydict({"lang": lang, "phrase": pa.array(phrase).cast(pa.string()), "f": n})
-
+        total = Counter()
         for words, rows in _pieces(batches):
-            data, langs = words.data.tobytes().lower(), rows.column("lang").to_pylist()
+            phrases, named = shared.value
+            data, langs, marks = words.data.tobytes().lower(), rows.column("lang").to_pylist(), _marks(rows, words)
             for lang, n in zip(langs, np.diff(words.first).tolist()):
-                names[lang] = lang, None
-                counts[lang] += n
-            text = words.text_of_word
+                total[lang] += n
+            text, found = words.text_of_word, []
             for n, (key, whole) in enumerate(phrase_keys(words, _column(rows, "salt"), longest)):
-                at = np.flatnonzero(whole & known(shared.value, key))
-                keys, first, often = np.unique(key[at], return_index=True, return_counts=True)
-                for key, i, many in zip(keys.tolist(), at[first].tolist(), often.tolist()):
-                    if key not in names:
-                        names[key] = langs[text[i]], b" ".join(data[words.begin[i]:words.end[i + n]].split())
-                    counts[key] += many
-            if len(counts) > KEYS_AT_ONCE // 4:
-                yield counted()
-                counts, names = Counter(), {}
-        if counts:
-            yield counted()
-
-    counts = texts.mapInArrow(run, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
-    counts = stored(counts.where((F.col("f") >= least) | F.col("phrase").isNull()), "phrases")
-    return counts.where("phrase IS NOT NULL").join(
-        F.broadcast(counts.where("phrase IS NULL").select("lang", F.col("f").alias("n"))), "lang")
+                at = np.flatnonzero(whole & known(phrases, key))
+                at = at[known(named, _at_text(key[at], marks[at]))]
+                keys, first = np.unique(key[at], return_index=True)
+                found += [(key, langs[text[i]], b" ".join(data[words.begin[i]:words.end[i + n]].split()), None)
+                          for key, i in zip(keys.view(np.int64).tolist(), at[first].tolist())]
+            yield named_rows(found)
+        yield named_rows([(None, lang, None, n) for lang, n in total.items()])
+
+    def named_rows(rows):
+        key, lang, phrase, n = zip(*rows) if rows else [()] * 4
+        return pa.RecordBatch.from_pydict({
+            "key": pa.array(key, pa.int64()), "lang": pa.array(lang, pa.string()),
+            "phrase": pa.array(phrase, pa.binary()).cast(pa.string()), "n": pa.array(n, pa.int64())})
+
+    rows = stored(texts.mapInArrow(run, "key long, lang string, phrase string, n long"), "phrase-names")
+    names = rows.where("key IS NOT NULL").groupBy("key").agg(F.min("lang").alias("lang"), F.min("phrase").alias("phrase"))
+    totals = rows.where("key IS NULL").groupBy("lang").agg(F.sum("n").alias("n"))
+    return frequent.select("key", F.col("n").alias("f")).join(names, "key").join(broadcast_if_small(totals), "lang").drop("key")
 
 
 # ------------------------------------------------------------------ collocations
