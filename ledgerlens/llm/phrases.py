@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.stored import stored
-from ledgerlens.llm.texts import STEP, TextReader, Words, mix
+from ledgerlens.llm.texts import ROWS_AT_ONCE, STEP, TextReader, Words, mix
 from ledgerlens.operators.sizing import broadcast_if_small
 
 LONGEST = 5
@@ -38,7 +38,7 @@ CAUTION = 0.25
 
 #: Words of 64 bits in the filter: 8 MB, for some five million phrases.
 FILTER_WORDS = 1 << 20
-KEYS_AT_ONCE = 1 << 21
+KEYS_AT_ONCE = 1 << 20
 
 ENDS = b".,;:!?\n\v\f\r"
 PHRASE_WORDS = np.ones(256, np.uint8)
@@ -105,12 +105,13 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, pa.Recor
     """The words of about a megabyte of text at a time, with the rows they come from."""
     reader = TextReader(fold=True, kinds=PHRASE_WORDS)
     for batch in batches:
-        seen = 0
-        for words in reader.read(batch.column("text")):
-            texts = len(words.first) - 1
-            if len(words.hashes):
-                yield words, batch.slice(seen, texts)
-            seen += texts
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            seen = at
+            for words in reader.read(batch.column("text").slice(at, ROWS_AT_ONCE)):
+                texts = len(words.first) - 1
+                if len(words.hashes):
+                    yield words, batch.slice(seen, texts)
+                seen += texts
 
 
 def _column(rows: pa.RecordBatch, name: str) -> np.ndarray:
