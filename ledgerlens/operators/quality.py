@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import labels as L
-from ledgerlens.functions.parse import amount_error, parse_date, parse_decimal, strip_amount_text
+from ledgerlens.functions.parse import parse_decimal, strip_amount_text
 from ledgerlens.functions.text import is_blank, trim_ws
+from ledgerlens.operators.cleaning import quarantine_reason
 from ledgerlens.schemas import COLUMN_RULES, MONEY, RANGE_RULES
 
 OUTLIER_THRESHOLD = 1_000_000
@@ -123,13 +124,19 @@ def parsed_amount_value(c="amount") -> Column:
     return parse_decimal(strip_amount_text(c), MONEY)
 
 
+def is_outlier_amount(threshold=OUTLIER_THRESHOLD) -> Column:
+    """True where the amount as written is strictly above ``threshold``, even if
+    it is too large or too fine for the money type."""
+    written = parse_decimal(strip_amount_text("amount"), "decimal(38,6)")
+    return F.coalesce(written > F.lit(threshold), F.lit(False))
+
+
 def dq_outlier_amounts(raw: DataFrame, threshold=OUTLIER_THRESHOLD) -> DataFrame:
     """Rows whose amount is strictly above ``threshold``, as written.
 
     ``parsed_amount`` is null where the amount is too large for the money type.
     """
-    written = parse_decimal(strip_amount_text("amount"), "decimal(38,6)")
-    return (raw.where(written > F.lit(threshold))
+    return (raw.where(is_outlier_amount(threshold))
             .select("transaction_id", "customer_id", "category", "amount",
                     parsed_amount_value().alias("parsed_amount")))
 
@@ -287,7 +294,7 @@ def profile_counts(raw: DataFrame, threshold=OUTLIER_THRESHOLD,
     one_pass = raw.agg(
         _total(), *missing_value_counts(), *date_shape_counts("date_"),
         _count(is_text_amount(), "text_amounts"),
-        _count(F.coalesce(parsed_amount_value() > F.lit(threshold), F.lit(False)), "outlier_amounts"))
+        _count(is_outlier_amount(threshold), "outlier_amounts"))
     groups = dq_duplicate_rows(raw) if duplicate_groups is None else duplicate_groups
     names = ["total_rows", "missing_category", "missing_payment_mode", "missing_amount",
              "duplicate_groups", "date_yyyy_mm_dd", "date_dd_mm_yyyy", "date_mm_dd_yyyy",
@@ -304,8 +311,7 @@ def flagged_amount_rows(raw: DataFrame, threshold=OUTLIER_THRESHOLD) -> DataFram
     ('text_amounts' or 'outlier_amounts'; a row can appear under both)."""
     parsed = parsed_amount_value()
     checks = F.filter(F.array(F.when(is_text_amount(), F.lit("text_amounts")),
-                              F.when(F.coalesce(parsed > F.lit(threshold), F.lit(False)),
-                                     F.lit("outlier_amounts"))),
+                              F.when(is_outlier_amount(threshold), F.lit("outlier_amounts"))),
                       lambda c: c.isNotNull())
     return (raw.select("transaction_id", "customer_id", "category", "amount",
                        parsed.alias("parsed_amount"), checks.alias("_checks"))
@@ -313,15 +319,6 @@ def flagged_amount_rows(raw: DataFrame, threshold=OUTLIER_THRESHOLD) -> DataFram
             .select("*", F.explode("_checks").alias("check")).drop("_checks"))
 
 
-def quarantine_reason(date_col="transaction_date", amount_col="amount",
-                      balance_col="balance_after_transaction") -> Column:
-    """The first raw column that the cleaner cannot parse, or null: the date,
-    a non-blank amount, then the balance."""
-    return (F.when(parse_date(date_col).isNull(), F.lit("transaction_date"))
-            .when(amount_error(amount_col), F.lit("amount"))
-            .when(parse_decimal(balance_col).isNull(), F.lit("balance_after_transaction")))
-
-
 def quarantine_report(raw: DataFrame) -> DataFrame:
     """Raw rows the cleaner would quarantine, per landing file and failing
     column, with one example of the rejected text, so bad files can be sent

@@ -165,6 +165,14 @@ def test_profile_matches_checks(spark, raw):
     assert spark.read.parquet(f"{out}/duplicate_rows").count() == profile["duplicate_groups"]
 
 
+def test_profile_counts_what_the_outlier_check_lists(spark, raw):
+    amounts = spark.createDataFrame([("20000000000.00",), ("1000000.004",), ("2000000",), ("1000000",), (None,)], "amount string")
+    rows = raw.limit(1).drop("amount").crossJoin(amounts)
+    listed = quality.dq_outlier_amounts(rows).count()
+    assert listed == 3 == quality.flagged_amount_rows(rows).where("check = 'outlier_amounts'").count()
+    assert {r[0]: r[1] for r in quality.profile_counts(rows).collect()}["outlier_amounts"] == listed
+
+
 def test_profile_of_empty_input_is_zero(spark, raw):
     out = tempfile.mkdtemp(prefix="profile-")
     profile = reporting.profile_raw_export(raw.limit(0), out).collect()
