@@ -22,19 +22,24 @@ from ledgerlens.llm.stored import stored
 
 #: Below this share of known n-grams a text is in none of the learned languages.
 LEAST_KNOWN = 0.05
+#: Texts of fewer characters have too few n-grams to tell.
+LEAST_CHARACTERS = 100
 
 
-def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and longer ones in no known language.
+def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, least_known: float = LEAST_KNOWN,
+                    least_characters: int = LEAST_CHARACTERS) -> DataFrame:
+    """Drop texts without letters, and those in no known language.
 
-    If no language could be learned, all texts with letters stay.
+    A text is in none if it has at least ``least_characters`` and its language
+    knows less than ``least_known`` of its n-grams.  If no language could be
+    learned, all texts with letters stay.
     """
     learned = learn_languages(docs)
     if not learned.languages:
         return docs.where(has_letter())
-    found = identify_languages(docs, learned, docs.columns)
-    known = (F.col("score") >= LEAST_KNOWN) | (F.length("text") < 100)
-    return found.where((F.col("lang_pred") != "und") & known).select(docs.columns)
+    found = identify_languages(docs.select("text", F.struct(*docs.columns).alias("row")), learned, ["row"])
+    known = (F.col("score") >= least_known) | (F.length("row.text") < least_characters)
+    return found.where((F.col("lang_pred") != "und") & known).select("row.*")
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
