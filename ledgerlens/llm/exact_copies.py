@@ -166,8 +166,8 @@ def distinct_texts(documents: DataFrame, copies: DataFrame) -> DataFrame:
     made = F.xxhash64("digest").bitwiseOR(F.lit(-1 << 63))
     named = kept.join(owners.select("digest", F.col("doc_id").alias("own_id")), "digest", "left").select(
         "digest", _known_as("doc_id").alias("known_as"), F.coalesce("own_id", made).alias("own_id"))
-    rows = text_digests(documents, documents.columns).select(
-        "digest", _known_as("doc_id").alias("known_as"), F.struct(*documents.columns).alias("row"))
+    whole = documents.select("doc_id", "text", F.struct(*documents.columns).alias("row"))
+    rows = text_digests(whole, ["doc_id", "row"]).select("digest", _known_as("doc_id").alias("known_as"), "row")
     found = rows.join(named, ["digest", "known_as"]).groupBy("digest", "known_as").agg(
         F.min("row").alias("row"), F.min("own_id").alias("own_id"))
     return found.select(*(F.col("own_id" if c == "doc_id" else f"row.{c}").alias(c) for c in documents.columns))

@@ -76,7 +76,7 @@ def learn_languages(labelled: DataFrame, most: int = LEARNING_TEXTS) -> Language
     Of a language with more than ``most`` rows, about so many are drawn by the hash
     of ``doc_id``; a rarer one gives all.  Rows without a language teach nothing.
     """
-    taught = labelled.where("lang IS NOT NULL AND text IS NOT NULL").where(~is_held_out())
+    taught = labelled.select("doc_id", "text", "lang").where("lang IS NOT NULL AND text IS NOT NULL").where(~is_held_out())
     sizes = stored(taught.groupBy("lang").agg(F.count("*").alias("size")), "languages")
     languages = [row.lang for row in sizes.orderBy(F.desc("size"), "lang").collect()]
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) / (1 << 32)
@@ -123,7 +123,8 @@ def identify_languages(documents: DataFrame, learned: LanguageFilter, carried: S
 
     Null texts and texts without a letter get ``und`` and 0.  So does every text
     if no language was learned.  A text too short for an n-gram gets the most
-    frequent language and 0.
+    frequent language and 0.  To carry columns with names of its own, such as
+    ``score``, put them into a struct.
     """
     languages = learned.languages
 

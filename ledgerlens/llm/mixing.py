@@ -155,19 +155,19 @@ def mixed_texts(documents: DataFrame, plan: DataFrame) -> DataFrame:
     part of the text.  ``n_chars``, if there, follows the text.
     """
     names = documents.columns
-    wanted = plan.where("taken > 0").select(
-        F.col("doc_id").alias("_doc"), *(F.col(c).alias(f"_{c}") for c in ("start", "size", "blocks", "takes", "shift")))
-    joined = documents.join(wanted, F.col("doc_id") == F.col("_doc")).drop("_doc")
+    wanted = plan.where("taken > 0").select("doc_id", "start", "size", "blocks", "takes", "shift")
+    joined = documents.select("doc_id", F.struct(*names).alias("row")).join(wanted, "doc_id")
 
     def start():
         def work(batch: pa.RecordBatch) -> dict:
-            numbers = [batch.column(f"_{c}").to_pylist() for c in ("start", "size", "blocks", "takes", "shift")]
+            numbers = [batch.column(c).to_pylist() for c in ("start", "size", "blocks", "takes", "shift")]
+            documents = pa.RecordBatch.from_struct_array(batch.column("row"))
             rows, texts = [], []
             for i, plan_of in enumerate(zip(*numbers)):
-                for text in taken_texts(batch.column("text")[i].as_py(), *plan_of):
+                for text in taken_texts(documents.column("text")[i].as_py(), *plan_of):
                     rows.append(i)
                     texts.append(text)
-            taken = batch.select(names).take(pa.array(rows, pa.int64()))
+            taken = documents.take(pa.array(rows, pa.int64()))
             out = {c: taken.column(c) for c in names} | {"text": pa.array(texts, pa.string())}
             if "n_chars" in names:
                 out["n_chars"] = pa.array([len(x) for x in texts]).cast(taken.column("n_chars").type)

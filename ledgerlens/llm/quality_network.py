@@ -155,8 +155,8 @@ def score_quality(documents: DataFrame, labels: DataFrame, most: int = LEARNING_
     vectors come from all documents.
     """
     vectors = stored(document_vectors(documents, word_vectors(documents)), "document-vectors")
-    sample = learning_sample(vectors.join(labels.where("quality IS NOT NULL").select("doc_id", "quality"), "doc_id"), most)
-    rows = sample.select("vector", "quality").toPandas()
+    sample = learning_sample(labels.where("quality IS NOT NULL").select("doc_id", "quality"), most)
+    rows = vectors.join(sample, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").select("vector", "quality").toPandas()
     x = np.stack(rows["vector"]) if len(rows) else np.zeros((0, SIZE + 1))
     net = train_network(x, rows["quality"].to_numpy())
 

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.learning import learning_sample
 from ledgerlens.llm.texts import PLAIN_WORDS, TextReader, Words, map_batches, sums
 
 LEARNING_ROWS = 20_000
@@ -193,11 +194,12 @@ def rule_number(rules: list[Rule]) -> Column:
 def judge_quality(statistics: DataFrame, labels: DataFrame, most: int = LEARNING_ROWS) -> DataFrame:
     """Add ``base_failed``, ``rule`` (the first learned rule that holds) and ``kept``.
 
-    Rules are learned from at most so many labelled rows that pass the base
-    rules; ``labels`` has ``doc_id`` and ``quality`` (0 or 1, or null).
+    Rules are learned from those of at most so many labelled rows that pass the
+    base rules and are not held out; ``labels`` has ``doc_id`` and ``quality`` (0
+    or 1, or null).
     """
-    marked = labels.where("quality IS NOT NULL").select("doc_id", "quality")
-    sample = (statistics.join(marked, "doc_id").where(~base_failed()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    marked = learning_sample(labels.where("quality IS NOT NULL").select("doc_id", "quality"), most)
+    sample = (statistics.join(marked, "doc_id").where(~base_failed()).orderBy(F.xxhash64("doc_id"), "doc_id")
               .select("quality", *(F.expr(e).alias(name) for name, e in RATIOS.items())).toPandas())
     rules = learn_rules({name: sample[name].to_numpy(float) for name in RATIOS}, sample["quality"].to_numpy() == 0)
     rule = F.when(~base_failed(), rule_number(rules))

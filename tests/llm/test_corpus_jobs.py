@@ -22,6 +22,7 @@ from ledgerlens.llm.components import components
 from ledgerlens.llm.exact_copies import exact_copies
 from ledgerlens.llm.fuse_filter import FuseFilter
 from ledgerlens.llm.languages import identify_languages, learn_languages
+from ledgerlens.llm.learning import is_held_out, learning_sample
 from ledgerlens.llm.licences import RULES, SENTENCES, TELLING, scan_licences
 from ledgerlens.llm.mixing import highest_quotients, mixed_texts, plan_mix, taken_texts
 from ledgerlens.llm.near_copies import choose_bands, similar_documents
@@ -372,3 +373,40 @@ def test_repeated_rows_and_rows_without_id(spark):
     assert sorted(r.text for r in left) == sorted(texts)
     named = {texts.index(r.text): r.doc_id for r in left}
     assert [named[t] for t in (0, 1, 2, 5)] == [1, 9, 2, 0] and len(set(named.values())) == 6 and named[3] < 0 and named[4] < 0
+
+
+def test_languages_of_short_and_long_texts(spark):
+    texts = ["the words of a known language " * 9, "кириллица " * 9, "кириллица " * 10]
+    taught = [(i, texts[0], "en", "a", 1) for i in range(9)]
+    docs = spark.createDataFrame(taught + [(10 + i, t, None, "a", 1) for i, t in enumerate(texts)], SCHEMA)
+    left = lambda **limits: {r.doc_id for r in corpus_pipeline.known_languages(spark, docs, "", **limits).collect()} - set(range(9))
+    assert left() == {10, 11}
+    assert left(least_characters=101) == {10, 11, 12}
+    assert left(least_characters=0) == {10}
+    assert left(least_known=0) == {10, 11, 12}
+
+
+def test_learning_sample_is_that_of_a_full_sort(spark):
+    labels = spark.range(30_000).withColumnRenamed("id", "doc_id")
+    for most in (0, 50, 5_000, 40_000):
+        expected = labels.where(~is_held_out()).orderBy(F.xxhash64("doc_id")).limit(most)
+        assert rows(learning_sample(labels, most)) == rows(expected)
+
+
+def test_extra_columns_pass_through(spark, docs, tmp_path):
+    extra = ["size", "score", "digest", "lang_pred", "_text", "row", "start", "rep", "bands", "ids", "n"]
+    wide = docs.select("*", *(F.lit("x").alias(c) for c in extra))
+    wide.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, i % 2, i % 2, "x") for i in range(12)], "doc_id long, quality int, toxic int, text string").write.parquet(
+        f"{tmp_path}/labels.parquet")
+    for query in (queries.piece_round_trip, queries.exact_copy_groups, queries.quality_rules, queries.licence_scan,
+                  queries.toxicity_scores, queries.language_predictions, queries.source_mix, queries.near_copy_classes,
+                  queries.quality_scores, queries.stored_token_ids, queries.phrase_collocations):
+        found = query(spark, str(tmp_path))
+        assert len(found.collect()) == (0 if query is queries.phrase_collocations else len(TEXTS))
+    left = wide
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        left = stage(spark, left, "")
+        assert left.columns == wide.columns
+        assert left.where("row = 'x' AND size = 'x'").count() == left.count() > 0
+    assert corpus_pipeline.sentence_pieces(spark, left, "").where("score = 'x' AND n_pieces > 0").count() > 0
