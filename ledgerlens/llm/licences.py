@@ -53,30 +53,6 @@ SENTENCES = {
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
         "derived from this software without specific prior written permission",
     ],
-    "gpl3-notice": [
-        "This work is licensed under the GNU General Public License, version 3",
-        "Licensed under the GNU General Public License, version 3", "SPDX-License-Identifier: GPL-3.0-only",
-    ],
-    "gpl2-notice": [
-        "This work is licensed under the GNU General Public License, version 2",
-        "Licensed under the GNU General Public License, version 2", "SPDX-License-Identifier: GPL-2.0-only",
-    ],
-    "gpl3-later": [
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free "
-        "Software Foundation, either version 3 of the License, or (at your option) any later version",
-        "SPDX-License-Identifier: GPL-3.0-or-later",
-    ],
-    "gpl2-later": [
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free "
-        "Software Foundation, either version 2 of the License, or (at your option) any later version",
-        "SPDX-License-Identifier: GPL-2.0-or-later",
-    ],
-    "gpl-grant": [
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free "
-        "Software Foundation",
-    ],
-    "version3-later": ["either version 3 of the License, or (at your option) any later version"],
-    "version2-later": ["either version 2 of the License, or (at your option) any later version"],
     "mpl-notice": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "SPDX-License-Identifier: MPL-2.0",
     ],
@@ -106,12 +82,6 @@ RULES = [
     ("Apache-2.0", ["apache-notice"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
-    ("GPL-3.0-or-later", ["gpl-grant", "version3-later"]),
-    ("GPL-3.0-or-later", ["gpl3-later"]),
-    ("GPL-2.0-or-later", ["gpl-grant", "version2-later"]),
-    ("GPL-2.0-or-later", ["gpl2-later"]),
-    ("GPL-3.0-only", ["gpl3-notice"]),
-    ("GPL-2.0-only", ["gpl2-notice"]),
     ("MPL-2.0", ["mpl-notice"]),
     ("CC-BY-4.0", ["cc-by"]),
     ("CC-BY-SA-4.0", ["cc-by-sa"]),
@@ -121,6 +91,33 @@ RULES = [
     ("all-rights-reserved", ["rights"]),
 ]
 
+#: The GNU licences with their names and versions.
+GNU_LICENCES = {
+    "GPL-2.0": ("General Public License", "2"),
+    "GPL-3.0": ("General Public License", "3"),
+    "LGPL-2.0": ("Library General Public License", "2"),
+    "LGPL-2.1": ("Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("Lesser General Public License", "3"),
+    "AGPL-3.0": ("Affero General Public License", "3"),
+}
+
+for _licence, (_name, _version) in GNU_LICENCES.items():
+    _terms = "you can redistribute it and/or modify it under the terms of"
+    _publisher = "as published by the Free Software Foundation"
+    _later = f"either version {_version} of the License, or (at your option) any later version"
+    _grant = f"grant-{_name.replace(' ', '-')}"
+    SENTENCES |= {
+        f"{_licence}-only": [
+            f"Licensed under the GNU {_name}, version {_version}", f"{_terms} the GNU {_name} version {_version} {_publisher}",
+            f"{_terms} version {_version} of the GNU {_name} {_publisher}", f"SPDX-License-Identifier: {_licence}-only",
+        ],
+        f"{_licence}-or-later": [f"{_terms} the GNU {_name} {_publisher}, {_later}", f"SPDX-License-Identifier: {_licence}-or-later"],
+        _grant: [f"{_terms} the GNU {_name} {_publisher}"],
+        f"later-than-{_version}": [_later],
+    }
+    RULES += [(f"{_licence}-or-later", [_grant, f"later-than-{_version}"]), (f"{_licence}-or-later", [f"{_licence}-or-later"]),
+              (f"{_licence}-only", [f"{_licence}-only"])]
+
 #: Every known sentence has one of these; sentences without need no lookup.
 TELLING = r"(?i)licen[sc]e|permi(ssion|tted)|redistribution|copyright holder|free software|rights reserved|public domain"
 
@@ -131,10 +128,18 @@ SENTENCE_END = r"(?<!(?i:SPDX-License-Identifier))(?<!\b[vV])[.:;!?]+(?=\s|$)"
 #: So does one before a line without letters and digits, which may hold a comment mark.
 BLANK_LINE = r"\n[^\p{L}\p{N}\n]*(?=\n)"
 
+#: BSD licences name the holder here, maybe with full stops as in "Example Inc."
+HOLDER = r"(?is)\b(neither\W+the\W+name\W+of)\W.{1,300}?\W(nor\W+the\W+names\W+of)\b"
+
+#: Ways to open a notice, which all count as "under".
+OPENING = ("^((this|the) (code|file|library|package|program|project|software|work) is )?"
+           "(available|distributed|licensed|released) under (the terms of )?(the )?")
+
 
 def plain(sentence: str) -> str:
-    """A sentence as it is looked up: lower-case letters and digits with single spaces between."""
-    return " ".join(re.findall("[a-z0-9]+", sentence.lower()))
+    """A sentence as it is looked up: lower-case letters and digits with single
+    spaces between, and one opening for all notices."""
+    return re.sub(OPENING, "under ", " ".join(re.findall("[a-z0-9]+", sentence.lower())))
 
 
 def sentence_names(text: Column, breaks: str) -> Column:
@@ -142,7 +147,8 @@ def sentence_names(text: Column, breaks: str) -> Column:
     names = {plain(known): name for name, texts in SENTENCES.items() for known in texts}
     lookup = F.create_map(*(F.lit(x) for pair in names.items() for x in pair))
     telling = F.filter(F.split(text, breaks), lambda s: s.rlike(TELLING))
-    normal = F.transform(telling, lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
+    normal = F.transform(telling, lambda s: F.regexp_replace(
+        F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")), OPENING, "under "))
     return F.filter(F.transform(normal, lambda s: lookup[s]), lambda name: name.isNotNull())
 
 
@@ -163,7 +169,8 @@ def scan_licences(documents: DataFrame) -> DataFrame:
     texts, and those without a known notice, have empty lists.
     """
     text = F.coalesce("text", F.lit(""))
-    told = documents.select("doc_id", F.when(text.rlike(TELLING), text).otherwise("").alias("text"))
+    unnamed = F.regexp_replace(text, HOLDER, "$1 the copyright holder $2")
+    told = documents.select("doc_id", F.when(text.rlike(TELLING), unnamed).otherwise("").alias("text"))
     read = told.select("doc_id", sentence_names(F.col("text"), f"{BLANK_LINE}|{SENTENCE_END}").alias("wrapped"),
                        sentence_names(F.col("text"), rf"\n|{SENTENCE_END}").alias("lines"))
     return read.select("doc_id", F.array_distinct(F.concat(match_rules(F.col("wrapped")), match_rules(F.col("lines")))).alias("licences"),

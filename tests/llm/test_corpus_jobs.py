@@ -410,3 +410,24 @@ def test_extra_columns_pass_through(spark, docs, tmp_path):
         assert left.columns == wide.columns
         assert left.where("row = 'x' AND size = 'x'").count() == left.count() > 0
     assert corpus_pipeline.sentence_pieces(spark, left, "").where("score = 'x' AND n_pieces > 0").count() > 0
+
+
+def test_named_holders_and_other_wordings(spark):
+    """The holders are made up for the test."""
+    holders = ["Example Inc.", "the Example\n   University, Dept. of Tests,", "Jane Doe"]
+    named = [BSD_FILE.format(BSD_NAMES.replace("the copyright holder", holder)) for holder in holders]
+    assert licences_of(spark, named) == [["BSD-3-Clause"]] * 3
+    gnu = ("This {0} is free software; you can redistribute it and/or\n * modify it under the terms of the GNU {1} General Public\n"
+           " * License{2} as published by the Free Software Foundation{3}.")
+    later = "; either\n * version {} of the License, or (at your option) any later version"
+    texts = {
+        gnu.format("library", "Lesser", "", later.format("2.1")): "LGPL-2.1-or-later",
+        gnu.format("library", "Lesser", "", later.format("3")): "LGPL-3.0-or-later",
+        gnu.format("library", "Library", "", later.format("2")): "LGPL-2.0-or-later",
+        gnu.format("program", "Affero", "", later.format("3")): "AGPL-3.0-or-later",
+        gnu.format("program", "", " version 2", ""): "GPL-2.0-only",
+        gnu.format("program", "", ", version 3,", ""): "GPL-3.0-only",
+        "This library is licensed under the terms of the MIT license.": "MIT",
+        "The software is distributed under the Apache License, Version 2.0.": "Apache-2.0",
+    }
+    assert licences_of(spark, list(texts)) == [[licence] for licence in texts.values()]
