@@ -161,18 +161,25 @@ def spend_forecast(tx: DataFrame, horizon: int = 6) -> DataFrame:
     Method: an ordinary least-squares trend over the monthly spend series
     (month index against total), multiplied by the month-of-year seasonal
     index (mean detrended ratio) when the series covers two or more years.
-    The fit works on one row per month, so its cost does not grow with the
-    number of transactions.  Returns month, forecast_spend, trend_spend and
-    seasonal_index.
+    A month without spend counts as 0.  The last month is left out of the fit if
+    the transactions end before its last day, unless it is the only one.  No
+    forecast is below 0.  The fit works on one row per month, so its cost does
+    not grow with the number of transactions.  Returns month, forecast_spend,
+    trend_spend and seasonal_index; nothing if no transaction has a date.
     """
-    months = monthly_spend(tx).select(
-        "month", F.col("total_spend").cast("double").alias("y"),
-        (F.year(F.to_date("month", "yyyy-MM")) * 12 + F.month(F.to_date("month", "yyyy-MM")) - 1)
-        .alias("x"))
+    number = lambda date: F.year(date) * 12 + F.month(date) - 1
+    dates = tx.agg(F.min("transaction_date").alias("first"), F.max("transaction_date").alias("last"))
+    part_filled = (F.col("last") < F.last_day("last")).cast("int")
+    ends = dates.where("last IS NOT NULL").select(
+        number(F.col("first")).alias("first_x"), number(F.col("last")).alias("end_x"), part_filled.alias("part"))
+    spent = monthly_spend(tx).select(
+        number(F.to_date("month", "yyyy-MM")).alias("x"), F.col("total_spend").cast("double").alias("spend"))
+    months = (ends.select("end_x", F.explode(F.sequence("first_x", F.greatest("first_x", F.col("end_x") - F.col("part")))).alias("x"))
+              .join(spent, "x", "left").select("x", "end_x", F.coalesce("spend", F.lit(0.0)).alias("y")))
     fit = months.agg(
         F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
         F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"),
-        F.max("x").alias("last_x"), (F.max("x") - F.min("x") + 1).alias("span"))
+        F.max("end_x").alias("last_x"), (F.max("x") - F.min("x") + 1).alias("span"))
     den = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(den != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / den).otherwise(0.0)
     coef = fit.where(F.col("n") > 0).select(
@@ -183,12 +190,12 @@ def spend_forecast(tx: DataFrame, horizon: int = 6) -> DataFrame:
     span = coef.select("span").scalar()
     seasonal = (months
                 .select((F.col("x") % 12).alias("moy"),
-                        F.try_divide(F.col("y"), a + b * F.col("x")).alias("r"))
+                        F.when(a + b * F.col("x") > 0, F.col("y") / (a + b * F.col("x"))).alias("r"))
                 .groupBy("moy").agg(F.avg("r").alias("idx"))
                 .select("moy", F.when(span >= 24, F.col("idx")).otherwise(1.0).alias("idx")))
     future = coef.select(F.explode(F.sequence(F.col("last_x") + 1,
                                               F.col("last_x") + horizon)).alias("x"))
-    trend = a + b * F.col("x")
+    trend = F.greatest(a + b * F.col("x"), F.lit(0.0))
     return (future.join(F.broadcast(seasonal), (F.col("x") % 12) == F.col("moy"), "left")
             .select(F.format_string("%04d-%02d", (F.col("x") / 12).cast("int"),
                                     (F.col("x") % 12 + 1).cast("int")).alias("month"),

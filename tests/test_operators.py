@@ -205,6 +205,19 @@ def test_forecast_matches_least_squares(spark):
         assert float(r["trend_spend"]) == pytest.approx(a + b * xi, rel=1e-6)
 
 
+def test_forecast_of_gaps_part_filled_months_and_falling_spend(spark):
+    def forecast(*spent):
+        rows = [(dt.date(2024, month, day), "Debit", Decimal(amount), 0) for month, day, amount in spent]
+        tx = spark.createDataFrame(rows, "transaction_date date, transaction_type string, amount decimal(12,2), is_outlier int")
+        found = analyses.spend_forecast(tx, horizon=2).orderBy("month").collect()
+        return [(r.month, float(r.forecast_spend)) for r in found]
+
+    assert forecast((1, 5, 100), (3, 20, 300), (4, 10, 7)) == [("2024-05", 433.33), ("2024-06", 533.33)]
+    assert forecast((1, 5, 900), (2, 29, 100)) == [("2024-03", 0), ("2024-04", 0)]
+    assert forecast((1, 5, 900)) == [("2024-02", 900), ("2024-03", 900)]
+    assert forecast() == []
+
+
 def test_ledger_direction_column(spark):
     # Made-up account: Current, opening 0, floor -10000; one incoming transfer.
     cust = spark.createDataFrame([("U1", "Asha Rao", 30, "F", "Kelmora", "BR001", "Current",
