@@ -166,7 +166,8 @@ def ledger_replay(tx: DataFrame, customers: DataFrame, floors: dict[str, int] |
     with them once, so that no join can split an account between tasks.
     Rows are ordered by date, time (null first) and id.  Returns
     transaction_id, customer_id, status after replay and balance after the row.
-    Rows of customers missing from ``customers`` are left out.  The sign of a
+    Rows of customers missing from ``customers`` are left out; an opening balance
+    of null counts as 0.  The sign of a
     row is +1 for Credit and Deposit and -1 otherwise, unless ``direction``
     names a column of ``tx`` holding the sign (+1 money in, -1 money out),
     for example to replay transfers that carry a direction.
@@ -174,7 +175,7 @@ def ledger_replay(tx: DataFrame, customers: DataFrame, floors: dict[str, int] |
     floors = ACCOUNT_FLOORS if floors is None else floors
     accounts = customers.select(
         "customer_id",
-        (F.col("opening_balance") * 100).cast("long").alias("opening"),
+        (F.coalesce("opening_balance", F.lit(0)) * 100).cast("long").alias("opening"),
         _floor_cents(F.col("account_type"), floors, DEFAULT_FLOOR).alias("floor"))
     sign = F.when(F.col("transaction_type").isin(INFLOW_TYPES), 1).otherwise(-1)
     if direction:

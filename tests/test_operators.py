@@ -52,6 +52,15 @@ def test_ledger_hand_worked_case(spark):
                    "T5": ("Success", Decimal("550.00")), "T6": ("Success", Decimal("550.00"))}
 
 
+def test_ledger_without_opening_balance(spark):
+    # Made-up account: Savings, no opening balance, floor 500.
+    cust = spark.createDataFrame([("U1", "Asha Rao", 30, "F", "Kelmora", "BR001", "Savings", None)], CUST_SCHEMA)
+    tx = spark.createDataFrame([tx_row("T1", "U1", 1, "09:00:00", "Credit", "700.00", "Success"),
+                                tx_row("T2", "U1", 2, "09:00:00", "Debit", "300.00", "Success")], TX_SCHEMA)
+    got = {r[0]: (r[2], r[3]) for r in ledger.ledger_replay(tx, cust).collect()}
+    assert got == {"T1": ("Success", Decimal("700.00")), "T2": ("Failed", Decimal("700.00"))}
+
+
 def test_ledger_never_posts_below_floor(spark):
     folder = scale_dir("sf0.01")
     cust = read_table(spark, folder, "customers")
