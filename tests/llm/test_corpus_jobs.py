@@ -431,3 +431,11 @@ def test_named_holders_and_other_wordings(spark):
         "The software is distributed under the Apache License, Version 2.0.": "Apache-2.0",
     }
     assert licences_of(spark, list(texts)) == [[licence] for licence in texts.values()]
+
+
+def test_quality_rules_hold_for_texts_they_did_not_learn_from(corpus):
+    documents, labels = corpus
+    judged = held_out(judge_quality(text_statistics(documents), labels), labels).where("NOT base_failed")
+    poor, clean = (judged.where(f"quality = {q}").groupBy().agg(F.count("*"), F.count_if("kept")).first() for q in (0, 1))
+    assert poor[0] > 0 and poor[1] <= 0.1 * poor[0]
+    assert clean[1] >= 0.98 * clean[0] > 0
