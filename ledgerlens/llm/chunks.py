@@ -3,7 +3,7 @@
 Most words repeat.  A tokenizer that never joins the characters on both sides
 of certain places gives the same ids chunk by chunk as for the whole text.  The
 caller marks these places in the bytes of the texts.  Chunks are told apart by
-64-bit hashes within a few megabytes of text, and by their bytes beyond it, so only
+64-bit hashes within a megabyte of text, and by their bytes beyond it, so only
 distinct ones are looked up one by one.
 """
 
@@ -21,7 +21,7 @@ from ledgerlens.llm.texts import TextReader, pieces
 
 KEPT_CHUNKS = 1_000_000
 LONGEST_KEPT = 40
-BYTES_AT_ONCE = 4 << 20
+BYTES_AT_ONCE = 1 << 20
 
 
 def gather(values: np.ndarray, begin: np.ndarray, length: np.ndarray) -> np.ndarray:

@@ -6,10 +6,14 @@
 2. Documents with the same words form one class and go on as one representative.
 3. A shuffle on band hashes brings likely partners together.  Each links to the
    smallest one of its band only, so a crowded band yields no pairs.
-4. Linked documents form candidate groups.  Every pair inside a group is checked
-   on its full n-gram sets, by matrix products inside the tasks.  Groups beyond
-   a block's size are dealt out as pairs of blocks.  Tasks return a row for each
-   document: the number of its partners and the smallest document it leads to.
+4. Linked documents form candidate groups.  Texts from one template may form a
+   large one although hardly any two are alike.  So groups beyond a block's size
+   are parted again by rare n-grams: of two texts at the threshold, each has one
+   that both hold among its rarest.
+5. Every pair inside a group is checked on its full n-gram sets, by matrix
+   products inside the tasks.  Groups still beyond a block's size are dealt out
+   as pairs of blocks.  Tasks return a row for each document: the number of its
+   partners and the smallest document it leads to.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import components
 from ledgerlens.llm.stored import stored
-from ledgerlens.llm.texts import TextReader, map_batches, mix
+from ledgerlens.llm.texts import TextReader, Words, map_batches, mix
 
 NGRAM = 5
 SIMILARITY = 0.8
@@ -98,25 +102,89 @@ def shared_grams(owners: np.ndarray, grams: np.ndarray, texts: int) -> np.ndarra
     return common
 
 
+def _distinct_grams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's different n-grams in ascending order, and the text of each."""
+    gram, bounds = words.ngrams(n)
+    texts = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    order = np.lexsort((gram, texts))
+    gram, texts = gram[order], texts[order]
+    new = np.ones(len(gram), bool)
+    new[1:] = (gram[1:] != gram[:-1]) | (texts[1:] != texts[:-1])
+    return gram[new], texts[new]
+
+
+def _to_lowest(keyed: DataFrame, *keys: str) -> DataFrame:
+    """Link each ``rep`` to the smallest one with the same keys."""
+    crowded = keyed.groupBy(*keys).agg(F.min("rep").alias("lowest"), F.count("*").alias("n")).where("n > 1")
+    return keyed.join(crowded, list(keys)).where("rep != lowest").select("rep", "lowest")
+
+
+def rare_links(texts: DataFrame, n: int, similarity: float) -> DataFrame:
+    """Links (``rep``, ``lowest``) that connect all texts of a ``group`` at this similarity.
+
+    Two such texts share at least ``similarity`` of the n-grams of either.  With
+    the n-grams of a group in one order, rarest first, both therefore hold a
+    shared one before the last ``similarity`` of their own begin.
+    """
+
+    def start():
+        reader = TextReader(fold=True)
+
+        def work(batch: pa.RecordBatch) -> dict:
+            grams = []
+            for words in reader.read(batch.column("text")):
+                gram, owners = _distinct_grams(words, n)
+                grams += np.split(gram.view(np.int64), np.searchsorted(owners, np.arange(1, len(words.bounds) - 1)))
+            return {"group": batch.column("group"), "rep": batch.column("rep"), "grams": pa.array(grams, pa.list_(pa.int64()))}
+
+        return work
+
+    held = stored(map_batches(texts.select("group", "rep", "text"), "group long, rep long, grams array<long>", start), "grams")
+    each = held.select("group", "rep", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
+    shared = each.groupBy("group", "gram").agg(F.count("*").alias("uses")).where("uses > 1")
+    # N-grams of one text only are its rarest, and can't link it.
+    rarest = F.size("shared") - F.ceil(F.col("size") * F.lit(similarity) - 1e-6).cast("int") + 1
+    first = (each.join(shared, ["group", "gram"]).groupBy("group", "rep", "size")
+             .agg(F.sort_array(F.collect_list(F.struct("uses", "gram"))).alias("shared"))
+             .select("group", "rep", F.explode(F.slice("shared", F.lit(1), F.greatest(rarest, F.lit(0)))["gram"]).alias("gram")))
+    return _to_lowest(first, "group", "gram")
+
+
+def _blocks(candidates: DataFrame) -> DataFrame:
+    """How many ``blocks`` each group's texts fill."""
+    return candidates.groupBy("group").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum(F.length("text")) / BLOCK_CHARACTERS)).alias("blocks"))
+
+
+def part_groups(candidates: DataFrame, n: int, similarity: float) -> DataFrame:
+    """Part the groups beyond a block's size by the rare n-grams that their texts share.
+
+    Texts of such groups that share none have no partner, and are left out.
+    """
+    crowded = stored(_blocks(candidates).where("blocks > 1").select("group"), "crowded")
+    if crowded.isEmpty():
+        return candidates
+    large = candidates.join(crowded, "group", "left_semi")
+    parts = components(rare_links(large, n, similarity)).select(F.col("node").alias("rep"), F.col("component").alias("part"))
+    parted = large.join(parts, "rep").select("rep", "text", "copies", F.col("part").alias("group"))
+    return stored(candidates.join(crowded, "group", "left_anti").unionByName(parted), "parted")
+
+
 def _check_group(n: int, similarity: float):
     """Check the pairs of a group's texts, or those between its two blocks."""
+    reader = TextReader(fold=True)
 
     def check(table: pa.Table) -> pa.Table:
         ids = table.column("rep").to_numpy()
         copies = table.column("copies").to_numpy()
         block = table.column("block").to_numpy()
         owners, grams, sizes, seen = [], [], [], 0
-        for words in TextReader(fold=True).read(table.column("text").combine_chunks()):
-            gram, bounds = words.ngrams(n)
-            texts = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-            order = np.lexsort((gram, texts))
-            gram, texts = gram[order], texts[order]
-            new = np.ones(len(gram), bool)
-            new[1:] = (gram[1:] != gram[:-1]) | (texts[1:] != texts[:-1])
-            owners.append(texts[new] + seen)
-            grams.append(gram[new])
-            sizes.append(np.bincount(texts[new], minlength=len(bounds) - 1))
-            seen += len(bounds) - 1
+        for words in reader.read(table.column("text").combine_chunks()):
+            gram, texts = _distinct_grams(words, n)
+            owners.append(texts + seen)
+            grams.append(gram)
+            sizes.append(np.bincount(texts, minlength=len(words.bounds) - 1))
+            seen += len(words.bounds) - 1
         size = np.concatenate(sizes)
         common = shared_grams(np.concatenate(owners), np.concatenate(grams), seen)
         alike = common >= similarity * (size[:, None] + size[None, :] - common) - 1e-6
@@ -152,16 +220,13 @@ def similar_documents(documents: DataFrame, n: int = NGRAM, similarity: float =
         .agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"), F.first("bands").alias("bands")), "classes")
 
     band = classes.select("rep", F.explode("bands").alias("band"))
-    crowded = band.groupBy("band").agg(F.min("rep").alias("lowest"), F.count("*").alias("n")).where("n > 1")
-    near = components(band.join(crowded, "band").where("rep != lowest").select("rep", "lowest"))
+    near = components(_to_lowest(band, "band"))
 
     groups = (near.join(classes.select("rep", "copies"), F.col("node") == F.col("rep"))
               .select("rep", "copies", F.col("component").alias("group")))
     texts = documents.select(F.col("doc_id").alias("rep"), "text").join(groups, "rep")
-    candidates = stored(texts, "candidates")
-    blocks = candidates.groupBy("group").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum(F.length("text")) / BLOCK_CHARACTERS)).alias("blocks"))
-    dealt = (candidates.join(blocks, "group")
+    candidates = part_groups(stored(texts, "candidates"), n, similarity)
+    dealt = (candidates.join(_blocks(candidates), "group")
              .withColumn("block", F.pmod(F.xxhash64("rep"), "blocks"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),

@@ -137,7 +137,7 @@ class TextReader:
         """As ``words``, for words that begin and end at given bytes."""
         n = len(data)
         if n + 1 > len(self.powers):
-            steps = np.full((2, max(n, PIECE_BYTES) + 1), STEP, np.uint64)
+            steps = np.full((2, max(n + 1, 2 * len(self.powers))), STEP, np.uint64)
             steps[1] = INVERSE_STEP
             steps[:, 0] = 1
             self.powers, self.inverse = np.multiply.accumulate(steps, axis=1)

@@ -6,6 +6,7 @@ import collections
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -17,7 +18,8 @@ from sentencepiece import sentencepiece_model_pb2 as model_pb2
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from ledgerlens.llm import queries
+from ledgerlens.llm import near_copies, queries
+from ledgerlens.llm.chunks import ChunkEncoder
 from ledgerlens.llm.components import components
 from ledgerlens.llm.exact_copies import exact_copies
 from ledgerlens.llm.fuse_filter import FuseFilter
@@ -25,7 +27,7 @@ from ledgerlens.llm.languages import identify_languages, learn_languages
 from ledgerlens.llm.learning import is_held_out, learning_sample
 from ledgerlens.llm.licences import RULES, SENTENCES, TELLING, scan_licences
 from ledgerlens.llm.mixing import highest_quotients, mixed_texts, plan_mix, taken_texts
-from ledgerlens.llm.near_copies import choose_bands, similar_documents
+from ledgerlens.llm.near_copies import choose_bands, part_groups, similar_documents
 from ledgerlens.llm.quality_network import score_quality
 from ledgerlens.llm.quality_rules import judge_quality, text_statistics
 from ledgerlens.llm.sentence_pieces import PieceModel, decode_ids, encode_texts
@@ -124,6 +126,28 @@ def test_near_copies(docs, empty):
     assert similar_documents(empty).count() == 0
 
 
+def test_large_groups_are_parted_by_rare_ngrams(spark, monkeypatch):
+    """Texts made up from one template: only the last three are near copies."""
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", 4)
+    draw = random.Random(3)
+    texts = [[f"w{i}" if draw.random() < 0.93 else f"x{draw.random()}" for i in range(200)] for _ in range(12)]
+    texts += [texts[5] + ["end"], texts[5][1:]]
+    made = [(i, " ".join(words), 1, 0) for i, words in enumerate(texts)] + [(20, "a b", 1, 20), (21, "a b c", 1, 20)]
+    candidates = spark.createDataFrame(made, "rep long, text string, copies long, group long")
+    parted = part_groups(candidates, 5, 0.8)
+    assert rows(parted.select("rep", "group")) == [(5, 5), (12, 5), (13, 5), (20, 20), (21, 20)]
+
+
+def test_encoding_takes_little_memory_besides_the_text():
+    encoder = ChunkEncoder(lambda chunks: [[len(x)] for x in chunks], lambda data: data == 32, {})
+    texts = pa.array([" word other" * 1000] * 400)
+    tracemalloc.start()
+    assert len(encoder(texts)) == 400
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 100e6
+
+
 def test_bands_reach_the_recall():
     bands, deep = choose_bands(0.8, 0.999)
     assert 1 - (1 - 0.8**deep) ** bands >= 0.999
