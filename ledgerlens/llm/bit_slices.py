@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.stored import stored
 
-BLOCK_VECTORS = 1 << 16
-QUERIES_AT_ONCE = 64
+#: A block's slices stay in a core's cache while its queries are worked off.
+BLOCK_VECTORS = 1 << 14
+#: A block is copied once for so many queries.
+QUERIES_AT_ONCE = 256
 
 INDEX = "block int, ids array<long>, low array<long>, slices array<array<binary>>"
 

@@ -162,3 +162,8 @@ def test_filter_never_forgets(spark):
     held = phrases.build_filter(spark.createDataFrame(pa.table({"key": keys})))
     assert phrases.known(held, keys.view(np.uint64)).all()
     assert phrases.known(held, np.random.default_rng(2).integers(0, 2**63, 5000).astype(np.uint64)).mean() < 0.01
+
+
+def test_a_row_of_the_index_holds_a_bounded_part_of_the_vectors(spark):
+    table = spark.range(40_000).selectExpr("id AS vec_id", "array(float(id % 7), 1f) AS embedding")
+    assert max(len(row.ids) for row in build_index(whole_numbers(table)).select("ids").collect()) < 20_000
