@@ -10,7 +10,7 @@ journal beside the warehouse:
 
 * ``log/`` - the steps that each merge has finished, one small row for each;
 * ``changes/merge=<n>/`` - the old and new version of every changed row;
-* ``months/merge=<n>/`` - the full new contents of the months it touches;
+* ``before/merge=<n>/`` - the full contents of the months it touches, as they were;
 * ``quarantine/merge=<n>/`` - raw rows whose date, amount or balance does not parse;
 * ``summary/merge=<n>/`` - the monthly summary as it stands after the merge.
 
@@ -21,7 +21,7 @@ was not touched and the next call starts afresh.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.parse import month_key
@@ -30,7 +30,7 @@ from ledgerlens.operators.cleaning import (OUTLIER_THRESHOLD, QUARANTINE_REASON,
                                            outlier_flag, quarantine_reason, typed_transactions)
 from ledgerlens.operators.reports import spend_rows
 from ledgerlens.operators.sizing import broadcast_if_small
-from ledgerlens.plans.layout import write_by_month
+from ledgerlens.plans.layout import LAYOUT_KEY, write_by_month
 from ledgerlens.plans.warehouse import read_warehouse
 from ledgerlens.schemas import EXPORT_COLUMNS, MONEY_SUM, PUBLISHED, TRANSACTION_COLUMNS
 from ledgerlens.sources.tables import read_or_empty
@@ -62,7 +62,7 @@ def _keep(df: DataFrame, path: str) -> DataFrame:
 # ------------------------------------------------------------------ the merge
 
 def newest_usable(raw: DataFrame) -> DataFrame:
-    """For each trimmed id the raw row received last, of those that parse.
+    """For each trimmed id (``_id``) the raw row received last, of those that parse.
 
     Rows of equal ``received_at`` go by source file, then by their 13 texts.
     Rows are compared before the shuffle too, so an id delivered many times
@@ -70,7 +70,7 @@ def newest_usable(raw: DataFrame) -> DataFrame:
     """
     newest = F.max(F.struct("received_at", "source_file", *EXPORT_COLUMNS)).alias("_newest")
     return (raw.where(~is_blank("transaction_id") & quarantine_reason().isNull())
-            .groupBy(trim_ws("transaction_id").alias("_id")).agg(newest).select("_newest.*"))
+            .groupBy(trim_ws("transaction_id").alias("_id")).agg(newest).select("_id", "_newest.*"))
 
 
 def _merged(column: str) -> Column:
@@ -88,32 +88,52 @@ def changed_rows(raw: DataFrame, warehouse: DataFrame, threshold=OUTLIER_THRESHO
     blank = F.array_compact(F.array(*[F.when(is_blank(c), F.lit(c)) for c in EXPORT_COLUMNS]))
     cleaned = typed_transactions(newest_usable(raw).withColumn("_blank", blank), materialised_medians(raw), threshold)
     old = warehouse.select(F.col("transaction_id").alias("_id"), F.struct(*TRANSACTION_COLUMNS).alias("_old"))
-    merged = cleaned.join(old, cleaned["transaction_id"] == old["_id"], "left").withColumns(
+    # The cleaned rows are dealt out by _id already.
+    merged = cleaned.join(old, "_id", "left").withColumns(
         {c: _merged(c) for c in TRANSACTION_COLUMNS if c not in ("transaction_id", "is_outlier")})
     new = merged.withColumn("is_outlier", outlier_flag(F.col("amount"), threshold))
     return (new.select(F.col("_old").alias("old"), F.struct(*TRANSACTION_COLUMNS).alias("new"))
             .where(~F.col("old").eqNullSafe(F.col("new"))))
 
 
-def _in_months(months: list[str | None]) -> Column:
+def _in_months(months: set[str | None]) -> Column:
     known = F.col("month").isin([m for m in months if m is not None])
     return F.coalesce(known, F.lit(None in months))
 
 
-def _months_of(changes: DataFrame) -> list[str | None]:
-    """The months that lose or gain a row; one entry for each, however many rows."""
-    both = (changes.where("old IS NOT NULL").select(month_key("old.transaction_date").alias("month"))
-            .union(changes.select(month_key("new.transaction_date"))))
-    return [row.month for row in both.distinct().collect()]
+def _months_of(changes: DataFrame, version: str) -> set[str | None]:
+    """The months of the changed rows' ``old`` or ``new`` versions."""
+    months = changes.where(F.col(version).isNotNull()).select(month_key(f"{version}.transaction_date").alias("month"))
+    return {row.month for row in months.distinct().collect()}
 
 
-def _replace_months(spark: SparkSession, warehouse: str, journal: str, merge: int) -> None:
-    """Put the prepared months into the warehouse; doing it again gives the same table."""
-    rows = spark.read.schema(PUBLISHED).parquet(f"{journal}/months/merge={merge}")
-    write_by_month(rows, warehouse, only_given_months=True)
-    left = {row.month for row in rows.select("month").distinct().collect()}
+def _months_after(spark: SparkSession, journal: str, merge: int) -> DataFrame:
+    """The new contents of the months that a merge touches, range-partitioned on LAYOUT_KEY.
+
+    Old versions meet the rows they name in the range of their key, so the rows
+    move once, for dropping them and for the layout.
+    """
     changes = _changes(spark, journal, merge)
-    for month in set(_months_of(changes)) - left:
+    before = spark.read.schema(PUBLISHED).parquet(f"{journal}/before/merge={merge}")
+    new = changes.select("new.*").withColumn("month", month_key("transaction_date"))
+    old = changes.where("old IS NOT NULL").select(
+        month_key("old.transaction_date").alias("month"), "old.customer_id", "old.transaction_id")
+    every = (before.withColumn("_state", F.lit("before")).unionByName(new.withColumn("_state", F.lit("new")))
+             .unionByName(old.withColumn("_state", F.lit("replaced")), allowMissingColumns=True))
+    replaced = F.bool_or(F.col("_state") == "replaced").over(Window.partitionBy(*LAYOUT_KEY))
+    return (every.repartitionByRange(*LAYOUT_KEY).withColumn("_replaced", replaced)
+            .where((F.col("_state") == "new") | ((F.col("_state") == "before") & ~F.col("_replaced")))
+            .drop("_state", "_replaced"))
+
+
+def _replace_months(spark: SparkSession, warehouse: str, journal: str, merge: int) -> None:
+    """Put the merge's months into the warehouse; doing it again gives the same table."""
+    rows, changes = _months_after(spark, journal, merge), _changes(spark, journal, merge)
+    write_by_month(rows, warehouse, only_given_months=True, ranged=True)
+    emptied = _months_of(changes, "old") - _months_of(changes, "new")
+    if emptied:
+        emptied -= {row.month for row in rows.where(_in_months(emptied)).select("month").distinct().collect()}
+    for month in emptied:
         folder = "__HIVE_DEFAULT_PARTITION__" if month is None else month
         rows.limit(0).drop("month").write.mode("overwrite").parquet(f"{warehouse}/month={folder}")
     _record(spark, journal, merge, MERGED)
@@ -142,10 +162,8 @@ def merge_export_corrections(raw: DataFrame, warehouse: str, journal: str) -> in
     changes = _keep(changed_rows(raw, read_warehouse(spark, warehouse)), f"{journal}/changes/merge={merge}")
     count = changes.count()
     if count:
-        touched = spark.read.schema(PUBLISHED).parquet(warehouse).where(_in_months(_months_of(changes)))
-        replaced = changes.select(F.col("old.transaction_id").alias("transaction_id"))
-        new = changes.select("new.*").withColumn("month", month_key("transaction_date"))
-        _keep(touched.join(replaced, "transaction_id", "left_anti").unionByName(new), f"{journal}/months/merge={merge}")
+        touched = _in_months(_months_of(changes, "old") | _months_of(changes, "new"))
+        _keep(spark.read.schema(PUBLISHED).parquet(warehouse).where(touched), f"{journal}/before/merge={merge}")
         _record(spark, journal, merge, PREPARED)
         _replace_months(spark, warehouse, journal, merge)
     return count

@@ -16,13 +16,14 @@ LAYOUT_KEY = ["month", "customer_id", "transaction_id"]
 
 
 def write_by_month(rows: DataFrame, path: str, mode: str = "overwrite",
-                   only_given_months: bool = False) -> None:
+                   only_given_months: bool = False, ranged: bool = False) -> None:
     """Write rows (with a ``month`` column) partitioned by month.
 
     With ``only_given_months`` the overwrite replaces only the months present
     in ``rows`` (dynamic partition overwrite); otherwise ``mode`` applies to
-    the whole table, whatever the session's own overwrite mode is.
+    the whole table, whatever the session's own overwrite mode is.  ``ranged``
+    says that the rows are range-partitioned on LAYOUT_KEY already.
     """
-    (rows.repartitionByRange(*LAYOUT_KEY).sortWithinPartitions(*LAYOUT_KEY)
-     .write.mode(mode).option("partitionOverwriteMode", "dynamic" if only_given_months else "static")
-     .partitionBy("month").parquet(path))
+    (rows if ranged else rows.repartitionByRange(*LAYOUT_KEY)).sortWithinPartitions(*LAYOUT_KEY) \
+        .write.mode(mode).option("partitionOverwriteMode", "dynamic" if only_given_months else "static") \
+        .partitionBy("month").parquet(path)
