@@ -15,11 +15,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.sizing import broadcast_if_small
+from ledgerlens.session import run_dir
 
 #: Widths of the value ranges that are searched for the median, widest first.
 BUCKET_WIDTHS = (100_000, 1)
 
 
+def _kept(df: DataFrame) -> DataFrame:
+    path = run_dir(df.sparkSession, "medians")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _rank_target(n, side: str):
     # 1-based rank of the median among n sorted values.
     if side == "upper":
@@ -56,8 +64,13 @@ def exact_median(values: DataFrame, group_cols: list[str], value_col: str,
 def exact_median_counts(counted: DataFrame, group_cols: list[str], value_col: str,
                         count_col: str, side: str = "upper") -> DataFrame:
     """``exact_median`` from pre-counted rows: one row per (group, value)
-    with the number of times the value occurs in ``count_col``."""
-    counted = counted.select(*group_cols, F.col(value_col).alias("_v"), F.col(count_col).alias("_c"))
+    with the number of times the value occurs in ``count_col``.
+
+    The counts are read once for each range of values, so they are kept in the
+    shared folder, and so is each step's row per group, which mostly can go to
+    every task instead of the counts being shuffled.
+    """
+    counted = _kept(counted.select(*group_cols, F.col(value_col).alias("_v"), F.col(count_col).alias("_c")))
     totals = counted.groupBy(*group_cols).agg(F.sum("_c").alias("_n"))
     wanted = totals.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group_cols)],
                            "_n", _rank_target(F.col("_n"), side).alias("_rank"))
@@ -66,11 +79,11 @@ def exact_median_counts(counted: DataFrame, group_cols: list[str], value_col: st
     inside = []
     for width in BUCKET_WIDTHS:
         bucket = F.floor(F.col("_v") / width).cast("bigint")
-        rows = counted.join(wanted, same_group + inside)
+        rows = counted.join(broadcast_if_small(_kept(wanted)), same_group + inside)
         wanted = _at_rank(rows.groupBy(*found, "_n", "_rank", bucket.alias("_b")).agg(F.sum("_c").alias("_c")),
                           found, "_b").select(*found, "_n", "_rank", F.col("_b").alias("_in"))
         inside = [bucket == F.col("_in")]
-    values = counted.join(wanted, same_group + inside).select(*group_cols, "_v", "_c", "_n", "_rank")
+    values = counted.join(broadcast_if_small(_kept(wanted)), same_group + inside).select(*group_cols, "_v", "_c", "_n", "_rank")
     return _at_rank(values, group_cols, "_v").select(
         *group_cols, F.col("_v").alias("median"), F.col("_n").alias("value_count"))
 
