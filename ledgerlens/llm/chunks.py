@@ -2,15 +2,15 @@
 
 Most words repeat.  A tokenizer that never joins the characters on both sides
 of certain places gives the same ids chunk by chunk as for the whole text.  The
-caller marks these places in the bytes of the texts.  Chunks are told apart by
-64-bit hashes within a megabyte of text, and by their bytes beyond it, so only
-distinct ones are looked up one by one.
+caller marks these places in the bytes of the texts.  Known chunks are found
+for a stretch of text at once, by array operations; only chunks not seen before
+are looked at one by one.
 """
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,25 +21,78 @@ from ledgerlens.llm.texts import TextReader, pieces
 
 KEPT_CHUNKS = 1_000_000
 LONGEST_KEPT = 40
-BYTES_AT_ONCE = 1 << 20
+BYTES_AT_ONCE = 1 << 18
+PLACE_BITS = 22
 
 
-def gather(values: np.ndarray, begin: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """The stretches ``values[begin:begin + length]``, one after the other."""
+def stretches(begin: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The numbers from each ``begin`` to ``begin + length``, one stretch after the other."""
     ends = np.cumsum(length)
-    return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin - ends + length, length)]
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin - ends + length, length)
+
+
+class Lists:
+    """Up to ``most`` lists of numbers, one after the other; list 0 is empty."""
+
+    def __init__(self, most: int, dtype: type):
+        self.values = np.zeros(1, dtype)
+        self.begin = np.zeros(most + 1, np.int32)
+        self.length = np.zeros(most + 1, np.int32)
+        self.used = 0
+
+    def put(self, first: int, values: np.ndarray, length: np.ndarray) -> None:
+        """Store lists number ``first`` and following."""
+        end = self.used + len(values)
+        if end > len(self.values):
+            self.values = np.resize(self.values, 2 * end)
+        self.values[self.used:end] = values
+        self.begin[first:first + len(length)] = self.used + np.cumsum(length) - length
+        self.length[first:first + len(length)] = length
+        self.used = end
+
+
+class KnownChunks:
+    """The bytes and ids of chunks seen before, numbered from 1.
+
+    A chunk's hash gives its place in ``numbers``.  The first chunk at a place
+    keeps it, as common chunks come early.
+    """
+
+    def __init__(self):
+        self.numbers = np.zeros(1 << PLACE_BITS, np.int32)
+        self.count = 0
+        self.text = Lists(KEPT_CHUNKS, np.uint8)
+        self.ids = Lists(KEPT_CHUNKS, np.int32)
+
+    def find(self, data: np.ndarray, begin: np.ndarray, length: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """The numbers of the chunks that make up ``data``, compared byte by byte; 0 for unknown ones."""
+        number = self.numbers[place]
+        number[self.text.length[number] != length] = 0
+        at = np.repeat(self.text.begin[number] - begin.astype(np.int32), length) + np.arange(len(data), dtype=np.int32)
+        same = self.text.values.take(at, mode="clip") == data
+        return np.where(np.logical_and.reduceat(same, begin), number, 0) if len(begin) else number
+
+    def add(self, data: np.ndarray, begin: np.ndarray, length: np.ndarray, place: np.ndarray,
+            ids: np.ndarray, size: np.ndarray) -> None:
+        """Remember new chunks of ``data`` with their ids, while there is room."""
+        free = (self.numbers[place] == 0) & (length <= LONGEST_KEPT)
+        kept = np.flatnonzero(free)[:KEPT_CHUNKS - self.count]
+        self.text.put(self.count + 1, data[stretches(begin[kept], length[kept])], length[kept])
+        self.ids.put(self.count + 1, ids[stretches((np.cumsum(size) - size)[kept], size[kept])], size[kept])
+        self.numbers[place[kept]] = np.arange(self.count + 1, self.count + 1 + len(kept))
+        self.count += len(kept)
 
 
 class ChunkEncoder:
     """``encode`` maps a list of distinct chunks to their lists of ids.  ``cuts``
-    marks the bytes where a chunk may begin.  ``known`` holds the ids of chunks
-    seen before and grows up to a fixed size."""
+    marks the bytes where a chunk may begin.  ``memory`` keeps the chunks seen
+    before, up to a fixed number, for the next encoder that is given it."""
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], cuts: Callable[[np.ndarray], np.ndarray],
-                 known: dict[bytes, bytes]):
+                 memory: dict[str, KnownChunks]):
         self.encode = encode
         self.cuts = cuts
-        self.known = known
+        self.known = memory.setdefault("chunks", KnownChunks())
         self.reader = TextReader()
 
     def __call__(self, texts: pa.Array, end: int | None = None) -> pa.ListArray:
@@ -62,23 +115,28 @@ class ChunkEncoder:
         begins[bounds] = True
         begin = np.flatnonzero(begins[:-1])
         end = np.append(begin[1:], len(data))
-        hashes = self.reader.spans(data, bounds, begin, end).hashes
-        _, first, place = np.unique(hashes, return_index=True, return_inverse=True)
-        raw = data.tobytes()
-        chunks = [raw[a:b] for a, b in zip(begin[first].tolist(), end[first].tolist())]
-        known = self.known
-        new = list(set(chunks).difference(known))
-        for chunk, ids in zip(new, self.encode([chunk.decode() for chunk in new])):
-            known[chunk] = array("I", ids).tobytes()
-        own = [known[chunk] for chunk in chunks]
-        full = len(known) > KEPT_CHUNKS
-        for chunk in new:
-            if full or len(chunk) > LONGEST_KEPT:
-                del known[chunk]
-        size = np.array([len(ids) // 4 for ids in own], np.int64)
-        length = size[place]
-        ids = gather(np.frombuffer(b"".join(own), np.int32), (np.cumsum(size) - size)[place], length)
-        return ids, np.append(0, np.cumsum(length))[np.searchsorted(begin, bounds)]
+        length = end - begin
+        place = (self.reader.spans(data, bounds, begin, end).hashes >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
+        number = self.known.find(data, begin, length, place)
+        size = self.known.ids.length[number].astype(np.int64)
+
+        new = np.flatnonzero(number == 0)
+        raw, distinct = data.tobytes(), {}
+        which = np.array([distinct.setdefault(raw[a:b], len(distinct))
+                          for a, b in zip(begin[new].tolist(), end[new].tolist())], np.int64)
+        lists = self.encode([chunk.decode() for chunk in distinct])
+        new_ids = np.fromiter(chain.from_iterable(lists), np.int32)
+        new_size = np.fromiter(map(len, lists), np.int64)
+        size[new] = new_size[which]
+
+        ends = np.cumsum(size)
+        ids = self.known.ids.values.take(stretches(self.known.ids.begin[number], size), mode="clip")
+        ids[stretches((ends - size)[new], size[new])] = new_ids[
+            stretches((np.cumsum(new_size) - new_size)[which], size[new])]
+        one = np.zeros(len(distinct), np.int64)
+        one[which] = new
+        self.known.add(data, begin[one], length[one], place[one], new_ids, new_size)
+        return ids, np.append(0, ends)[np.searchsorted(begin, bounds)]
 
 
 def worker_memory(spark: SparkSession) -> Broadcast:

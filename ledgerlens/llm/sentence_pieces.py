@@ -143,11 +143,11 @@ def encode_texts(df: DataFrame, model: bytes, ranked: bool = True) -> DataFrame:
     """
     keep = [c for c in df.columns if c not in ("text", "ids", "n_pieces")]
     source = df.select(*(F.col(f"`{c}`") for c in keep), "text")
-    known = worker_memory(df.sparkSession)
+    memory = worker_memory(df.sparkSession)
 
     def start():
         pieces = PieceModel(model, ranked)
-        encoder = ChunkEncoder(lambda chunks: [pieces.encode(x) for x in chunks], pieces.cuts, known.value)
+        encoder = ChunkEncoder(lambda chunks: [pieces.encode(x) for x in chunks], pieces.cuts, memory.value)
 
         def work(batch: pa.RecordBatch) -> dict:
             ids = encoder(with_space(batch.column("text")))

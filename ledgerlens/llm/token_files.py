@@ -55,8 +55,11 @@ def chunk_cuts(data: np.ndarray, special: list[bytes]) -> np.ndarray:
     return cuts
 
 
-#: How byte-level vocabularies write a space.
-SPACE = "\u0120"
+#: Words that byte-level tokenizers never split: Latin letters, with a space before them or not.
+PLAIN_WORD = re.compile("[ ]?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u017f]+")
+#: How byte-level vocabularies write bytes that are no visible Latin-1 characters.
+HIDDEN = [*range(33), *range(127, 161), 173]
+BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(HIDDEN)}
 
 ORC_OPTIONS = {
     "compression": "lz4",
@@ -67,24 +70,25 @@ ORC_OPTIONS = {
 }
 
 
-def token_encoder(tokenizer: str, known: dict[bytes, bytes] | None = None) -> ChunkEncoder:
+def token_encoder(tokenizer: str) -> ChunkEncoder:
     """An encoder of texts by ``tokenizer``, the JSON of a byte-level tokenizer.
 
     Special tokens in a text get their own id, as the tokenizers library gives it.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core already
     model = Tokenizer.from_str(tokenizer)
+    merge = model.model.tokenize
     special = [token["content"].encode() for token in json.loads(tokenizer)["added_tokens"]]
 
     def encode(chunks: list[str]) -> list[list[int]]:
         # Most new chunks are plain words, which the vocabulary's merges can take directly.
-        plain = [chunk.isascii() and chunk.removeprefix(" ").isalpha() for chunk in chunks]
+        plain = [PLAIN_WORD.fullmatch(chunk) is not None for chunk in chunks]
         rest = model.encode_batch_fast([c for c, word in zip(chunks, plain) if not word], add_special_tokens=False)
         others = iter(rest)
-        return [[token.id for token in model.model.tokenize(chunk.replace(" ", SPACE))] if word else next(others).ids
+        return [[token.id for token in merge(chunk.encode().decode("latin-1").translate(BYTE_LETTERS))] if word else next(others).ids
                 for chunk, word in zip(chunks, plain)]
 
-    return ChunkEncoder(encode, lambda data: chunk_cuts(data, special), {} if known is None else known)
+    return ChunkEncoder(encode, lambda data: chunk_cuts(data, special), {})
 
 
 def encode_documents(df: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
@@ -92,10 +96,13 @@ def encode_documents(df: DataFrame, tokenizer: str, end_id: int = END_ID) -> Dat
 
     Null counts as an empty text, which has only the end id.
     """
-    known = worker_memory(df.sparkSession)
+    memory = worker_memory(df.sparkSession)
 
     def start():
-        encoder = token_encoder(tokenizer, known.value)
+        kept = memory.value
+        if "encoder" not in kept:  # starting one takes as long as encoding a megabyte
+            kept["encoder"] = token_encoder(tokenizer)
+        encoder = kept["encoder"]
         return lambda batch: {"doc_id": batch.column("doc_id"), "ids": encoder(batch.column("text"), end_id)}
 
     return map_batches(df.select("doc_id", "text"), "doc_id long, ids array<int>", start)

@@ -6,6 +6,7 @@ import collections
 import hashlib
 import random
 import re
+import sys
 import tracemalloc
 import zlib
 
@@ -18,7 +19,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_pb2
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from ledgerlens.llm import near_copies, queries
+from ledgerlens.llm import chunks, near_copies, queries
 from ledgerlens.llm.chunks import ChunkEncoder
 from ledgerlens.llm.components import components
 from ledgerlens.llm.exact_copies import exact_copies
@@ -223,6 +224,48 @@ def test_chunks_give_the_ids_of_whole_texts():
     assert encode(pa.array(texts), 0).to_pylist() == [[*x.ids, 0] for x in library.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_known_chunks_are_looked_up_at_once():
+    """A second reading encodes almost nothing again and makes no calls for single chunks."""
+    asked = []
+
+    def encode(chunks):
+        asked.extend(chunks)
+        return [list(chunk.encode()) for chunk in chunks]
+
+    memory = {}
+    texts = [" ".join(words(300, seed, 40_000)) for seed in range(100)] + ["", None, "\u00e9t\u00e9 " + "long" * 20]
+    expected = [[*(text or "").encode(), 0] for text in texts]
+    for _ in range(2):
+        encoder = ChunkEncoder(encode, lambda data: data == 32, memory)
+        first, asked[:], calls = len(asked), [], []
+        sys.setprofile(lambda frame, event, arg: calls.append(event))
+        try:
+            got = encoder(pa.array(texts), 0)
+        finally:
+            sys.setprofile(None)
+        assert got.to_pylist() == expected
+    assert len(asked) < first / 50
+    assert len(calls) < first / 5
+
+
+def test_chunks_at_one_place_are_told_apart(monkeypatch):
+    monkeypatch.setattr(chunks, "PLACE_BITS", 1)
+    monkeypatch.setattr(chunks, "KEPT_CHUNKS", 3)
+    encoder = ChunkEncoder(lambda new: [list(chunk.encode()) for chunk in new], lambda data: data == 32, {})
+    for _ in range(3):
+        for text in ["ab cd ef", "cd ab gh", "ef xy ab", ""]:
+            assert encoder(pa.array([text])).to_pylist() == [list(text.encode())]
+
+
+def test_letters_with_accents_keep_their_ids():
+    """Every pair of Latin letters and signs up to U+0180, as words of their own."""
+    name = queries.tokenizer_file("byte_bpe_50k.json").decode()
+    texts = [f"{chr(a)}{chr(b)} x{chr(a)}" for a in range(0xA0, 0x181) for b in range(0xA0, 0x181, 7)]
+    library = Tokenizer.from_str(name)
+    assert token_encoder(name)(pa.array(texts)).to_pylist() == [
+        x.ids for x in library.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_token_files(spark, docs, tmp_path):
     name = queries.tokenizer_file("byte_bpe_50k.json").decode()
     write_token_files(docs, str(tmp_path / "ids"), name)
