@@ -28,6 +28,7 @@ from ledgerlens.functions.parse import month_key
 from ledgerlens.functions.text import is_blank, trim_ws
 from ledgerlens.operators.cleaning import (OUTLIER_THRESHOLD, QUARANTINE_REASON, materialised_medians,
                                            outlier_flag, quarantine_reason, typed_transactions)
+from ledgerlens.operators.packing import join_texts, pack, split_texts, unpacked
 from ledgerlens.operators.reports import spend_rows
 from ledgerlens.operators.sizing import broadcast_if_small
 from ledgerlens.plans.layout import LAYOUT_KEY, write_by_month
@@ -55,7 +56,7 @@ def _record(spark: SparkSession, journal: str, merge: int, step: str) -> None:
 
 def _keep(df: DataFrame, path: str) -> DataFrame:
     """Write a part of the journal, replacing what a stopped merge left, and read it back."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -68,9 +69,11 @@ def newest_usable(raw: DataFrame) -> DataFrame:
     Rows are compared before the shuffle too, so an id delivered many times
     costs one row per task.
     """
-    newest = F.max(F.struct("received_at", "source_file", *EXPORT_COLUMNS)).alias("_newest")
+    texts = ["source_file", *EXPORT_COLUMNS]
+    newest = F.max(F.struct("received_at", join_texts(texts).alias("texts"))).alias("_newest")
     return (raw.where(~is_blank("transaction_id") & quarantine_reason().isNull())
-            .groupBy(trim_ws("transaction_id").alias("_id")).agg(newest).select("_id", "_newest.*"))
+            .groupBy(trim_ws("transaction_id").alias("_id")).agg(newest).select("_id", "_newest.*")
+            .select("_id", "received_at", *split_texts("texts", texts)))
 
 
 def _merged(column: str) -> Column:
@@ -87,9 +90,14 @@ def changed_rows(raw: DataFrame, warehouse: DataFrame, threshold=OUTLIER_THRESHO
     """
     blank = F.array_compact(F.array(*[F.when(is_blank(c), F.lit(c)) for c in EXPORT_COLUMNS]))
     cleaned = typed_transactions(newest_usable(raw).withColumn("_blank", blank), materialised_medians(raw), threshold)
-    old = warehouse.select(F.col("transaction_id").alias("_id"), F.struct(*TRANSACTION_COLUMNS).alias("_old"))
-    # The cleaned rows are dealt out by _id already.
-    merged = cleaned.join(old, "_id", "left").withColumns(
+    details = warehouse.select(*[c for c in TRANSACTION_COLUMNS if c != "transaction_id"])
+    stored = pack(warehouse.select(F.col("transaction_id").alias("_id"), *details.columns), ["_id"])
+    stored = stored.select("_id", F.struct(*[c for c in stored.columns if c != "_id"]).alias("_stored"))
+    old = F.struct(F.col("_id").alias("transaction_id"), *unpacked(details, [], "_stored."))
+    # The cleaned rows are dealt out by _id already.  The planner takes a packed text for a short one, so it
+    # must not choose a broadcast by size.
+    both = cleaned.join(stored.hint("merge"), "_id", "left")
+    merged = both.withColumn("_old", F.when(F.col("_stored").isNotNull(), old)).withColumns(
         {c: _merged(c) for c in TRANSACTION_COLUMNS if c not in ("transaction_id", "is_outlier")})
     new = merged.withColumn("is_outlier", outlier_flag(F.col("amount"), threshold))
     return (new.select(F.col("_old").alias("old"), F.struct(*TRANSACTION_COLUMNS).alias("new"))
@@ -108,7 +116,7 @@ def _months_of(changes: DataFrame, version: str) -> set[str | None]:
 
 
 def _months_after(spark: SparkSession, journal: str, merge: int) -> DataFrame:
-    """The new contents of the months that a merge touches, range-partitioned on LAYOUT_KEY.
+    """The new contents of the months that a merge touches, range-partitioned and sorted on LAYOUT_KEY.
 
     Old versions meet the rows they name in the range of their key, so the rows
     move once, for dropping them and for the layout.
@@ -121,9 +129,10 @@ def _months_after(spark: SparkSession, journal: str, merge: int) -> DataFrame:
     every = (before.withColumn("_state", F.lit("before")).unionByName(new.withColumn("_state", F.lit("new")))
              .unionByName(old.withColumn("_state", F.lit("replaced")), allowMissingColumns=True))
     replaced = F.bool_or(F.col("_state") == "replaced").over(Window.partitionBy(*LAYOUT_KEY))
-    return (every.repartitionByRange(*LAYOUT_KEY).withColumn("_replaced", replaced)
+    keep = [*LAYOUT_KEY, "_state"]
+    return (pack(every, keep).repartitionByRange(*LAYOUT_KEY).withColumn("_replaced", replaced)
             .where((F.col("_state") == "new") | ((F.col("_state") == "before") & ~F.col("_replaced")))
-            .drop("_state", "_replaced"))
+            .sortWithinPartitions(*LAYOUT_KEY).select(*unpacked(every, keep)).drop("_state"))
 
 
 def _replace_months(spark: SparkSession, warehouse: str, journal: str, merge: int) -> None:

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from ledgerlens.operators.packing import pack, unpacked
+
 LAYOUT_KEY = ["month", "customer_id", "transaction_id"]
 
 
@@ -22,8 +24,10 @@ def write_by_month(rows: DataFrame, path: str, mode: str = "overwrite",
     With ``only_given_months`` the overwrite replaces only the months present
     in ``rows`` (dynamic partition overwrite); otherwise ``mode`` applies to
     the whole table, whatever the session's own overwrite mode is.  ``ranged``
-    says that the rows are range-partitioned on LAYOUT_KEY already.
+    says that the rows are range-partitioned and sorted on LAYOUT_KEY already.
     """
-    (rows if ranged else rows.repartitionByRange(*LAYOUT_KEY)).sortWithinPartitions(*LAYOUT_KEY) \
-        .write.mode(mode).option("partitionOverwriteMode", "dynamic" if only_given_months else "static") \
-        .partitionBy("month").parquet(path)
+    if not ranged:
+        moved = pack(rows, LAYOUT_KEY).repartitionByRange(*LAYOUT_KEY).sortWithinPartitions(*LAYOUT_KEY)
+        rows = moved.select(*unpacked(rows, LAYOUT_KEY))
+    (rows.write.mode(mode).option("partitionOverwriteMode", "dynamic" if only_given_months else "static")
+     .option("compression", "zstd").partitionBy("month").parquet(path))
